@@ -46,18 +46,23 @@ def cutoff() -> Column:
 # --------------------------------------------------------------------------
 
 
+PARSED_TIME = "parsed_time"
+"""Name of the parsed reading time; column names are case-insensitive, so
+it cannot be ``timestamp`` while the raw ``timeStamp`` is still present."""
+
+
 def readings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """meter_readings with ``timestamp``: the parsed ``timeStamp`` or NULL."""
+    """meter_readings with ``parsed_time``: the parsed ``timeStamp`` or NULL."""
     m = read_table(spark, tables_dir, "meter_readings")
-    return m.withColumn("timestamp", parse_reading_time(F.col("timeStamp")))
+    return m.withColumn(PARSED_TIME, parse_reading_time(F.col("timeStamp")))
 
 
 def baseline(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every history row whose time parses, repeats included, no cutoff, with
     calendar features from that time; values as stored (-999 included)."""
-    r = readings(spark, tables_dir).where(F.col("timestamp").isNotNull())
+    r = readings(spark, tables_dir).where(F.col(PARSED_TIME).isNotNull())
     return r.select(
-        "meter_id", "site", "timestamp", LABEL, *WEATHER
+        "meter_id", "site", F.col(PARSED_TIME).alias("timestamp"), LABEL, *WEATHER
     ).withColumns(calendar_columns(F.col("timestamp")))
 
 
