@@ -34,8 +34,10 @@ def bin_index(x: Column, lo: Column, hi: Column, bins: int = BINS) -> Column:
     ``width_bucket`` is not used: it sends ``x = hi`` to the overflow bin and
     returns NULL when ``lo = hi``."""
     scaled = F.floor(F.try_divide((x - lo) * F.lit(bins), hi - lo))
+    # ``least`` skips NULLs, so a missing value or bound must be caught first.
     return (
-        F.when(x < lo, F.lit(-1))
+        F.when(x.isNull() | lo.isNull() | hi.isNull(), F.lit(None).cast("bigint"))
+        .when(x < lo, F.lit(-1))
         .when(x > hi, F.lit(bins))
         .when(lo == hi, F.lit(0))
         .otherwise(F.least(F.lit(bins - 1), scaled))

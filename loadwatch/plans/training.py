@@ -9,8 +9,7 @@ from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
-from loadwatch import FEATURES, LABEL, WEATHER
-from loadwatch.functions.times import calendar_columns
+from loadwatch import CALENDAR, FEATURES, LABEL, WEATHER
 from loadwatch.operators.forest import (
     COMPACT_FOREST,
     REFERENCE_FOREST,
@@ -28,7 +27,7 @@ from loadwatch.plans import inputs
 from loadwatch.session import LOG, configure, input_tag, work_path
 from loadwatch.sources.tables import write_snapshot
 
-TRAINING_COLUMNS = ("timestamp", "meter_id", "site", LABEL, *WEATHER, *calendar_columns(F.col("x")).keys())
+TRAINING_COLUMNS = ("timestamp", "meter_id", "site", LABEL, *WEATHER, *CALENDAR)
 
 
 def training_frame(spark: SparkSession, tables_dir: str) -> DataFrame:
