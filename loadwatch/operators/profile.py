@@ -63,34 +63,42 @@ def attach(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
 def profile(baseline: DataFrame, columns: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:
     """Wide profile: one row per baseline group with ``n_rows`` and, per
     column ``c``: ``c__missing``, ``c__lo``, ``c__hi`` and ``c__bins`` (an
-    array of :data:`BINS` counts).  Two passes: bounds, then bin counts."""
+    array of :data:`BINS` counts).
+
+    Two passes in one chain: the first finds the bounds, the second bins
+    every value against them and counts rows, missing values and bins,
+    carrying the bounds through, so no pass is ever repeated."""
     keys = list(keys)
-    bound_aggs = [F.count(F.lit(1)).alias("n_rows")]
+    bounds = baseline.groupBy(*keys).agg(
+        *[F.min(_value(c)).alias(f"{c}__lo") for c in columns],
+        *[F.max(_value(c)).alias(f"{c}__hi") for c in columns],
+    )
+    rows = attach(baseline.select(*keys, *columns), bounds, keys)
+    # Bin each value once in a projection; the aggregate then only compares.
+    binned = rows.select(
+        *keys,
+        *[F.col(f"{c}__{s}") for c in columns for s in ("lo", "hi")],
+        *[is_missing(F.col(c).cast("double")).alias(f"{c}__miss") for c in columns],
+        *[bin_index(_value(c), F.col(f"{c}__lo"), F.col(f"{c}__hi")).alias(f"{c}__bin") for c in columns],
+    )
+    aggs = [F.count(F.lit(1)).alias("n_rows")]
     for c in columns:
-        x = F.col(c).cast("double")
-        bound_aggs += [
-            F.count_if(is_missing(x)).alias(f"{c}__missing"),
-            F.min(_value(c)).alias(f"{c}__lo"),
-            F.max(_value(c)).alias(f"{c}__hi"),
+        aggs += [
+            F.count_if(F.col(f"{c}__miss")).alias(f"{c}__missing"),
+            F.first(f"{c}__lo").alias(f"{c}__lo"),
+            F.first(f"{c}__hi").alias(f"{c}__hi"),
         ]
-    bounds = baseline.groupBy(*keys).agg(*bound_aggs)
-
-    limits = bounds.select(*keys, *[F.col(f"{c}__{s}") for c in columns for s in ("lo", "hi")])
-    rows = attach(baseline.select(*keys, *columns), limits, keys)
-    # Bin each value once in a projection; the aggregate then only compares.
-    binned = rows.select(*keys, *[bin_index(_value(c), F.col(f"{c}__lo"), F.col(f"{c}__hi")).alias(f"{c}__bin") for c in columns])
-    bin_aggs = [
+    aggs += [
         F.array(*[F.count_if(F.col(f"{c}__bin") == k) for k in range(BINS)]).alias(f"{c}__bins") for c in columns
     ]
-    counts = binned.groupBy(*keys).agg(*bin_aggs)
-    if not keys:
-        return bounds.crossJoin(counts)
-    return bounds.join(counts, keys, "left").select(
-        *keys, "n_rows",
-        *[F.col(f"{c}__{s}") for c in columns for s in ("missing", "lo", "hi")],
-        *[F.coalesce(F.col(f"{c}__bins"), F.array(*[F.lit(0).cast("bigint")] * BINS)).alias(f"{c}__bins")
-          for c in columns],
-    )
+    return binned.groupBy(*keys).agg(*aggs)
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute a small table once and cut its lineage (a reliable checkpoint
+    in the shared folder), so every branch that uses it reads the result
+    instead of recomputing it, and a lost executor does not recompute it."""
+    return df.checkpoint(eager=True)
 
 
 def profile_long(wide: DataFrame, columns: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:

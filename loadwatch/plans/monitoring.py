@@ -28,7 +28,7 @@ from loadwatch.operators.metrics import (
     null_rate_rows,
     report_rows,
 )
-from loadwatch.operators.profile import BINS, binned_counts, profile, profile_long, sum_counts
+from loadwatch.operators.profile import BINS, binned_counts, materialize, profile, profile_long, sum_counts
 from loadwatch.operators.report import (
     CHI2_THRESHOLD,
     DRIFT_THRESHOLD,
@@ -53,7 +53,7 @@ def shared_profile(spark: SparkSession, tables_dir: str, columns=PROFILED) -> Da
     """The baseline profile, computed once and checkpointed into the shared
     folder so every signal of a job reads the same few rows instead of
     rescanning the history."""
-    return profile(inputs.baseline(spark, tables_dir), columns).checkpoint(eager=True)
+    return materialize(profile(inputs.baseline(spark, tables_dir), columns))
 
 
 def baseline_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -150,7 +150,7 @@ def prediction_drift_vs_validation(spark: SparkSession, tables_dir: str, start:
     configure(spark)
     lo, hi = inputs.window_dates(start, end)
     validation = inputs.baseline(spark, tables_dir).where(F.col("timestamp") >= inputs.cutoff())
-    prof = profile(validation, [LABEL])
+    prof = materialize(profile(validation, [LABEL]))
     preds = inputs.prepared_predictions(inputs.prediction_lines(spark, tables_dir), lo, hi)
     return report(_drift_report(binned_counts(preds, [LABEL], prof), prof, [LABEL], "prediction_drift"))
 
@@ -165,7 +165,7 @@ def drift_by_site(spark: SparkSession, tables_dir: str) -> DataFrame:
     against that site's own history (bins from the site's baseline)."""
     configure(spark)
     base = inputs.baseline(spark, tables_dir)
-    prof = profile(base, FEATURES, keys=["site"])
+    prof = materialize(profile(base, FEATURES, keys=["site"]))
     sites = read_table(spark, tables_dir, "meter_readings").select("meter_id", "site").distinct()
     lines = inputs.feature_lines(spark, tables_dir).where(F.col("usable") & F.col("meter_id").isNotNull())
     prod = lines.join(sites, ["meter_id"], "inner")
@@ -343,8 +343,8 @@ def online_traffic_monitor(
     base_out = inputs.distinct_captured(period(outs, baseline_period))
     prod_out = inputs.distinct_captured(period(outs, production_period))
 
-    prof_in = profile(base_in, FEATURES, keys)
-    prof_out = profile(base_out, ["prediction"], keys)
+    prof_in = materialize(profile(base_in, FEATURES, keys))
+    prof_out = materialize(profile(base_out, ["prediction"], keys))
     in_counts = binned_counts(prod_in, FEATURES, prof_in, keys, keys)
     out_counts = binned_counts(prod_out, ["prediction"], prof_out, keys, keys)
     pred = _drift_report(out_counts, prof_out, ["prediction"], "prediction_drift", keys, keys, how="full")
@@ -366,7 +366,7 @@ def deployment_prediction_comparison(spark: SparkSession, tables_dir: str) -> Da
     outs = inputs.captured_outputs(spark, tables_dir)
     blue = outs.where(F.col("deployment") == "blue")
     green = outs.where(F.col("deployment") == "green")
-    prof = profile(blue, ["prediction"], ["day"])
+    prof = materialize(profile(blue, ["prediction"], ["day"]))
     counts = binned_counts(green, ["prediction"], prof, ["day"], ["day"])
     rows = _drift_report(counts, prof, ["prediction"], "prediction_drift", ["day"], ["day"], how="full")
     return rows.select(
