@@ -52,14 +52,65 @@ def _value(df_col: str) -> Column:
 def attach(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Give every row the columns of its group in ``table``.
 
-    Without keys ``table`` is a global aggregate, exactly one row, so it is
-    broadcast.  With keys the join is left to adaptive execution, which
-    broadcasts a small table and splits skewed keys of a large one."""
+    Without keys ``table`` is a global aggregate - exactly one row of a few
+    numbers - so it is fetched once and attached as literals: the row stage
+    keeps whole-stage code generation (a cross join would lose it) and the
+    optimizer folds the constants.  With keys the equi-join is left to
+    adaptive execution, which broadcasts a small table and splits skewed keys
+    of a large one."""
     if not keys:
-        return rows.crossJoin(F.broadcast(table))
+        row = table.first()
+        return rows.withColumns(
+            {f.name: F.lit(None if row is None else row[f.name]).cast(f.dataType) for f in table.schema.fields}
+        )
     return rows.join(table, list(keys), how)
 
 
+def _long_counts(rows: DataFrame, columns: Sequence[str], keys: Sequence[str], bounded: bool) -> DataFrame:
+    """Counts per group, column, bin and missing flag.
+
+    Values are binned in a plain projection, then each becomes a small
+    ``(feature, bin, missing)`` entry; the aggregation groups by those few
+    keys, so it keeps generated code however many columns are profiled, and
+    only a few dozen partial counts per group and task reach the shuffle."""
+    binned = rows.select(
+        *keys,
+        *[F.col(f"{c}__{s}") for c in columns for s in ("lo", "hi") if bounded],
+        *[bin_index(_value(c), F.col(f"{c}__lo"), F.col(f"{c}__hi")).alias(f"{c}__bin") for c in columns],
+        *[is_missing(F.col(c).cast("double")).alias(f"{c}__miss") for c in columns],
+    )
+    entries = []
+    for c in columns:
+        fields = [F.lit(c).alias("feature"), F.col(f"{c}__bin").alias("bin"), F.col(f"{c}__miss").alias("miss")]
+        if bounded:
+            fields += [F.col(f"{c}__lo").alias("lo"), F.col(f"{c}__hi").alias("hi")]
+        entries.append(F.struct(*fields))
+    long = binned.select(*keys, F.inline(F.array(*entries)))
+    extra = ["lo", "hi"] if bounded else []
+    return long.groupBy(*keys, "feature", *extra, "bin", "miss").agg(F.count(F.lit(1)).alias("n"))
+
+
+def _sum_where(cond: Column) -> Column:
+    return F.coalesce(F.sum(F.when(cond, F.col("n"))), F.lit(0)).cast("bigint")
+
+
+def _wide(counts: DataFrame, columns: Sequence[str], keys: Sequence[str], first_bin: int, last_bin: int, bounded: bool):
+    """Fold long counts back to one row per group (a small aggregation)."""
+    aggs = [_sum_where(F.col("feature") == columns[0]).alias("n_rows")]
+    for c in columns:
+        is_c = F.col("feature") == c
+        aggs += [
+            _sum_where(is_c & F.col("miss")).alias(f"{c}__missing"),
+            _sum_where(is_c & ~F.col("miss")).alias(f"{c}__n"),
+            F.array(*[_sum_where(is_c & (F.col("bin") == k)) for k in range(first_bin, last_bin + 1)]).alias(
+                f"{c}__counts"
+            ),
+        ]
+        if bounded:
+            aggs += [F.max(F.when(is_c, F.col("lo"))).alias(f"{c}__lo"), F.max(F.when(is_c, F.col("hi"))).alias(f"{c}__hi")]
+    return counts.groupBy(*keys).agg(*aggs)
+
+
 def profile(baseline: DataFrame, columns: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:
     """Wide profile: one row per baseline group with ``n_rows`` and, per
     column ``c``: ``c__missing``, ``c__lo``, ``c__hi`` and ``c__bins`` (an
@@ -74,24 +125,13 @@ def profile(baseline: DataFrame, columns: Sequence[str], keys: Sequence[str] = (
         *[F.max(_value(c)).alias(f"{c}__hi") for c in columns],
     )
     rows = attach(baseline.select(*keys, *columns), bounds, keys)
-    # Bin each value once in a projection; the aggregate then only compares.
-    binned = rows.select(
+    wide = _wide(_long_counts(rows, columns, keys, bounded=True), columns, keys, 0, BINS - 1, bounded=True)
+    return wide.select(
         *keys,
-        *[F.col(f"{c}__{s}") for c in columns for s in ("lo", "hi")],
-        *[is_missing(F.col(c).cast("double")).alias(f"{c}__miss") for c in columns],
-        *[bin_index(_value(c), F.col(f"{c}__lo"), F.col(f"{c}__hi")).alias(f"{c}__bin") for c in columns],
+        "n_rows",
+        *[F.col(f"{c}__{s}") for c in columns for s in ("missing", "lo", "hi")],
+        *[F.col(f"{c}__counts").alias(f"{c}__bins") for c in columns],
     )
-    aggs = [F.count(F.lit(1)).alias("n_rows")]
-    for c in columns:
-        aggs += [
-            F.count_if(F.col(f"{c}__miss")).alias(f"{c}__missing"),
-            F.first(f"{c}__lo").alias(f"{c}__lo"),
-            F.first(f"{c}__hi").alias(f"{c}__hi"),
-        ]
-    aggs += [
-        F.array(*[F.count_if(F.col(f"{c}__bin") == k) for k in range(BINS)]).alias(f"{c}__bins") for c in columns
-    ]
-    return binned.groupBy(*keys).agg(*aggs)
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -133,22 +173,7 @@ def binned_counts(
     keys, bound_keys = list(keys), list(bound_keys)
     limits = bounds.select(*bound_keys, *[F.col(f"{c}__{s}") for c in columns for s in ("lo", "hi")])
     rows = attach(production.select(*keys, *columns), limits, bound_keys, "left")
-    # Bin each value once in a projection (NULL for a missing value); the
-    # aggregate then only compares small integers.
-    binned = rows.select(
-        *keys,
-        *[is_missing(F.col(c).cast("double")).alias(f"{c}__miss") for c in columns],
-        *[bin_index(_value(c), F.col(f"{c}__lo"), F.col(f"{c}__hi")).alias(f"{c}__bin") for c in columns],
-    )
-    aggs = [F.count(F.lit(1)).alias("n_rows")]
-    for c in columns:
-        miss, b = F.col(f"{c}__miss"), F.col(f"{c}__bin")
-        aggs += [
-            F.count_if(miss).alias(f"{c}__missing"),
-            F.count_if(~miss).alias(f"{c}__n"),
-            F.array(*[F.count_if(b == k) for k in range(-1, BINS + 1)]).alias(f"{c}__counts"),
-        ]
-    return binned.groupBy(*keys).agg(*aggs)
+    return _wide(_long_counts(rows, columns, keys, bounded=False), columns, keys, -1, BINS, bounded=False)
 
 
 def sum_counts(counts: DataFrame, columns: Sequence[str], keys: Sequence[str]) -> DataFrame:
