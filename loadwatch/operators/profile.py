@@ -16,6 +16,7 @@ scheduled runs without touching the rows again.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -135,10 +136,16 @@ def profile(baseline: DataFrame, columns: Sequence[str], keys: Sequence[str] = (
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute a small table once and cut its lineage (a reliable checkpoint
-    in the shared folder), so every branch that uses it reads the result
-    instead of recomputing it, and a lost executor does not recompute it."""
-    return df.checkpoint(eager=True)
+    """Compute a small table once and cut its lineage: it is written as a
+    table in the shared folder (one job) and read back, so every branch
+    that uses it reads the result instead of recomputing it, and a lost
+    executor never recomputes it either."""
+    from loadwatch.session import work_path
+
+    spark = df.sparkSession
+    path = work_path(spark, "tables", uuid.uuid4().hex)
+    df.coalesce(1).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def profile_long(wide: DataFrame, columns: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:

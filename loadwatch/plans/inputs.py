@@ -22,7 +22,7 @@ from loadwatch.functions.paths import (
 from loadwatch.functions.records import decode_prediction_line, request_error, request_parts
 from loadwatch.functions.times import calendar_columns, iso_bound_date, parse_reading_time, utc_date
 from loadwatch.functions.values import text_to_double, text_to_int
-from loadwatch.sources.tables import read_table
+from loadwatch.sources.tables import read_table, spread
 
 WINDOW_START = "2016-01-02T09:45:00.000000Z"
 WINDOW_END = "2016-01-03T09:45:00.000000Z"
@@ -53,7 +53,7 @@ it cannot be ``timestamp`` while the raw ``timeStamp`` is still present."""
 
 def readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """meter_readings with ``parsed_time``: the parsed ``timeStamp`` or NULL."""
-    m = read_table(spark, tables_dir, "meter_readings")
+    m = spread(read_table(spark, tables_dir, "meter_readings"))
     return m.withColumn(PARSED_TIME, parse_reading_time(F.col("timeStamp")))
 
 
@@ -98,7 +98,7 @@ def typed_feature_lines(lines: DataFrame) -> DataFrame:
 
 
 def feature_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return typed_feature_lines(read_table(spark, tables_dir, "daily_features"))
+    return typed_feature_lines(spread(read_table(spark, tables_dir, "daily_features")))
 
 
 def prepared_features(typed: DataFrame, start: date, end: date) -> DataFrame:
@@ -126,7 +126,7 @@ def decoded_lines(lines: DataFrame) -> DataFrame:
 
 
 def prediction_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return decoded_lines(read_table(spark, tables_dir, "prediction_lines"))
+    return decoded_lines(spread(read_table(spark, tables_dir, "prediction_lines")))
 
 
 def prepared_predictions(decoded: DataFrame, start: date, end: date) -> DataFrame:
@@ -209,6 +209,11 @@ def exploded_rows(valid: DataFrame) -> DataFrame:
     )
 
 
+def requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """scoring_requests, spread over the cores: decoding bodies is the costly part."""
+    return spread(read_table(spark, tables_dir, "scoring_requests"))
+
+
 def request_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed rows of the standing delivery of every valid request."""
     standing = labelled_requests(standing_deliveries(read_table(spark, tables_dir, "scoring_requests")))

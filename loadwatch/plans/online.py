@@ -26,7 +26,7 @@ from loadwatch.sources.tables import read_table, write_snapshot
 def validate_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every delivery with its row count and the first reason it cannot be scored."""
     configure(spark)
-    labelled = inputs.labelled_requests(read_table(spark, tables_dir, "scoring_requests"))
+    labelled = inputs.labelled_requests(inputs.requests(spark, tables_dir))
     return labelled.select("correlation_id", "request_time", "deployment", F.col("n_rows").cast("int"), "error")
 
 
@@ -39,7 +39,7 @@ def explode_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
 def request_error_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily deliveries, requests and rows by deployment and error kind."""
     configure(spark)
-    labelled = inputs.labelled_requests(read_table(spark, tables_dir, "scoring_requests")).select(
+    labelled = inputs.labelled_requests(inputs.requests(spark, tables_dir)).select(
         "deployment",
         utc_date(F.col("request_time")).alias("day"),
         F.coalesce(F.col("error"), F.lit("ok")).alias("error"),

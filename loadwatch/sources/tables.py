@@ -15,6 +15,17 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over the cluster's cores before CPU-heavy per-row work
+    when the input arrives as fewer splits than cores (a small file, or one
+    large row group).  Inputs with enough splits - every large table - are
+    left as they are, so no shuffle is added at scale."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
+
+
 def write_snapshot(df: DataFrame, path: str, partition_by: Sequence[str] = (), rebalance: Sequence[str] | None = None) -> None:
     """Replace the table at ``path`` with ``df`` as Parquet.
 
