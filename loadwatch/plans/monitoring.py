@@ -38,7 +38,7 @@ from loadwatch.operators.report import (
 )
 from loadwatch.plans import inputs
 from loadwatch.session import configure, input_tag, work_path
-from loadwatch.sources.tables import read_table, write_snapshot
+from loadwatch.sources.tables import fingerprint, read_table, stored, write_snapshot
 
 PROFILED = (LABEL, *FEATURES)
 """Columns of the baseline profile: the label and the eight model inputs."""
@@ -49,11 +49,18 @@ PROFILED = (LABEL, *FEATURES)
 # --------------------------------------------------------------------------
 
 
+def stored_profile(spark: SparkSession, baseline: DataFrame, name: str, columns, keys=()) -> DataFrame:
+    """The profile of ``baseline``, computed once per version of its input
+    files and stored in the shared folder; every later job and signal reads
+    the stored rows instead of rescanning the history."""
+    version = fingerprint(baseline, name, *columns, *keys)
+    path = work_path(spark, "profiles", f"{name}_{version}")
+    return stored(spark, path, lambda: profile(baseline, columns, keys))
+
+
 def shared_profile(spark: SparkSession, tables_dir: str, columns=PROFILED) -> DataFrame:
-    """The baseline profile, computed once and checkpointed into the shared
-    folder so every signal of a job reads the same few rows instead of
-    rescanning the history."""
-    return materialize(profile(inputs.baseline(spark, tables_dir), columns))
+    """The profile of the whole parsed history, shared by every signal."""
+    return stored_profile(spark, inputs.baseline(spark, tables_dir), "history", columns)
 
 
 def baseline_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -150,7 +157,7 @@ def prediction_drift_vs_validation(spark: SparkSession, tables_dir: str, start:
     configure(spark)
     lo, hi = inputs.window_dates(start, end)
     validation = inputs.baseline(spark, tables_dir).where(F.col("timestamp") >= inputs.cutoff())
-    prof = materialize(profile(validation, [LABEL]))
+    prof = stored_profile(spark, validation, f"validation_from_{inputs.TRAINING_CUTOFF[:10]}", [LABEL])
     preds = inputs.prepared_predictions(inputs.prediction_lines(spark, tables_dir), lo, hi)
     return report(_drift_report(binned_counts(preds, [LABEL], prof), prof, [LABEL], "prediction_drift"))
 
@@ -165,7 +172,7 @@ def drift_by_site(spark: SparkSession, tables_dir: str) -> DataFrame:
     against that site's own history (bins from the site's baseline)."""
     configure(spark)
     base = inputs.baseline(spark, tables_dir)
-    prof = materialize(profile(base, FEATURES, keys=["site"]))
+    prof = stored_profile(spark, base, "history_by_site", FEATURES, ["site"])
     sites = read_table(spark, tables_dir, "meter_readings").select("meter_id", "site").distinct()
     lines = inputs.feature_lines(spark, tables_dir).where(F.col("usable") & F.col("meter_id").isNotNull())
     prod = lines.join(sites, ["meter_id"], "inner")

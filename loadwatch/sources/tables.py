@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import hashlib
+import uuid
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from loadwatch.session import LOG
 
@@ -19,11 +22,48 @@ def spread(df: DataFrame) -> DataFrame:
     """Spread rows over the cluster's cores before CPU-heavy per-row work
     when the input arrives as fewer splits than cores (a small file, or one
     large row group).  Inputs with enough splits - every large table - are
-    left as they are, so no shuffle is added at scale."""
+    left as they are, so no shuffle is added at scale.
+
+    Rows are hashed on their row id: that balances them without the sort a
+    round-robin repartition performs to stay reproducible, and the id
+    depends only on the input split and position, so a retried task sends
+    every row to the same partition again."""
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= cores:
         return df
-    return df.repartition(cores)
+    return df.repartition(cores, F.monotonically_increasing_id())
+
+
+def fingerprint(df: DataFrame, *parts: str) -> str:
+    """A name for ``df``'s current input: its files' paths, sizes and
+    modification times (file-system metadata only, nothing is read), plus
+    ``parts``.  Any change to the input gives another name."""
+    spark = df.sparkSession
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    digest = hashlib.sha1("|".join(parts).encode("utf-8"))
+    for name in sorted(df.inputFiles()):
+        path = jvm.org.apache.hadoop.fs.Path(name)
+        status = path.getFileSystem(conf).getFileStatus(path)
+        digest.update(f"{name}:{status.getLen()}:{status.getModificationTime()};".encode("utf-8"))
+    return digest.hexdigest()[:16]
+
+
+def stored(spark: SparkSession, path: str, build: Callable[[], DataFrame]) -> DataFrame:
+    """The small table at ``path``, built and written first if it is not
+    there yet.  It is written under a fresh name and renamed into place, so
+    a reader never sees a half-written table and two writers cannot mix."""
+    jvm = spark.sparkContext._jvm
+    target = jvm.org.apache.hadoop.fs.Path(path)
+    fs = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(target):
+        staging = f"{path}.tmp-{uuid.uuid4().hex}"
+        build().coalesce(1).write.parquet(staging)
+        fs.mkdirs(target.getParent())
+        if not fs.rename(jvm.org.apache.hadoop.fs.Path(staging), target):
+            fs.delete(jvm.org.apache.hadoop.fs.Path(staging), True)
+        LOG.info("stored %s", path)
+    return spark.read.parquet(path)
 
 
 def write_snapshot(df: DataFrame, path: str, partition_by: Sequence[str] = (), rebalance: Sequence[str] | None = None) -> None:

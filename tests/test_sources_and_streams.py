@@ -115,3 +115,15 @@ def test_distinct_captured_keeps_one_row_per_key(spark, data_dir):
     rows = inputs.captured_inputs(spark, d)
     assert rows.count() == rows.select("correlation_id", "row_pos").distinct().count()
     assert rows.groupBy("correlation_id", "row_pos").count().where(F.col("count") > 1).count() == 0
+
+
+def test_fingerprint_changes_with_the_input(spark):
+    from loadwatch.sources.tables import fingerprint
+
+    path = tempfile.mkdtemp(prefix="run-") + "/t"
+    spark.range(10).write.parquet(path)
+    first = fingerprint(spark.read.parquet(path), "x")
+    assert first == fingerprint(spark.read.parquet(path), "x")
+    assert first != fingerprint(spark.read.parquet(path), "y")
+    spark.range(11).write.mode("overwrite").parquet(path)
+    assert first != fingerprint(spark.read.parquet(path), "x")
