@@ -52,9 +52,15 @@ REQUEST_ERRORS = (
 _DECIMAL_TEXT = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
 
 
-def request_parts(body: Column) -> dict[str, Column]:
-    """The pieces of a request body, each NULL when absent or of the wrong type."""
-    doc = F.try_parse_json(body)
+def parse_body(body: Column) -> Column:
+    """The body as a Variant, NULL when it is not JSON."""
+    return F.try_parse_json(body)
+
+
+def request_parts(body: Column, parsed: bool = False) -> dict[str, Column]:
+    """The pieces of a request body, each NULL when absent or of the wrong
+    type.  With ``parsed`` the column already holds the parsed Variant."""
+    doc = body if parsed else parse_body(body)
     return {
         "doc_is_object": F.try_variant_get(doc, "$", "map<string,variant>").isNotNull(),
         "input_is_object": F.try_variant_get(doc, "$.input_data", "map<string,variant>").isNotNull(),
@@ -74,9 +80,9 @@ def request_error(parts: dict[str, Column], features=FEATURES) -> Column:
     and a NULL or malformed cell is not a request error."""
     data, index, columns = parts["data"], parts["index"], parts["columns"]
     wanted = F.array(*[F.lit(f) for f in features])
-    ragged = F.exists(
-        data, lambda r: _row_cells(r).isNull() | (F.size(_row_cells(r)) != F.size(columns))
-    )
+    # Each row is converted once; a row that is not an array counts as length -1.
+    lengths = F.transform(data, lambda r: F.coalesce(F.size(_row_cells(r)), F.lit(-1)))
+    ragged = F.exists(lengths, lambda n: n != F.size(columns))
     return (
         F.when(~parts["doc_is_object"], F.lit("bad_json"))
         .when(~parts["input_is_object"], F.lit("missing_input_data"))
@@ -90,24 +96,19 @@ def request_error(parts: dict[str, Column], features=FEATURES) -> Column:
     )
 
 
-def cell_number(cell: Column) -> Column:
-    """A cell that is a JSON number, or a string holding a decimal number, as a
-    double; anything else (NULL, text, booleans, arrays) gives NULL."""
-    text = F.try_variant_get(cell, "$", "string")
-    return F.when(text.rlike(_DECIMAL_TEXT), text.try_cast("double"))
+def cell_text(cells: Column, columns: Column, feature: str) -> Column:
+    """Text of the cell bound to ``feature`` by column name, never by
+    position; a JSON number gives its digits, a string its content."""
+    pos = F.array_position(columns, F.lit(feature)).cast("int")
+    return F.when(pos > 0, F.try_variant_get(F.try_element_at(cells, pos), "$", "string"))
 
 
-def cell_integer(cell: Column) -> Column:
-    """A whole-number cell as an int; a value with a fraction gives NULL."""
-    x = cell_number(cell)
-    return F.when(x == F.floor(x), x.try_cast("int"))
+def text_number(text: Column) -> Column:
+    """A double from cell text holding a decimal number; anything else
+    (NULL, words, booleans, arrays) gives NULL."""
+    return F.when(text.rlike(_DECIMAL_TEXT), text.try_cast("double"))
 
 
-def bind_features(cells: Column, columns: Column, features=FEATURES, integer=()) -> dict[str, Column]:
-    """Bind the cells of one data row to features by column name, never by position."""
-    out = {}
-    for f in features:
-        pos = F.array_position(columns, F.lit(f)).cast("int")
-        cell = F.when(pos > 0, F.try_element_at(cells, pos))
-        out[f] = cell_integer(cell) if f in integer else cell_number(cell)
-    return out
+def whole_number(x: Column) -> Column:
+    """An int from a double without a fraction; a value with one gives NULL."""
+    return F.when(x == F.floor(x), x.try_cast("int"))

@@ -19,7 +19,15 @@ from loadwatch.functions.paths import (
     is_prediction_file,
     path_date,
 )
-from loadwatch.functions.records import decode_prediction_line, request_error, request_parts
+from loadwatch.functions.records import (
+    cell_text,
+    decode_prediction_line,
+    parse_body,
+    request_error,
+    request_parts,
+    text_number,
+    whole_number,
+)
 from loadwatch.functions.times import calendar_columns, iso_bound_date, parse_reading_time, utc_date
 from loadwatch.functions.values import text_to_double, text_to_int
 from loadwatch.sources.tables import read_table, spread
@@ -166,15 +174,23 @@ def captured_outputs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def labelled_requests(requests: DataFrame) -> DataFrame:
     """Every delivery with ``n_rows`` and ``error`` (NULL when valid) and the
-    decoded ``data``/``index``/``columns``."""
-    parts = request_parts(F.col("body"))
-    return requests.select(
-        "*",
-        F.size(parts["data"]).alias("n_rows"),
-        request_error(parts).alias("error"),
-        parts["data"].alias("data"),
-        parts["index"].alias("index"),
-        parts["columns"].alias("columns"),
+    decoded ``data``/``index``/``columns``.
+
+    Staged projections parse each body once: Spark does not share an
+    expression that appears only inside later CASE branches, so computing
+    the error straight from the body would parse it once per check."""
+    cols = requests.columns
+    parsed = requests.select(*cols, parse_body(F.col("body")).alias("_doc"))
+    parts = request_parts(F.col("_doc"), parsed=True)
+    split = parsed.select(*cols, *[v.alias(f"_{k}") for k, v in parts.items()])
+    held = {k: F.col(f"_{k}") for k in parts}
+    return split.select(
+        *cols,
+        F.size(held["data"]).alias("n_rows"),
+        request_error(held).alias("error"),
+        held["data"].alias("data"),
+        held["index"].alias("index"),
+        held["columns"].alias("columns"),
     )
 
 
@@ -189,23 +205,37 @@ def standing_deliveries(requests: DataFrame) -> DataFrame:
     )
 
 
-def exploded_rows(valid: DataFrame) -> DataFrame:
-    """Model-input rows of valid labelled requests, bound by column name."""
-    from loadwatch.functions.records import bind_features
-
-    rows = valid.select(
-        "correlation_id", "request_time", "deployment", "index", "columns",
-        F.posexplode("data").alias("row_pos", "row"),
+def exploded_rows(labelled: DataFrame) -> DataFrame:
+    """Model-input rows of the valid requests among labelled ones, bound by
+    column name.
+
+    Invalid requests are skipped inside the explode rather than by a filter:
+    a filter on ``error`` would be pushed below the staged projections and
+    parse every body again.  Staged like :func:`labelled_requests`: each
+    row's cells are converted once, then each bound cell's text once, then
+    the numbers."""
+    keys = ["correlation_id", "request_time", "deployment"]
+    valid_data = F.when(F.col("error").isNull(), F.col("data"))
+    rows = labelled.select(*keys, "index", "columns", F.posexplode(valid_data).alias("row_pos", "row"))
+    cells = rows.select(
+        *keys, "index", "columns", "row_pos", F.try_variant_get(F.col("row"), "$", "array<variant>").alias("_cells")
     )
-    cells = F.try_variant_get(F.col("row"), "$", "array<variant>")
-    bound = bind_features(cells, F.col("columns"), FEATURES, integer=CALENDAR)
-    return rows.select(
-        "correlation_id",
+    texts = cells.select(
+        *keys,
         F.col("row_pos").cast("int").alias("row_pos"),
         F.get(F.col("index"), F.col("row_pos")).alias("row_index"),
+        *[cell_text(F.col("_cells"), F.col("columns"), f).alias(f"_t_{f}") for f in FEATURES],
+    )
+    numbers = texts.select(
+        *keys, "row_pos", "row_index", *[text_number(F.col(f"_t_{f}")).alias(f) for f in FEATURES]
+    )
+    return numbers.select(
+        "correlation_id",
+        "row_pos",
+        "row_index",
         "request_time",
         "deployment",
-        *[bound[f].alias(f) for f in FEATURES],
+        *[(whole_number(F.col(f)) if f in CALENDAR else F.col(f)).alias(f) for f in FEATURES],
     )
 
 
@@ -217,7 +247,7 @@ def requests(spark: SparkSession, tables_dir: str) -> DataFrame:
 def request_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed rows of the standing delivery of every valid request."""
     standing = labelled_requests(standing_deliveries(read_table(spark, tables_dir, "scoring_requests")))
-    return exploded_rows(standing.where(F.col("error").isNull()))
+    return exploded_rows(standing)
 
 
 def utc_day(col: str) -> Column:

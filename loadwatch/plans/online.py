@@ -89,7 +89,7 @@ def score_online_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     configure(spark)
     model = demand_model(spark, tables_dir, REFERENCE_FOREST)
     standing = inputs.labelled_requests(inputs.standing_deliveries(read_table(spark, tables_dir, "scoring_requests")))
-    rows = inputs.exploded_rows(standing.where(F.col("error").isNull()))
+    rows = inputs.exploded_rows(standing)
     scored = score(model, rows).select("correlation_id", "row_pos", "prediction")
     # A request holds at most a few hundred rows, so regrouping them is bounded.
     answers = scored.groupBy("correlation_id").agg(

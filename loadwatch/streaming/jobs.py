@@ -134,7 +134,7 @@ def stream_score_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
         standing.where(F.col("error").isNotNull()).select(
             "correlation_id", "deployment", "request_time", "error"
         ).write.mode("overwrite").parquet(f"{quarantine}/batch_id={batch_id}")
-        rows = inputs.exploded_rows(standing.where(F.col("error").isNull())).withColumn(
+        rows = inputs.exploded_rows(standing).withColumn(
             "day", F.to_date("request_time")
         )
         scored = score(model, rows).persist()

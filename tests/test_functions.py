@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 
 from loadwatch.functions.paths import feature_file_meter, is_feature_file, path_date
 from loadwatch.functions.records import (
-    bind_features,
+    cell_text,
     decode_prediction_line,
     request_error,
     request_parts,
+    text_number,
+    whole_number,
 )
 from loadwatch.functions.times import calendar_columns, iso_bound_date, parse_iso_instant, parse_reading_time
 from loadwatch.functions.values import text_to_double, text_to_int
@@ -158,7 +160,9 @@ def test_cells_bind_by_name(spark):
     )
     parts = request_parts(F.lit(body))
     row = F.try_variant_get(F.get(parts["data"], 0), "$", "array<variant>")
-    bound = bind_features(row, parts["columns"], integer=("hour", "dayofmonth", "dayofweek", "dayofyear", "weekofyear", "year"))
+    names = ("precip", "temp", "hour", "dayofmonth", "year")
+    numbers = {f: text_number(cell_text(row, parts["columns"], f)) for f in names}
+    bound = {f: (x if f in ("precip", "temp") else whole_number(x)) for f, x in numbers.items()}
     got = spark.range(1).select(*[v.alias(k) for k, v in bound.items()]).first()
     assert got.temp == 31.5 and got.precip is None and got.hour == 3
     assert got.dayofmonth is None and got.year == 2016
