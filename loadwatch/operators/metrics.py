@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadwatch.functions.values import is_missing
-from loadwatch.operators.profile import BINS, attach
+from loadwatch.operators.profile import BINS
 from loadwatch.operators.report import with_status
 
 JS_METRIC = "jensen_shannon_distance"
@@ -29,26 +29,30 @@ NULL_RATE_METRIC = "null_value_rate"
 OOB_METRIC = "out_of_bounds_rate"
 
 
-def _xlog(a: Column, b: Column) -> Column:
-    """``a * log2(2a / (a + b))`` for a share ``a > 0``, else 0."""
-    return F.when(a > 0, a * F.log2(F.try_divide(2 * a, a + b))).otherwise(F.lit(0.0))
+def _xlog(a: str, b: str) -> str:
+    """SQL for ``a * log2(2a / (a + b))`` when the share ``a > 0``, else 0."""
+    return f"IF({a} > 0, {a} * log2(2 * {a} / ({a} + {b})), 0D)"
 
 
-def js_distance(base_bins: Column, n_base: Column, prod_counts: Column, n_prod: Column, bins: int = BINS) -> Column:
-    """Jensen-Shannon distance of a profile's ``bins`` counts against binned
-    counts over bins -1 to ``bins``; NULL when either side has no value."""
-    total = F.lit(0.0)
-    for i in range(-1, bins + 1):
-        q = F.try_divide(F.get(prod_counts, i + 1).cast("double"), n_prod)
-        p = F.try_divide(F.get(base_bins, i).cast("double"), n_base) if 0 <= i < bins else F.lit(0.0)
-        total = total + _xlog(p, q) + _xlog(q, p)
-    return F.when((n_base > 0) & (n_prod > 0), F.sqrt(F.greatest(total * 0.5, F.lit(0.0))))
+def js_distance(base_bins: str, n_base: str, prod_counts: str, n_prod: str, bins: int = BINS) -> Column:
+    """Jensen-Shannon distance of a profile's ``bins`` counts (bins 0 to
+    ``bins - 1``) against production counts over bins -1 to ``bins``; NULL
+    when either side has no value.  Arguments are column names; the sum over
+    bins is one SQL ``aggregate`` expression."""
+    p = f"IF(i BETWEEN 1 AND {bins}, get({base_bins}, i - 1) / {n_base}, 0D)"
+    q = f"get({prod_counts}, i) / {n_prod}"
+    total = (
+        f"aggregate(sequence(0, {bins + 1}), 0D, "
+        f"(acc, i) -> acc + {_xlog(p, q)} + {_xlog(q, p)})"
+    )
+    return F.expr(
+        f"CASE WHEN {n_base} > 0 AND {n_prod} > 0 THEN sqrt(greatest({total} * 0.5, 0D)) END"
+    )
 
 
 def drift_rows(
     counts: DataFrame,
     profile: DataFrame,
-    columns: Sequence[str],
     keys: Sequence[str] = (),
     bound_keys: Sequence[str] = (),
     names: dict[str, str] | None = None,
@@ -60,58 +64,49 @@ def drift_rows(
     grouped by ``keys``; ``profile`` is grouped by ``bound_keys``.  With
     ``how="full"`` baseline groups without production also get rows.
     ``names`` renames features in the output."""
-    names = names or {}
     prof = profile.select(
-        *bound_keys,
-        *[(F.col("n_rows") - F.col(f"{c}__missing")).alias(f"{c}__bn") for c in columns],
-        *[F.col(f"{c}__bins") for c in columns],
+        *bound_keys, "feature", (F.col("n_rows") - F.col("n_missing")).alias("_nb"), F.col("bin_counts").alias("_base")
+    )
+    on = [*bound_keys, "feature"]
+    joined = counts.join(F.broadcast(prof) if not bound_keys else prof, on, how if bound_keys else "left")
+    joined = joined.select(
+        *keys,
+        "feature",
+        F.coalesce(F.col("_nb"), F.lit(0)).cast("bigint").alias("n_baseline"),
+        F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("n_production"),
+        "_base",
+        "counts",
     )
-    if bound_keys:
-        joined = counts.join(prof, list(bound_keys), how)
-    else:
-        joined = counts.crossJoin(F.broadcast(prof))
-    # Unpivot first, so the distance is one expression over long rows.
+    feature = F.col("feature")
+    for old, new in (names or {}).items():
+        feature = F.when(F.col("feature") == old, F.lit(new)).otherwise(feature)
+    value = js_distance("_base", "n_baseline", "counts", "n_production")
+    return joined.select(*keys, feature.alias("feature"), value.alias("value"), "n_baseline", "n_production")
+
+
+def missing_counts(df: DataFrame, columns: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:
+    """Rows and missing values per group and column (long)."""
     entries = [
-        F.struct(
-            F.lit(names.get(c, c)).alias("feature"),
-            F.col(f"{c}__bins").alias("_base"),
-            F.coalesce(F.col(f"{c}__bn"), F.lit(0)).cast("bigint").alias("n_baseline"),
-            F.col(f"{c}__counts").alias("_prod"),
-            F.coalesce(F.col(f"{c}__n"), F.lit(0)).cast("bigint").alias("n_production"),
-        )
-        for c in columns
+        F.struct(F.lit(c).alias("feature"), is_missing(F.col(c).cast("double")).alias("miss")) for c in columns
     ]
-    long = joined.select(*keys, F.inline(F.array(*entries)))
-    value = js_distance(F.col("_base"), F.col("n_baseline"), F.col("_prod"), F.col("n_production"))
-    return long.select(*keys, "feature", value.alias("value"), "n_baseline", "n_production")
+    long = df.select(*keys, F.inline(F.array(*entries)))
+    return long.groupBy(*keys, "feature").agg(
+        F.count(F.lit(1)).alias("n_rows"), F.count_if(F.col("miss")).alias("n_missing")
+    )
 
 
-def null_rate_rows(
-    counts: DataFrame,
-    columns: Sequence[str],
-    keys: Sequence[str] = (),
-    n_baseline: Column | None = None,
-) -> DataFrame:
+def null_rate_rows(counts: DataFrame, keys: Sequence[str] = (), n_baseline: Column | None = None) -> DataFrame:
     """Null-value-rate rows ``keys..., feature, value, n_baseline, n_production``:
     missing production values over all production rows; NULL with no rows."""
     nb = n_baseline if n_baseline is not None else F.lit(None).cast("bigint")
-    entries = [
-        F.struct(
-            F.lit(c).alias("feature"),
-            F.when(F.col("n_rows") > 0, F.try_divide(F.col(f"{c}__missing").cast("double"), F.col("n_rows"))).alias("value"),
-            nb.cast("bigint").alias("n_baseline"),
-            F.col("n_rows").cast("bigint").alias("n_production"),
-        )
-        for c in columns
-    ]
-    return counts.select(*keys, F.inline(F.array(*entries)))
-
-
-def missing_counts(df: DataFrame, columns: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:
-    """Rows per group and missing values per column, one wide aggregation."""
-    aggs = [F.count(F.lit(1)).alias("n_rows")]
-    aggs += [F.count_if(is_missing(F.col(c).cast("double"))).alias(f"{c}__missing") for c in columns]
-    return df.groupBy(*keys).agg(*aggs)
+    rows = F.coalesce(F.col("n_rows"), F.lit(0))
+    return counts.select(
+        *keys,
+        "feature",
+        F.when(rows > 0, F.try_divide(F.col("n_missing").cast("double"), rows)).alias("value"),
+        nb.cast("bigint").alias("n_baseline"),
+        rows.cast("bigint").alias("n_production"),
+    )
 
 
 # --------------------------------------------------------------------------
@@ -210,7 +205,6 @@ def report_rows(rows: DataFrame, signal: str, metric: str, threshold: float, low
 
 
 __all__ = [
-    "attach",
     "categorical_rows",
     "category_counts",
     "drift_rows",

@@ -1,17 +1,18 @@
 """Baseline profiles and binned counts: the shared inputs of every signal.
 
-A *profile* reduces a baseline to one row per baseline group (or a single
-row): the row count and, per column, the number of missing values, the finite
-minimum ``lo`` and maximum ``hi`` of the rest, and ten equal-width bin counts
-over ``[lo, hi]``.  *Binned counts* reduce a production table the same way,
-per production group, with two extra bins for values below ``lo`` and above
-``hi``.
-
-Both are wide aggregations: every column is counted in the same
-``groupBy().agg()``, so a table is scanned once per pass and only partial
-aggregates (a few hundred numbers per group and task) cross the shuffle.
-Bin counts add up, so counts of days can be summed into weeks, windows or
-scheduled runs without touching the rows again.
+A *profile* reduces a baseline to one row per baseline group and column:
+the row count, the number of missing values, the finite minimum ``lo`` and
+maximum ``hi`` of the rest, and ten equal-width bin counts over
+``[lo, hi]``.  *Binned counts* reduce a production table the same way, per
+production group and column, with two extra bins for values below ``lo``
+and above ``hi``.
+
+Both tables are long - one row per group and column - so any number of
+columns is counted by the same small aggregation: values are binned in a
+projection, each becomes a ``(feature, bin, missing)`` entry inside the scan
+stage, and only a few dozen partial counts per group and task cross the
+shuffle.  Bin counts add up, so counts of days can be summed into weeks,
+windows or scheduled runs without touching the rows again.
 """
 
 from __future__ import annotations
@@ -27,6 +28,9 @@ from loadwatch.functions.values import is_missing
 BINS = 10
 """Equal-width bins between the baseline's minimum and maximum."""
 
+PROFILE_COLUMNS = ("feature", "n_rows", "n_missing", "lo", "hi", "bin_counts")
+COUNT_COLUMNS = ("feature", "n_rows", "n_missing", "n", "counts")
+
 
 def bin_index(x: Column, lo: Column, hi: Column, bins: int = BINS) -> Column:
     """Bin of a non-missing value: -1 below ``lo``, ``bins`` above ``hi``, 0 when
@@ -45,8 +49,8 @@ def bin_index(x: Column, lo: Column, hi: Column, bins: int = BINS) -> Column:
     )
 
 
-def _value(df_col: str) -> Column:
-    x = F.col(df_col).cast("double")
+def _value(name: str) -> Column:
+    x = F.col(name).cast("double")
     return F.when(~is_missing(x), x)
 
 
@@ -67,130 +71,115 @@ def attach(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     return rows.join(table, list(keys), how)
 
 
-def _long_counts(rows: DataFrame, columns: Sequence[str], keys: Sequence[str], bounded: bool) -> DataFrame:
-    """Counts per group, column, bin and missing flag.
-
-    Values are binned in a plain projection, then each becomes a small
-    ``(feature, bin, missing)`` entry; the aggregation groups by those few
-    keys, so it keeps generated code however many columns are profiled, and
-    only a few dozen partial counts per group and task reach the shuffle."""
+def _counts_by_bin(rows: DataFrame, columns: Sequence[str], keys: Sequence[str]) -> DataFrame:
+    """Rows with ``c__lo``/``c__hi`` bounds to counts per group, column, bin
+    and missing flag.  Values are binned in a plain projection first, then
+    unpivoted into small entries, so the aggregation keeps generated code."""
     binned = rows.select(
         *keys,
-        *[F.col(f"{c}__{s}") for c in columns for s in ("lo", "hi") if bounded],
         *[bin_index(_value(c), F.col(f"{c}__lo"), F.col(f"{c}__hi")).alias(f"{c}__bin") for c in columns],
         *[is_missing(F.col(c).cast("double")).alias(f"{c}__miss") for c in columns],
     )
-    entries = []
-    for c in columns:
-        fields = [F.lit(c).alias("feature"), F.col(f"{c}__bin").alias("bin"), F.col(f"{c}__miss").alias("miss")]
-        if bounded:
-            fields += [F.col(f"{c}__lo").alias("lo"), F.col(f"{c}__hi").alias("hi")]
-        entries.append(F.struct(*fields))
+    entries = [
+        F.struct(F.lit(c).alias("feature"), F.col(f"{c}__bin").alias("bin"), F.col(f"{c}__miss").alias("miss"))
+        for c in columns
+    ]
     long = binned.select(*keys, F.inline(F.array(*entries)))
-    extra = ["lo", "hi"] if bounded else []
-    return long.groupBy(*keys, "feature", *extra, "bin", "miss").agg(F.count(F.lit(1)).alias("n"))
-
-
-def _sum_where(cond: Column) -> Column:
-    return F.coalesce(F.sum(F.when(cond, F.col("n"))), F.lit(0)).cast("bigint")
-
-
-def _wide(counts: DataFrame, columns: Sequence[str], keys: Sequence[str], first_bin: int, last_bin: int, bounded: bool):
-    """Fold long counts back to one row per group (a small aggregation)."""
-    aggs = [_sum_where(F.col("feature") == columns[0]).alias("n_rows")]
-    for c in columns:
-        is_c = F.col("feature") == c
-        aggs += [
-            _sum_where(is_c & F.col("miss")).alias(f"{c}__missing"),
-            _sum_where(is_c & ~F.col("miss")).alias(f"{c}__n"),
-            F.array(*[_sum_where(is_c & (F.col("bin") == k)) for k in range(first_bin, last_bin + 1)]).alias(
-                f"{c}__counts"
-            ),
-        ]
-        if bounded:
-            aggs += [F.max(F.when(is_c, F.col("lo"))).alias(f"{c}__lo"), F.max(F.when(is_c, F.col("hi"))).alias(f"{c}__hi")]
-    return counts.groupBy(*keys).agg(*aggs)
+    return long.groupBy(*keys, "feature", "bin", "miss").agg(F.count(F.lit(1)).alias("n"))
+
+
+def _fold(counts: DataFrame, keys: Sequence[str], first_bin: int, last_bin: int) -> DataFrame:
+    """Per group and column: rows, missing values, non-missing values and the
+    array of bin counts from ``first_bin`` to ``last_bin``."""
+    folded = counts.groupBy(*keys, "feature").agg(
+        F.sum("n").alias("n_rows"),
+        F.sum(F.when(F.col("miss"), F.col("n")).otherwise(0)).alias("n_missing"),
+        # At most BINS + 2 entries per group and column; a value without
+        # baseline bounds has no bin and only counts as non-missing.
+        F.map_from_entries(
+            F.collect_list(F.when(~F.col("miss") & F.col("bin").isNotNull(), F.struct("bin", "n")))
+        ).alias("_m"),
+    )
+    counts_expr = F.expr(f"transform(sequence({first_bin}, {last_bin}), k -> coalesce(_m[k], 0L))")
+    return folded.select(
+        *keys,
+        "feature",
+        "n_rows",
+        "n_missing",
+        (F.col("n_rows") - F.col("n_missing")).alias("n"),
+        counts_expr.alias("counts"),
+    )
 
 
 def profile(baseline: DataFrame, columns: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:
-    """Wide profile: one row per baseline group with ``n_rows`` and, per
-    column ``c``: ``c__missing``, ``c__lo``, ``c__hi`` and ``c__bins`` (an
-    array of :data:`BINS` counts).
+    """Long profile: per baseline group and column, ``feature, n_rows,
+    n_missing, lo, hi, bin_counts`` (:data:`BINS` counts).
 
-    Two passes in one chain: the first finds the bounds, the second bins
-    every value against them and counts rows, missing values and bins,
-    carrying the bounds through, so no pass is ever repeated."""
+    Two passes: the first finds the bounds, the second bins every value and
+    counts rows, missing values and bins."""
     keys = list(keys)
     bounds = baseline.groupBy(*keys).agg(
         *[F.min(_value(c)).alias(f"{c}__lo") for c in columns],
         *[F.max(_value(c)).alias(f"{c}__hi") for c in columns],
     )
     rows = attach(baseline.select(*keys, *columns), bounds, keys)
-    wide = _wide(_long_counts(rows, columns, keys, bounded=True), columns, keys, 0, BINS - 1, bounded=True)
-    return wide.select(
-        *keys,
-        "n_rows",
-        *[F.col(f"{c}__{s}") for c in columns for s in ("missing", "lo", "hi")],
-        *[F.col(f"{c}__counts").alias(f"{c}__bins") for c in columns],
-    )
-
-
-def materialize(df: DataFrame) -> DataFrame:
-    """Compute a small table once and cut its lineage: it is written as a
-    table in the shared folder (one job) and read back, so every branch
-    that uses it reads the result instead of recomputing it, and a lost
-    executor never recomputes it either."""
-    from loadwatch.session import work_path
-
-    spark = df.sparkSession
-    path = work_path(spark, "tables", uuid.uuid4().hex)
-    df.coalesce(1).write.parquet(path)
-    return spark.read.parquet(path)
-
-
-def profile_long(wide: DataFrame, columns: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:
-    """One row per group and column: ``feature, n_rows, n_missing, lo, hi, bin_counts``."""
+    folded = _fold(_counts_by_bin(rows, columns, keys), keys, 0, BINS - 1)
     entries = [
-        F.struct(
-            F.lit(c).alias("feature"),
-            F.col("n_rows").alias("n_rows"),
-            F.col(f"{c}__missing").alias("n_missing"),
-            F.col(f"{c}__lo").alias("lo"),
-            F.col(f"{c}__hi").alias("hi"),
-            F.col(f"{c}__bins").alias("bin_counts"),
-        )
+        F.struct(F.lit(c).alias("feature"), F.col(f"{c}__lo").alias("lo"), F.col(f"{c}__hi").alias("hi"))
         for c in columns
     ]
-    return wide.select(*keys, F.inline(F.array(*entries)))
+    limits = bounds.select(*keys, F.inline(F.array(*entries)))
+    return folded.join(limits, [*keys, "feature"], "inner").select(
+        *keys, "feature", "n_rows", "n_missing", "lo", "hi", F.col("counts").alias("bin_counts")
+    )
+
+
+def bounds_of(profile: DataFrame, columns: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:
+    """The ``c__lo``/``c__hi`` columns of a long profile, one row per group."""
+    aggs = []
+    for c in columns:
+        is_c = F.col("feature") == c
+        aggs += [F.max(F.when(is_c, F.col("lo"))).alias(f"{c}__lo"), F.max(F.when(is_c, F.col("hi"))).alias(f"{c}__hi")]
+    return profile.groupBy(*keys).agg(*aggs)
 
 
 def binned_counts(
     production: DataFrame,
     columns: Sequence[str],
-    bounds: DataFrame,
+    profile: DataFrame,
     keys: Sequence[str] = (),
     bound_keys: Sequence[str] = (),
 ) -> DataFrame:
-    """Wide counts of production rows per group ``keys``: ``n_rows`` and, per
-    column ``c``: ``c__missing``, ``c__n`` (non-missing values) and
-    ``c__counts`` (an array of ``BINS + 2`` counts for bins -1 to ``BINS``).
-
-    ``bounds`` is a profile; its ``c__lo``/``c__hi`` bin the values of the
-    matching baseline group ``bound_keys`` (a subset of ``keys``)."""
+    """Long counts of production rows per group ``keys`` and column:
+    ``feature, n_rows, n_missing, n`` (non-missing values) and ``counts``
+    (``BINS + 2`` counts for bins -1 to ``BINS``), binned against the
+    profile's group ``bound_keys`` (a subset of ``keys``)."""
     keys, bound_keys = list(keys), list(bound_keys)
-    limits = bounds.select(*bound_keys, *[F.col(f"{c}__{s}") for c in columns for s in ("lo", "hi")])
+    limits = bounds_of(profile, columns, bound_keys)
     rows = attach(production.select(*keys, *columns), limits, bound_keys, "left")
-    return _wide(_long_counts(rows, columns, keys, bounded=False), columns, keys, -1, BINS, bounded=False)
+    return _fold(_counts_by_bin(rows, columns, keys), keys, -1, BINS)
+
+
+def sum_counts(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add long binned counts up to coarser groups ``keys`` (days into runs
+    or windows)."""
+    summed = F.expr(f"array({', '.join(f'sum(counts[{k}])' for k in range(BINS + 2))})")
+    return counts.groupBy(*keys, "feature").agg(
+        F.sum("n_rows").alias("n_rows"),
+        F.sum("n_missing").alias("n_missing"),
+        F.sum("n").alias("n"),
+        summed.alias("counts"),
+    )
 
 
-def sum_counts(counts: DataFrame, columns: Sequence[str], keys: Sequence[str]) -> DataFrame:
-    """Add binned counts up to coarser groups ``keys`` (days into runs or windows)."""
-    aggs = [F.sum("n_rows").alias("n_rows")]
-    for c in columns:
-        aggs += [
-            F.sum(f"{c}__missing").alias(f"{c}__missing"),
-            F.sum(f"{c}__n").alias(f"{c}__n"),
-            F.array(*[F.sum(F.get(F.col(f"{c}__counts"), k)) for k in range(BINS + 2)]).alias(f"{c}__counts"),
-        ]
-    return counts.groupBy(*keys).agg(*aggs)
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute a small table once and cut its lineage: it is written as a
+    table in the shared folder (one job) and read back, so every branch
+    that uses it reads the result instead of recomputing it, and a lost
+    executor never recomputes it either."""
+    from loadwatch.session import work_path
 
+    spark = df.sparkSession
+    path = work_path(spark, "tables", uuid.uuid4().hex)
+    df.coalesce(1).write.parquet(path)
+    return spark.read.parquet(path)

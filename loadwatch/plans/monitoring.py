@@ -28,7 +28,7 @@ from loadwatch.operators.metrics import (
     null_rate_rows,
     report_rows,
 )
-from loadwatch.operators.profile import BINS, binned_counts, materialize, profile, profile_long, sum_counts
+from loadwatch.operators.profile import BINS, PROFILE_COLUMNS, binned_counts, materialize, profile, sum_counts
 from loadwatch.operators.report import (
     CHI2_THRESHOLD,
     DRIFT_THRESHOLD,
@@ -67,7 +67,7 @@ def baseline_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per column of the baseline (demand and the eight features): rows,
     missing values, finite bounds and ten bin counts."""
     configure(spark)
-    return profile_long(shared_profile(spark, tables_dir), PROFILED)
+    return shared_profile(spark, tables_dir).select(*PROFILE_COLUMNS)
 
 
 # --------------------------------------------------------------------------
@@ -75,14 +75,18 @@ def baseline_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --------------------------------------------------------------------------
 
 
-def _drift_report(counts, prof, columns, signal, keys=(), bound_keys=(), names=None, how="left"):
-    rows = drift_rows(counts, prof, columns, keys, bound_keys, names, how)
+def _drift_report(counts, prof, signal, keys=(), bound_keys=(), names=None, how="left"):
+    rows = drift_rows(counts, prof, keys, bound_keys, names, how)
     return report_rows(rows, signal, JS_METRIC, DRIFT_THRESHOLD)
 
 
-def _quality_report(counts, prof, columns, keys=(), threshold=NULL_RATE_THRESHOLD):
-    with_base = counts.crossJoin(F.broadcast(prof.select(F.col("n_rows").alias("_n_base"))))
-    rows = null_rate_rows(with_base, columns, keys, n_baseline=F.col("_n_base"))
+def _quality_report(counts, prof, keys=(), bound_keys=(), threshold=NULL_RATE_THRESHOLD, how="left"):
+    """Null-value rates of long missing counts; ``n_baseline`` is the row
+    count of the matching baseline group, read from its profile."""
+    base = prof.select(*bound_keys, "feature", F.col("n_rows").alias("_n_base"))
+    on = [*bound_keys, "feature"]
+    joined = counts.join(F.broadcast(base) if not bound_keys else base, on, how if bound_keys else "left")
+    rows = null_rate_rows(joined, keys, n_baseline=F.coalesce(F.col("_n_base"), F.lit(0)))
     return report_rows(rows, "data_quality", NULL_RATE_METRIC, threshold)
 
 
@@ -92,9 +96,9 @@ def window_signals(prof: DataFrame, features: DataFrame, predictions: DataFrame)
     pred_counts = binned_counts(predictions, [LABEL], prof)
     feat_counts = binned_counts(features, FEATURES, prof)
     return report(
-        _drift_report(pred_counts, prof, [LABEL], "prediction_drift")
-        .unionByName(_drift_report(feat_counts, prof, FEATURES, "data_drift"))
-        .unionByName(_quality_report(feat_counts, prof, FEATURES))
+        _drift_report(pred_counts, prof, "prediction_drift")
+        .unionByName(_drift_report(feat_counts, prof, "data_drift"))
+        .unionByName(_quality_report(feat_counts, prof))
     )
 
 
@@ -104,7 +108,7 @@ def prediction_drift(spark: SparkSession, tables_dir: str, start: str = inputs.W
     lo, hi = inputs.window_dates(start, end)
     prof = shared_profile(spark, tables_dir)
     preds = inputs.prepared_predictions(inputs.prediction_lines(spark, tables_dir), lo, hi)
-    return report(_drift_report(binned_counts(preds, [LABEL], prof), prof, [LABEL], "prediction_drift"))
+    return report(_drift_report(binned_counts(preds, [LABEL], prof), prof, "prediction_drift"))
 
 
 def feature_drift(spark: SparkSession, tables_dir: str, start: str = inputs.WINDOW_START, end: str = inputs.WINDOW_END) -> DataFrame:
@@ -113,7 +117,7 @@ def feature_drift(spark: SparkSession, tables_dir: str, start: str = inputs.WIND
     lo, hi = inputs.window_dates(start, end)
     prof = shared_profile(spark, tables_dir)
     feats = inputs.prepared_features(inputs.feature_lines(spark, tables_dir), lo, hi)
-    return report(_drift_report(binned_counts(feats, FEATURES, prof), prof, FEATURES, "data_drift"))
+    return report(_drift_report(binned_counts(feats, FEATURES, prof), prof, "data_drift"))
 
 
 def data_quality(spark: SparkSession, tables_dir: str, start: str = inputs.WINDOW_START, end: str = inputs.WINDOW_END) -> DataFrame:
@@ -122,7 +126,7 @@ def data_quality(spark: SparkSession, tables_dir: str, start: str = inputs.WINDO
     lo, hi = inputs.window_dates(start, end)
     prof = shared_profile(spark, tables_dir)
     feats = inputs.prepared_features(inputs.feature_lines(spark, tables_dir), lo, hi)
-    return report(_quality_report(missing_counts(feats, FEATURES), prof, FEATURES))
+    return report(_quality_report(missing_counts(feats, FEATURES), prof))
 
 
 def batch_drift_monitor(spark: SparkSession, tables_dir: str, start: str = inputs.WINDOW_START, end: str = inputs.WINDOW_END) -> DataFrame:
@@ -159,7 +163,7 @@ def prediction_drift_vs_validation(spark: SparkSession, tables_dir: str, start:
     validation = inputs.baseline(spark, tables_dir).where(F.col("timestamp") >= inputs.cutoff())
     prof = stored_profile(spark, validation, f"validation_from_{inputs.TRAINING_CUTOFF[:10]}", [LABEL])
     preds = inputs.prepared_predictions(inputs.prediction_lines(spark, tables_dir), lo, hi)
-    return report(_drift_report(binned_counts(preds, [LABEL], prof), prof, [LABEL], "prediction_drift"))
+    return report(_drift_report(binned_counts(preds, [LABEL], prof), prof, "prediction_drift"))
 
 
 # --------------------------------------------------------------------------
@@ -177,7 +181,7 @@ def drift_by_site(spark: SparkSession, tables_dir: str) -> DataFrame:
     lines = inputs.feature_lines(spark, tables_dir).where(F.col("usable") & F.col("meter_id").isNotNull())
     prod = lines.join(sites, ["meter_id"], "inner")
     counts = binned_counts(prod, FEATURES, prof, keys=["site"], bound_keys=["site"])
-    rows = _drift_report(counts, prof, FEATURES, "data_drift", keys=["site"], bound_keys=["site"])
+    rows = _drift_report(counts, prof, "data_drift", keys=["site"], bound_keys=["site"])
     return rows.select("site", "feature", "value", "status", "n_baseline", "n_production")
 
 
@@ -188,7 +192,7 @@ def monitor_by_week(spark: SparkSession, tables_dir: str) -> DataFrame:
     lines = inputs.feature_lines(spark, tables_dir).where(F.col("usable"))
     weekly = lines.withColumn("period_start", F.to_date(F.date_trunc("week", F.col("day"))))
     counts = binned_counts(weekly, FEATURES, prof, keys=["period_start"])
-    return report(_drift_report(counts, prof, FEATURES, "data_drift", keys=["period_start"]), ["period_start"])
+    return report(_drift_report(counts, prof, "data_drift", keys=["period_start"]), ["period_start"])
 
 
 def scheduled_runs(spark: SparkSession, tables_dir: str, monitor: str) -> DataFrame:
@@ -202,15 +206,22 @@ def scheduled_runs(spark: SparkSession, tables_dir: str, monitor: str) -> DataFr
     )
 
 
-def _zero_counts(counts: DataFrame, columns) -> DataFrame:
-    """Replace the NULL counts of groups without production rows by zeros."""
+def _every_feature(groups: DataFrame, key: str, columns) -> DataFrame:
+    """One row per group and column (no join: the columns are a literal list)."""
+    return groups.select(key, F.explode(F.array(*[F.lit(c) for c in columns])).alias("feature"))
+
+
+def _zero_filled(counts: DataFrame) -> DataFrame:
+    """NULL counts of groups without production rows become zeros."""
     zeros = F.array(*[F.lit(0).cast("bigint")] * (BINS + 2))
-    fixed = {"n_rows": F.coalesce(F.col("n_rows"), F.lit(0))}
-    for c in columns:
-        fixed[f"{c}__missing"] = F.coalesce(F.col(f"{c}__missing"), F.lit(0))
-        fixed[f"{c}__n"] = F.coalesce(F.col(f"{c}__n"), F.lit(0))
-        fixed[f"{c}__counts"] = F.coalesce(F.col(f"{c}__counts"), zeros)
-    return counts.withColumns(fixed)
+    return counts.withColumns(
+        {
+            "n_rows": F.coalesce(F.col("n_rows"), F.lit(0)),
+            "n_missing": F.coalesce(F.col("n_missing"), F.lit(0)),
+            "n": F.coalesce(F.col("n"), F.lit(0)),
+            "counts": F.coalesce(F.col("counts"), zeros),
+        }
+    )
 
 
 def backfill_scheduled_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -236,15 +247,15 @@ def backfill_scheduled_windows(spark: SparkSession, tables_dir: str) -> DataFram
     per_run = runs.select("run_id")
 
     def by_run(daily, columns):
-        summed = sum_counts(run_days.join(daily, ["day"], "inner"), columns, ["run_id"])
-        return _zero_counts(per_run.join(summed, ["run_id"], "left"), columns)
+        summed = sum_counts(run_days.join(daily, ["day"], "inner"), ["run_id"])
+        return _zero_filled(_every_feature(per_run, "run_id", columns).join(summed, ["run_id", "feature"], "left"))
 
     feat_runs = by_run(feat_daily, FEATURES)
     pred_runs = by_run(pred_daily, [LABEL])
     out = (
-        _drift_report(pred_runs, prof, [LABEL], "prediction_drift", keys=["run_id"])
-        .unionByName(_drift_report(feat_runs, prof, FEATURES, "data_drift", keys=["run_id"]))
-        .unionByName(_quality_report(feat_runs, prof, FEATURES, keys=["run_id"]))
+        _drift_report(pred_runs, prof, "prediction_drift", keys=["run_id"])
+        .unionByName(_drift_report(feat_runs, prof, "data_drift", keys=["run_id"]))
+        .unionByName(_quality_report(feat_runs, prof, keys=["run_id"]))
     )
     return report(out, ["run_id"])
 
@@ -260,7 +271,7 @@ def captured_prediction_drift(spark: SparkSession, tables_dir: str) -> DataFrame
     prof = shared_profile(spark, tables_dir)
     outs = inputs.captured_outputs(spark, tables_dir).withColumnRenamed("prediction", LABEL)
     counts = binned_counts(outs, [LABEL], prof, keys=["deployment"])
-    return report(_drift_report(counts, prof, [LABEL], "prediction_drift", keys=["deployment"]), ["deployment"])
+    return report(_drift_report(counts, prof, "prediction_drift", keys=["deployment"]), ["deployment"])
 
 
 def captured_data_quality(spark: SparkSession, tables_dir: str, threshold: float = 0.03) -> DataFrame:
@@ -268,7 +279,7 @@ def captured_data_quality(spark: SparkSession, tables_dir: str, threshold: float
     configure(spark)
     prof = shared_profile(spark, tables_dir)
     counts = missing_counts(inputs.captured_inputs(spark, tables_dir), FEATURES, keys=["deployment"])
-    return report(_quality_report(counts, prof, FEATURES, keys=["deployment"], threshold=threshold), ["deployment"])
+    return report(_quality_report(counts, prof, keys=["deployment"], threshold=threshold), ["deployment"])
 
 
 def drift_by_deployment(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -276,7 +287,7 @@ def drift_by_deployment(spark: SparkSession, tables_dir: str) -> DataFrame:
     configure(spark)
     prof = shared_profile(spark, tables_dir)
     counts = binned_counts(inputs.captured_inputs(spark, tables_dir), FEATURES, prof, keys=["deployment"])
-    return report(_drift_report(counts, prof, FEATURES, "data_drift", keys=["deployment"]), ["deployment"])
+    return report(_drift_report(counts, prof, "data_drift", keys=["deployment"]), ["deployment"])
 
 
 def monitor_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -286,7 +297,7 @@ def monitor_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     daily = inputs.captured_inputs(spark, tables_dir).withColumn("period_start", utc_date(F.col("request_time")))
     keys = ["deployment", "period_start"]
     counts = binned_counts(daily, FEATURES, prof, keys=keys)
-    return report(_drift_report(counts, prof, FEATURES, "data_drift", keys=keys), keys)
+    return report(_drift_report(counts, prof, "data_drift", keys=keys), keys)
 
 
 def trailing_30_day_drift(spark: SparkSession, tables_dir: str, end: str = "2017-01-01", days: int = 30) -> DataFrame:
@@ -298,7 +309,7 @@ def trailing_30_day_drift(spark: SparkSession, tables_dir: str, end: str = "2017
     lo = F.lit(end).cast("timestamp") - F.expr(f"INTERVAL {int(days)} DAYS")
     recent = inputs.captured_inputs(spark, tables_dir).where((F.col("request_time") >= lo) & (F.col("request_time") < hi))
     counts = binned_counts(recent, FEATURES, prof)
-    return report(_drift_report(counts, prof, FEATURES, "data_drift"))
+    return report(_drift_report(counts, prof, "data_drift"))
 
 
 def sliding_30_day_drift(
@@ -319,8 +330,8 @@ def sliding_30_day_drift(
     fanned = daily.select("*", ends).where(
         F.col("window_end").between(F.lit(first_end).cast("date"), F.lit(last_end).cast("date"))
     )
-    counts = sum_counts(fanned, FEATURES, ["window_end"])
-    rows = _drift_report(counts, prof, FEATURES, "data_drift", keys=["window_end"])
+    counts = sum_counts(fanned, ["window_end"])
+    rows = _drift_report(counts, prof, "data_drift", keys=["window_end"])
     return rows.select("window_end", "feature", "value", "status", "n_production")
 
 
@@ -354,13 +365,9 @@ def online_traffic_monitor(
     prof_out = materialize(profile(base_out, ["prediction"], keys))
     in_counts = binned_counts(prod_in, FEATURES, prof_in, keys, keys)
     out_counts = binned_counts(prod_out, ["prediction"], prof_out, keys, keys)
-    pred = _drift_report(out_counts, prof_out, ["prediction"], "prediction_drift", keys, keys, how="full")
-    drift = _drift_report(in_counts, prof_in, FEATURES, "data_drift", keys, keys, how="full")
-    q_rows = null_rate_rows(
-        in_counts.join(prof_in.select(*keys, F.col("n_rows").alias("_n_base")), keys, "full").fillna({"n_rows": 0}),
-        FEATURES, keys, n_baseline=F.coalesce(F.col("_n_base"), F.lit(0)),
-    )
-    quality = report_rows(q_rows, "data_quality", NULL_RATE_METRIC, NULL_RATE_THRESHOLD)
+    pred = _drift_report(out_counts, prof_out, "prediction_drift", keys, keys, how="full")
+    drift = _drift_report(in_counts, prof_in, "data_drift", keys, keys, how="full")
+    quality = _quality_report(in_counts, prof_in, keys, keys, how="full")
     out = report(pred.unionByName(drift).unionByName(quality), keys)
     path = work_path(spark, "reports", input_tag(tables_dir), "online_traffic_monitor")
     write_snapshot(out.coalesce(1), path)
@@ -375,7 +382,7 @@ def deployment_prediction_comparison(spark: SparkSession, tables_dir: str) -> Da
     green = outs.where(F.col("deployment") == "green")
     prof = materialize(profile(blue, ["prediction"], ["day"]))
     counts = binned_counts(green, ["prediction"], prof, ["day"], ["day"])
-    rows = _drift_report(counts, prof, ["prediction"], "prediction_drift", ["day"], ["day"], how="full")
+    rows = _drift_report(counts, prof, "prediction_drift", ["day"], ["day"], how="full")
     return rows.select(
         "day", "value", "status", F.col("n_baseline").alias("n_blue"), F.col("n_production").alias("n_green")
     )
@@ -391,21 +398,15 @@ def hourly_data_quality(spark: SparkSession, tables_dir: str, threshold: float =
 
 
 def hourly_quality_rows(counts: DataFrame, threshold: float = NULL_RATE_THRESHOLD) -> DataFrame:
-    """Long rows of per-hour missing counts with value, threshold and status."""
-    entries = [
-        F.struct(
-            F.lit(c).alias("feature"),
-            F.col("n_rows").cast("bigint").alias("n_rows"),
-            F.col(f"{c}__missing").cast("bigint").alias("n_missing"),
-        )
-        for c in FEATURES
-    ]
-    long = counts.select("deployment", "period_start", F.inline(F.array(*entries)))
+    """Per-hour long missing counts with value, threshold and status."""
     value = F.try_divide(F.col("n_missing").cast("double"), F.col("n_rows"))
-    return long.select(
-        "deployment", "period_start", "feature", "n_rows", "n_missing",
+    return counts.select(
+        "deployment",
+        "period_start",
+        "feature",
+        F.col("n_rows").cast("bigint").alias("n_rows"),
+        F.col("n_missing").cast("bigint").alias("n_missing"),
         value.alias("value"),
         F.lit(float(threshold)).alias("threshold"),
         F.when(value > threshold, F.lit("breach")).otherwise(F.lit("ok")).alias("status"),
     )
-

@@ -222,7 +222,7 @@ def stream_drift_monitor(spark: SparkSession, tables_dir: str) -> DataFrame:
     counts = binned_counts(rows, FEATURES, prof, keys=["period"])
 
     def emit(batch: DataFrame, batch_id: int) -> None:
-        report = report_rows(drift_rows(batch, prof, FEATURES, keys=["period"]), "data_drift", JS_METRIC, DRIFT_THRESHOLD)
+        report = report_rows(drift_rows(batch, prof, keys=["period"]), "data_drift", JS_METRIC, DRIFT_THRESHOLD)
         report.select(
             F.to_date(F.col("period.start")).alias("period_start"), "feature", "value", "status", "n_production"
         ).write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")

@@ -28,13 +28,13 @@ def test_js_small_cases(spark, base, prod, want):
     base_bins = list(base) + [0] * 8
     prod_counts = [0] + list(prod) + [0] * 9
     df = spark.createDataFrame([(base_bins, sum(base), prod_counts, sum(prod))], "b array<bigint>, nb bigint, p array<bigint>, np bigint")
-    got = df.select(js_distance(F.col("b"), F.col("nb"), F.col("p"), F.col("np")).alias("v")).first().v
+    got = df.select(js_distance("b", "nb", "p", "np").alias("v")).first().v
     assert got == pytest.approx(want, abs=1e-6)
 
 
 def test_js_is_null_without_data(spark):
     df = spark.createDataFrame([([1] + [0] * 9, 1, [0] * 12, 0)], "b array<bigint>, nb bigint, p array<bigint>, np bigint")
-    assert df.select(js_distance(F.col("b"), F.col("nb"), F.col("p"), F.col("np")).alias("v")).first().v is None
+    assert df.select(js_distance("b", "nb", "p", "np").alias("v")).first().v is None
 
 
 def test_bins_edge_values(spark):
@@ -54,7 +54,7 @@ def test_drift_matches_brute_force_on_random_rows(spark):
     bdf = spark.createDataFrame(base, "x double")
     pdf = spark.createDataFrame(prod, "g string, x double")
     prof = profile(bdf, ["x"])
-    rows = drift_rows(binned_counts(pdf, ["x"], prof, keys=["g"]), prof, ["x"], keys=["g"])
+    rows = drift_rows(binned_counts(pdf, ["x"], prof, keys=["g"]), prof, keys=["g"])
     got = {r.g: r.value for r in rows.collect()}
 
     bv = [x for (x,) in base if x is not None and not math.isnan(x)]
@@ -77,7 +77,7 @@ def test_drift_matches_brute_force_on_random_rows(spark):
 def test_drift_of_a_table_against_itself_is_zero(spark):
     df = spark.createDataFrame([(float(i % 17),) for i in range(300)], "x double")
     prof = profile(df, ["x"])
-    v = drift_rows(binned_counts(df, ["x"], prof), prof, ["x"]).first().value
+    v = drift_rows(binned_counts(df, ["x"], prof), prof).first().value
     assert v == pytest.approx(0.0, abs=1e-12)
 
 
