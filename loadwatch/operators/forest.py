@@ -17,7 +17,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadwatch import FEATURES, LABEL
-from loadwatch.session import LOG, input_tag, work_path
+from loadwatch.session import LOG, work_path
+from loadwatch.sources.tables import fingerprint, spread
 
 
 @dataclass(frozen=True)
@@ -57,29 +58,44 @@ def forest_pipeline(params: ForestParams, features=FEATURES, label: str = LABEL)
 
 
 def fit_forest(rows: DataFrame, params: ForestParams, features=FEATURES, label: str = LABEL) -> PipelineModel:
-    """Fit on complete rows.  Rows are spread over the cluster's cores first:
-    a small input file is one partition, which would fit on one core."""
-    spark = rows.sparkSession
-    parts = max(spark.sparkContext.defaultParallelism, 1)
-    spread = rows.select(*features, label).repartition(parts)
+    """Fit on complete rows, spread over the cluster's cores when the input
+    arrives as fewer splits than cores."""
     LOG.info("fitting forest %s", asdict(params))
-    return forest_pipeline(params, features, label).fit(spread)
+    return forest_pipeline(params, features, label).fit(spread(rows.select(*features, label)))
 
 
-def model_path(spark: SparkSession, tables_dir: str, params: ForestParams, tag: str = "demand") -> str:
-    return work_path(spark, "models", input_tag(tables_dir), f"{tag}_{params.name}_{params.num_trees}_{params.max_depth}")
+def model_path(spark: SparkSession, rows: DataFrame, params: ForestParams, tag: str = "demand") -> str:
+    """Where the model fitted on ``rows`` with ``params`` is saved: named by
+    the version of the rows' input files, so changed history never reuses
+    an old model."""
+    version = fingerprint(rows, tag, *(str(v) for v in asdict(params).values()))
+    return work_path(spark, "models", f"{tag}_{params.name}_{version}")
 
 
-def load_or_fit(spark: SparkSession, tables_dir: str, rows_fn, params: ForestParams, tag: str = "demand") -> PipelineModel:
-    """The saved model for this input and preset, fitted and saved first if
-    there is none: scoring jobs load the model once instead of refitting."""
-    path = model_path(spark, tables_dir, params, tag)
+_LOADED: dict[str, PipelineModel] = {}
+"""Models already loaded by this driver, by path: a 500-tree forest takes
+far longer to load than to apply, so jobs of one application share it."""
+
+
+def load_or_fit(spark: SparkSession, rows: DataFrame, params: ForestParams, tag: str = "demand") -> PipelineModel:
+    """The saved model for these training rows and preset, fitted and saved
+    first if there is none: scoring jobs load the model instead of refitting."""
+    path = model_path(spark, rows, params, tag)
+    if path in _LOADED:
+        return _LOADED[path]
     try:
-        return PipelineModel.load(path)
+        model = PipelineModel.load(path)
     except Exception:  # no saved model yet
-        model = fit_forest(rows_fn(), params)
+        model = fit_forest(rows, params)
         model.write().overwrite().save(path)
-        return PipelineModel.load(path)
+        model = PipelineModel.load(path)
+    _LOADED[path] = model
+    return model
+
+
+def remember(path: str, model: PipelineModel) -> None:
+    """Record a model just saved by a training job as loaded."""
+    _LOADED[path] = model
 
 
 def all_present(features=FEATURES) -> Column:

@@ -20,6 +20,7 @@ from loadwatch.operators.forest import (
     load_or_fit,
     model_path,
     regression_metrics,
+    remember,
     score,
 )
 from loadwatch.operators.report import NDCG_THRESHOLD, status
@@ -93,7 +94,7 @@ def prepare_baseline(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def demand_model(spark: SparkSession, tables_dir: str, params: ForestParams = REFERENCE_FOREST):
     """The demand forest for this history: loaded if saved, else fitted and saved."""
-    return load_or_fit(spark, tables_dir, lambda: training_rows(spark, tables_dir), params)
+    return load_or_fit(spark, training_rows(spark, tables_dir), params)
 
 
 def train_demand_forest(spark: SparkSession, tables_dir: str, params: ForestParams = REFERENCE_FOREST) -> DataFrame:
@@ -108,8 +109,9 @@ def train_demand_forest(spark: SparkSession, tables_dir: str, params: ForestPara
     )
     rows = frame.where(inputs.complete())
     model = fit_forest(rows, params)
-    path = model_path(spark, tables_dir, params)
+    path = model_path(spark, rows, params)
     model.write().overwrite().save(path)
+    remember(path, model)
     LOG.info("saved demand forest to %s", path)
     fit = regression_metrics(score(model, rows)).select("r2")
     return counts.crossJoin(fit).select(
@@ -177,11 +179,7 @@ def attribution_drift(spark: SparkSession, tables_dir: str, params: ForestParams
     base = importance_table(spark, demand_model(spark, tables_dir, params))
     pairs = correlate(inputs.captured_inputs(spark, tables_dir), inputs.captured_outputs(spark, tables_dir))
     logged = pairs.where(inputs.complete(("prediction", *FEATURES))).withColumnRenamed("prediction", "_logged")
-    prod_model = load_or_fit(
-        spark, tables_dir,
-        lambda: logged.withColumnRenamed("_logged", LABEL),
-        params, tag="logged",
-    )
+    prod_model = load_or_fit(spark, logged.withColumnRenamed("_logged", LABEL), params, tag="logged")
     prod = importance_table(spark, prod_model)
     value = F.col("value")
     return ndcg(base, prod).select(
