@@ -29,7 +29,6 @@ BINS = 10
 """Equal-width bins between the baseline's minimum and maximum."""
 
 PROFILE_COLUMNS = ("feature", "n_rows", "n_missing", "lo", "hi", "bin_counts")
-COUNT_COLUMNS = ("feature", "n_rows", "n_missing", "n", "counts")
 
 
 def bin_index(x: Column, lo: Column, hi: Column, bins: int = BINS) -> Column:

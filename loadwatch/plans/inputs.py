@@ -28,7 +28,7 @@ from loadwatch.functions.records import (
     text_number,
     whole_number,
 )
-from loadwatch.functions.times import calendar_columns, iso_bound_date, parse_reading_time, utc_date
+from loadwatch.functions.times import calendar_columns, iso_bound_date, parse_reading_time
 from loadwatch.functions.values import text_to_double, text_to_int
 from loadwatch.sources.tables import read_table, spread
 
@@ -250,10 +250,6 @@ def request_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return exploded_rows(standing)
 
 
-def utc_day(col: str) -> Column:
-    return utc_date(F.col(col))
-
-
 __all__ = [
     "baseline",
     "captured_inputs",

@@ -185,6 +185,20 @@ def drift_by_site(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rows.select("site", "feature", "value", "status", "n_baseline", "n_production")
 
 
+def drift_by_meter(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Feature drift per meter: all usable feature lines of a meter (the
+    meter named in the file name) against that meter's own history, with
+    bins from the meter's baseline.  Meters without history report
+    ``no_data``."""
+    configure(spark)
+    base = inputs.baseline(spark, tables_dir)
+    prof = stored_profile(spark, base, "history_by_meter", FEATURES, ["meter_id"])
+    lines = inputs.feature_lines(spark, tables_dir).where(F.col("usable") & F.col("meter_id").isNotNull())
+    counts = binned_counts(lines, FEATURES, prof, keys=["meter_id"], bound_keys=["meter_id"])
+    rows = _drift_report(counts, prof, "data_drift", keys=["meter_id"], bound_keys=["meter_id"])
+    return rows.select("meter_id", "feature", "value", "status", "n_baseline", "n_production")
+
+
 def monitor_by_week(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Data drift of every production week (Monday to Sunday) in one job."""
     configure(spark)

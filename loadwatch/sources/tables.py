@@ -80,7 +80,3 @@ def write_snapshot(df: DataFrame, path: str, partition_by: Sequence[str] = (), r
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     LOG.info("wrote snapshot %s", path)
-
-
-def read_snapshot(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path)
