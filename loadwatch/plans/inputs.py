@@ -30,6 +30,7 @@ from loadwatch.functions.records import (
 )
 from loadwatch.functions.times import calendar_columns, iso_bound_date, parse_reading_time
 from loadwatch.functions.values import text_to_double, text_to_int
+from loadwatch.operators.windows import day_window
 from loadwatch.sources.tables import read_table, spread
 
 WINDOW_START = "2016-01-02T09:45:00.000000Z"
@@ -112,7 +113,7 @@ def feature_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 def prepared_features(typed: DataFrame, start: date, end: date) -> DataFrame:
     """Usable lines whose folder date lies in ``[start, end]``, both included;
     ``timestamp`` is that date at midnight."""
-    kept = typed.where(F.col("usable") & F.col("day").between(F.lit(start), F.lit(end)))
+    kept = typed.where(F.col("usable") & day_window(F.col("day"), start, end))
     return kept.select(F.col("day").cast("timestamp_ntz").alias("timestamp"), *FEATURES)
 
 
@@ -140,7 +141,7 @@ def prediction_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 def prepared_predictions(decoded: DataFrame, start: date, end: date) -> DataFrame:
     """Lines of ``predictions.csv`` logs dated in ``[start, end]``, bad lines
     included, as one column named like the label."""
-    kept = decoded.where(is_prediction_file(F.col("file_path")) & F.col("day").between(F.lit(start), F.lit(end)))
+    kept = decoded.where(is_prediction_file(F.col("file_path")) & day_window(F.col("day"), start, end))
     return kept.select(F.col("prediction").alias(LABEL))
 
 

@@ -36,6 +36,7 @@ from loadwatch.operators.report import (
     OOB_THRESHOLD,
     report,
 )
+from loadwatch.operators.windows import trailing_window
 from loadwatch.plans import inputs
 from loadwatch.session import configure, input_tag, work_path
 from loadwatch.sources.tables import fingerprint, read_table, stored, write_snapshot
@@ -319,9 +320,7 @@ def trailing_30_day_drift(spark: SparkSession, tables_dir: str, end: str = "2017
     traffic, both deployments together."""
     configure(spark)
     prof = shared_profile(spark, tables_dir)
-    hi = F.lit(end).cast("timestamp")
-    lo = F.lit(end).cast("timestamp") - F.expr(f"INTERVAL {int(days)} DAYS")
-    recent = inputs.captured_inputs(spark, tables_dir).where((F.col("request_time") >= lo) & (F.col("request_time") < hi))
+    recent = trailing_window(inputs.captured_inputs(spark, tables_dir), "request_time", end, days)
     counts = binned_counts(recent, FEATURES, prof)
     return report(_drift_report(counts, prof, "data_drift"))
 

@@ -23,7 +23,9 @@ from loadwatch.operators.forest import (
     remember,
     score,
 )
+from loadwatch.operators.profile import attach
 from loadwatch.operators.report import NDCG_THRESHOLD, status
+from loadwatch.operators.windows import filter_before_cutoff
 from loadwatch.plans import inputs
 from loadwatch.session import LOG, configure, input_tag, work_path
 from loadwatch.sources.tables import write_snapshot
@@ -35,7 +37,7 @@ def training_frame(spark: SparkSession, tables_dir: str) -> DataFrame:
     """History strictly before the 2015 cutoff with parsed time and calendar
     features; unparsable times drop, repeats stay."""
     configure(spark)
-    base = inputs.baseline(spark, tables_dir).where(F.col("timestamp") < inputs.cutoff())
+    base = filter_before_cutoff(inputs.baseline(spark, tables_dir), "timestamp", inputs.TRAINING_CUTOFF)
     return base.select(*TRAINING_COLUMNS)
 
 
@@ -114,7 +116,7 @@ def train_demand_forest(spark: SparkSession, tables_dir: str, params: ForestPara
     remember(path, model)
     LOG.info("saved demand forest to %s", path)
     fit = regression_metrics(score(model, rows)).select("r2")
-    return counts.crossJoin(fit).select(
+    return attach(counts, fit, []).select(
         "training_size", "rows_dropped", F.lit(params.num_trees).cast("int").alias("n_trees"), "r2"
     )
 

@@ -127,3 +127,29 @@ def test_fingerprint_changes_with_the_input(spark):
     assert first != fingerprint(spark.read.parquet(path), "y")
     spark.range(11).write.mode("overwrite").parquet(path)
     assert first != fingerprint(spark.read.parquet(path), "x")
+
+
+def test_history_csv_reads_typed_and_as_text(spark):
+    from loadwatch.sources.files import read_csv_folder, read_history_csv
+
+    root = tempfile.mkdtemp(prefix="run-")
+    # Readings made up for the test, one with a spreadsheet error as time.
+    _write_csv(f"{root}/a/history.csv", "timeStamp,demand,precip,temp", ["2014-12-31 23:00:00,4000.5,0.0,30.1", "#VALUE!,1,,2"])
+    _write_csv(f"{root}/b/history.csv", "timeStamp,demand,precip,temp", ["2015-01-01 00:00:00,4100,0.01,-999"])
+    typed = read_history_csv(spark, f"{root}/*/history.csv")
+    rows = sorted(typed.collect(), key=lambda r: r.timeStamp)
+    assert [r.demand for r in rows] == [1.0, 4000.5, 4100.0] and rows[0].precip is None
+    text = read_csv_folder(spark, root)
+    assert text.count() == 3 and dict(text.dtypes)["demand"] == "string"
+    assert all(r.file_path.endswith("history.csv") for r in text.collect())
+
+
+def test_day_window_closed_sides(spark):
+    from loadwatch.operators.windows import filter_before_cutoff, filter_day_window
+
+    df = spark.createDataFrame([(dt.date(2016, 1, d), dt.datetime(2016, 1, d)) for d in (1, 2, 3, 4)], "day date, ts timestamp_ntz")
+    both = filter_day_window(df, "day", dt.date(2016, 1, 2), dt.date(2016, 1, 3))
+    left = filter_day_window(df, "day", dt.date(2016, 1, 2), dt.date(2016, 1, 3), closed="left")
+    assert sorted(r.day.day for r in both.collect()) == [2, 3]
+    assert [r.day.day for r in left.collect()] == [2]
+    assert sorted(r.day.day for r in filter_before_cutoff(df, "ts", "2016-01-03 00:00:00").collect()) == [1, 2]
