@@ -51,3 +51,29 @@ def merge_new_rows(batch: DataFrame, existing: DataFrame | None) -> DataFrame:
     if existing is None:
         return fresh
     return fresh.join(existing.select(*KEY, "deployment", "day"), [*KEY, "deployment", "day"], "left_anti")
+
+
+def capture_inference(scored: DataFrame, inputs_path: str, outputs_path: str) -> None:
+    """Log scored request rows as two tables sharing the key
+    ``(correlation_id, row_pos)``, both partitioned by deployment and day:
+    every input row, and the output of every row that got a prediction (a
+    failed call leaves an input without output).  Each folder is committed
+    once, so writing the same batch again - a replay - adds nothing."""
+    from loadwatch.sources.tables import commit_once
+
+    spark = scored.sparkSession
+    scored = scored.persist()
+    try:
+        commit_once(
+            spark, inputs_path,
+            lambda p: scored.select(*INPUT_COLUMNS).write.partitionBy("deployment", "day").parquet(p),
+        )
+        commit_once(
+            spark, outputs_path,
+            lambda p: scored.where(F.col("prediction").isNotNull())
+            .select(*KEY, "request_time", "deployment", "day", "prediction")
+            .write.partitionBy("deployment", "day")
+            .parquet(p),
+        )
+    finally:
+        scored.unpersist()

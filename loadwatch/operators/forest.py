@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from loadwatch import FEATURES, LABEL
 from loadwatch.session import LOG, work_path
-from loadwatch.sources.tables import fingerprint, spread
+from loadwatch.sources.tables import commit_once, exists, fingerprint, spread
 
 
 @dataclass(frozen=True)
@@ -83,12 +83,10 @@ def load_or_fit(spark: SparkSession, rows: DataFrame, params: ForestParams, tag:
     path = model_path(spark, rows, params, tag)
     if path in _LOADED:
         return _LOADED[path]
-    try:
-        model = PipelineModel.load(path)
-    except Exception:  # no saved model yet
-        model = fit_forest(rows, params)
-        model.write().overwrite().save(path)
-        model = PipelineModel.load(path)
+    if not exists(spark, path):
+        fitted = fit_forest(rows, params)
+        commit_once(spark, path, lambda staging: fitted.write().save(staging))
+    model = PipelineModel.load(path)
     _LOADED[path] = model
     return model
 

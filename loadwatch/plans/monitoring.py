@@ -139,8 +139,7 @@ def batch_drift_monitor(spark: SparkSession, tables_dir: str, start: str = input
     feats = inputs.prepared_features(inputs.feature_lines(spark, tables_dir), lo, hi)
     preds = inputs.prepared_predictions(inputs.prediction_lines(spark, tables_dir), lo, hi)
     path = work_path(spark, "reports", input_tag(tables_dir), f"batch_monitor_{lo}_{hi}")
-    write_snapshot(window_signals(prof, feats, preds).coalesce(1), path)
-    return spark.read.parquet(path)
+    return spark.read.parquet(write_snapshot(window_signals(prof, feats, preds).coalesce(1), path))
 
 
 def categorical_calendar_drift(spark: SparkSession, tables_dir: str, start: str = inputs.WINDOW_START, end: str = inputs.WINDOW_END) -> DataFrame:
@@ -383,8 +382,7 @@ def online_traffic_monitor(
     quality = _quality_report(in_counts, prof_in, keys, keys, how="full")
     out = report(pred.unionByName(drift).unionByName(quality), keys)
     path = work_path(spark, "reports", input_tag(tables_dir), "online_traffic_monitor")
-    write_snapshot(out.coalesce(1), path)
-    return spark.read.parquet(path)
+    return spark.read.parquet(write_snapshot(out.coalesce(1), path))
 
 
 def deployment_prediction_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:

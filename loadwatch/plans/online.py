@@ -121,9 +121,7 @@ def batch_score_daily_features(spark: SparkSession, tables_dir: str) -> DataFram
     model = demand_model(spark, tables_dir, REFERENCE_FOREST)
     scored = scored_feature_lines(model, inputs.feature_lines(spark, tables_dir))
     run = work_path(spark, "scoring", input_tag(tables_dir), f"batch_{spark.sparkContext.applicationId}")
-    table = f"{run}/scored"
-    write_snapshot(scored, table)
-    result = spark.read.parquet(table)
+    result = spark.read.parquet(write_snapshot(scored, f"{run}/scored"))
     logs = result.select("day", file_name(F.col("file_path")).alias("inputfile"), "prediction")
     written = write_prediction_logs(logs, f"{run}/predictions")
     LOG.info("batch scoring wrote %d daily logs", len(written))
@@ -164,16 +162,13 @@ def score_and_monitor_window(
     typed = inputs.feature_lines(spark, tables_dir)
     window = typed.where(F.col("usable") & F.col("day").between(F.lit(lo), F.lit(hi)))
     run = work_path(spark, "scoring", input_tag(tables_dir), f"window_{lo}_{hi}_{spark.sparkContext.applicationId}")
-    write_snapshot(scored_feature_lines(model, window), f"{run}/scored")
-    scored = spark.read.parquet(f"{run}/scored")
+    scored = spark.read.parquet(write_snapshot(scored_feature_lines(model, window), f"{run}/scored"))
     write_prediction_logs(
         scored.select("day", file_name(F.col("file_path")).alias("inputfile"), "prediction"), f"{run}/predictions"
     )
     features = scored.select(F.col("day").cast("timestamp_ntz").alias("timestamp"), *FEATURES)
     predictions = scored.where(F.col("prediction").isNotNull()).select(F.col("prediction").alias(LABEL))
-    report_path = f"{run}/report"
-    write_snapshot(window_signals(prof, features, predictions).coalesce(1), report_path)
-    return spark.read.parquet(report_path)
+    return spark.read.parquet(write_snapshot(window_signals(prof, features, predictions).coalesce(1), f"{run}/report"))
 
 
 # --------------------------------------------------------------------------

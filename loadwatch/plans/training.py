@@ -28,7 +28,7 @@ from loadwatch.operators.report import NDCG_THRESHOLD, status
 from loadwatch.operators.windows import filter_before_cutoff
 from loadwatch.plans import inputs
 from loadwatch.session import LOG, configure, input_tag, work_path
-from loadwatch.sources.tables import write_snapshot
+from loadwatch.sources.tables import commit_once, write_snapshot
 
 TRAINING_COLUMNS = ("timestamp", "meter_id", "site", LABEL, *WEATHER, *CALENDAR)
 
@@ -89,9 +89,9 @@ def prepare_baseline(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     r = r.observe(obs, F.count(F.lit(1)).alias("rows"))
     path = work_path(spark, "prepared", input_tag(tables_dir), "baseline")
-    write_snapshot(r, path, rebalance=())
+    version = write_snapshot(r, path, rebalance=())
     LOG.info("prepare_baseline rows read and written: %s", obs.get)
-    return spark.read.parquet(path)
+    return spark.read.parquet(version)
 
 
 def demand_model(spark: SparkSession, tables_dir: str, params: ForestParams = REFERENCE_FOREST):
@@ -112,9 +112,11 @@ def train_demand_forest(spark: SparkSession, tables_dir: str, params: ForestPara
     rows = frame.where(inputs.complete())
     model = fit_forest(rows, params)
     path = model_path(spark, rows, params)
-    model.write().overwrite().save(path)
+    if commit_once(spark, path, lambda staging: model.write().save(staging)):
+        LOG.info("saved demand forest to %s", path)
+    else:
+        LOG.info("a forest for this history and preset is already saved at %s", path)
     remember(path, model)
-    LOG.info("saved demand forest to %s", path)
     fit = regression_metrics(score(model, rows)).select("r2")
     return attach(counts, fit, []).select(
         "training_size", "rows_dropped", F.lit(params.num_trees).cast("int").alias("n_trees"), "r2"

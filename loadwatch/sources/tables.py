@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import uuid
 from collections.abc import Callable, Sequence
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -66,17 +67,54 @@ def stored(spark: SparkSession, path: str, build: Callable[[], DataFrame]) -> Da
     return spark.read.parquet(path)
 
 
-def write_snapshot(df: DataFrame, path: str, partition_by: Sequence[str] = (), rebalance: Sequence[str] | None = None) -> None:
-    """Replace the table at ``path`` with ``df`` as Parquet.
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    target = jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), target, jvm
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    fs, target, _ = _fs(spark, path)
+    return bool(fs.exists(target))
+
+
+def write_snapshot(
+    df: DataFrame, path: str, partition_by: Sequence[str] = (), rebalance: Sequence[str] | None = None
+) -> str:
+    """Replace the table at ``path`` with ``df`` by adding a new version
+    folder below it, and return that folder; the newest version is the
+    table.  Nothing is deleted: older versions stay for the storage's
+    retention rules, and readers of a version never see it change.
 
     ``rebalance`` asks adaptive execution to even out output files (by the
     given columns, or by none) instead of forcing one partition, so many
     small daily inputs become a few well-sized files at any scale."""
+    stamp = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S")
+    version = f"{path.rstrip('/')}/version={stamp}-{uuid.uuid4().hex[:8]}"
     out = df
     if rebalance is not None:
         out = out.hint("rebalance", *rebalance)
-    writer = out.write.mode("overwrite")
+    writer = out.write
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    LOG.info("wrote snapshot %s", path)
+    writer.parquet(version)
+    LOG.info("wrote snapshot %s", version)
+    return version
+
+
+def commit_once(spark: SparkSession, path: str, write: Callable[[str], None]) -> bool:
+    """Write a folder exactly once: ``write`` fills a fresh staging folder
+    that is then renamed to ``path``.  When ``path`` is already there - a
+    replayed micro-batch whose first attempt finished - nothing is written.
+    A failed attempt leaves only its staging folder, never a partial
+    ``path``.  Returns whether this call committed."""
+    fs, target, jvm = _fs(spark, path)
+    if fs.exists(target):
+        return False
+    staging = f"{path}.tmp-{uuid.uuid4().hex}"
+    write(staging)
+    fs.mkdirs(target.getParent())
+    if not fs.rename(jvm.org.apache.hadoop.fs.Path(staging), target):
+        fs.delete(jvm.org.apache.hadoop.fs.Path(staging), True)
+        return False
+    return True

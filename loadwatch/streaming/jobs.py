@@ -15,14 +15,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadwatch import FEATURES
-from loadwatch.operators.capture import KEY, merge_new_rows
+from loadwatch.operators.capture import KEY, capture_inference, merge_new_rows
 from loadwatch.operators.forest import REFERENCE_FOREST, score
 from loadwatch.operators.metrics import JS_METRIC, drift_rows, missing_counts, report_rows
 from loadwatch.operators.profile import binned_counts
 from loadwatch.operators.report import DRIFT_THRESHOLD
 from loadwatch.plans import inputs
 from loadwatch.session import configure, input_tag, work_path
-from loadwatch.sources.tables import read_table
+from loadwatch.sources.tables import commit_once, read_table
 
 LATENESS = "3 days"
 """How late a captured row may arrive and still be counted in its period."""
@@ -107,7 +107,7 @@ def stream_validate_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
         if seen is not None:
             bad = bad.join(seen.select("correlation_id"), ["correlation_id"], "left_anti")
         rows = bad.select("correlation_id", "deployment", "request_time", "error")
-        rows.write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
+        commit_once(spark, f"{out}/batch_id={batch_id}", lambda p: rows.write.parquet(p))
 
     _run(table_stream(spark, tables_dir, "scoring_requests").writeStream.foreachBatch(quarantine), checkpoint)
     return spark.read.parquet(out).select("correlation_id", "deployment", "request_time", "error")
@@ -131,20 +131,12 @@ def stream_score_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
         if seen is not None:
             standing = standing.join(seen.select("correlation_id").distinct(), ["correlation_id"], "left_anti")
         standing = standing.persist()
-        standing.where(F.col("error").isNotNull()).select(
-            "correlation_id", "deployment", "request_time", "error"
-        ).write.mode("overwrite").parquet(f"{quarantine}/batch_id={batch_id}")
+        bad = standing.where(F.col("error").isNotNull()).select("correlation_id", "deployment", "request_time", "error")
+        commit_once(spark, f"{quarantine}/batch_id={batch_id}", lambda p: bad.write.parquet(p))
         rows = inputs.exploded_rows(standing).withColumn(
             "day", F.to_date("request_time")
         )
-        scored = score(model, rows).persist()
-        scored.drop("prediction", "error").write.mode("overwrite").partitionBy("deployment", "day").parquet(
-            f"{ins}/batch_id={batch_id}"
-        )
-        scored.where(F.col("prediction").isNotNull()).select(
-            *KEY, "request_time", "deployment", "day", "prediction"
-        ).write.mode("overwrite").partitionBy("deployment", "day").parquet(f"{outs}/batch_id={batch_id}")
-        scored.unpersist()
+        capture_inference(score(model, rows), f"{ins}/batch_id={batch_id}", f"{outs}/batch_id={batch_id}")
         standing.unpersist()
 
     _run(table_stream(spark, tables_dir, "scoring_requests").writeStream.foreachBatch(handle), checkpoint)
@@ -223,9 +215,10 @@ def stream_drift_monitor(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     def emit(batch: DataFrame, batch_id: int) -> None:
         report = report_rows(drift_rows(batch, prof, keys=["period"]), "data_drift", JS_METRIC, DRIFT_THRESHOLD)
-        report.select(
+        rows = report.select(
             F.to_date(F.col("period.start")).alias("period_start"), "feature", "value", "status", "n_production"
-        ).write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
+        )
+        commit_once(spark, f"{out}/batch_id={batch_id}", lambda p: rows.write.parquet(p))
 
     _run(counts.writeStream.outputMode("append").foreachBatch(emit), checkpoint)
     return spark.read.parquet(out).drop("batch_id")
@@ -245,10 +238,10 @@ def stream_quality_monitor(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     def emit(batch: DataFrame, batch_id: int) -> None:
         hourly = hourly_quality_rows(batch.withColumn("period_start", F.col("period.start")))
-        hourly.write.mode("overwrite").parquet(f"{out}/report/batch_id={batch_id}")
-        spark.read.parquet(f"{out}/report/batch_id={batch_id}").where(F.col("status") == "breach").write.mode(
-            "overwrite"
-        ).parquet(f"{out}/alerts/batch_id={batch_id}")
+        report_path, alerts_path = f"{out}/report/batch_id={batch_id}", f"{out}/alerts/batch_id={batch_id}"
+        commit_once(spark, report_path, lambda p: hourly.write.parquet(p))
+        alerts = spark.read.parquet(report_path).where(F.col("status") == "breach")
+        commit_once(spark, alerts_path, lambda p: alerts.write.parquet(p))
 
     _run(counts.writeStream.outputMode("append").foreachBatch(emit), checkpoint)
     return spark.read.parquet(f"{out}/report").drop("batch_id")

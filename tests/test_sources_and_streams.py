@@ -153,3 +153,17 @@ def test_day_window_closed_sides(spark):
     assert sorted(r.day.day for r in both.collect()) == [2, 3]
     assert [r.day.day for r in left.collect()] == [2]
     assert sorted(r.day.day for r in filter_before_cutoff(df, "ts", "2016-01-03 00:00:00").collect()) == [1, 2]
+
+
+def test_commit_once_ignores_a_replay_and_snapshots_keep_versions(spark):
+    from loadwatch.sources.tables import commit_once, write_snapshot
+
+    root = tempfile.mkdtemp(prefix="run-")
+    target = f"{root}/batch_id=0"
+    assert commit_once(spark, target, lambda p: spark.range(3).write.parquet(p))
+    assert not commit_once(spark, target, lambda p: spark.range(5).write.parquet(p))
+    assert spark.read.parquet(target).count() == 3
+    first = write_snapshot(spark.range(2), f"{root}/table")
+    second = write_snapshot(spark.range(4), f"{root}/table")
+    assert first != second
+    assert spark.read.parquet(first).count() == 2 and spark.read.parquet(second).count() == 4
