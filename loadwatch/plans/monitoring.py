@@ -3,7 +3,7 @@ training baseline, for one window, per period, per site and per deployment.
 
 Every job follows the same plan: reduce the baseline once to a profile (a
 handful of rows), count production values into that profile's bins per
-group in one wide aggregation, then compute the metrics on the small count
+group in one aggregation, then compute the metrics on the small count
 tables.  No job launches work per column, per day or per run, and no data
 row reaches the driver.
 """

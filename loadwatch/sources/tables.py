@@ -38,15 +38,25 @@ def spread(df: DataFrame) -> DataFrame:
 def fingerprint(df: DataFrame, *parts: str) -> str:
     """A name for ``df``'s current input: its files' paths, sizes and
     modification times (file-system metadata only, nothing is read), plus
-    ``parts``.  Any change to the input gives another name."""
+    ``parts``.  Any change to the input gives another name.  Each folder is
+    listed once, so a table of many files costs one call per folder, not
+    one per file."""
     spark = df.sparkSession
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
+    by_folder: dict[str, set[str]] = {}
+    for name in df.inputFiles():
+        folder, _, leaf = name.rpartition("/")
+        by_folder.setdefault(folder, set()).add(leaf)
     digest = hashlib.sha1("|".join(parts).encode("utf-8"))
-    for name in sorted(df.inputFiles()):
-        path = jvm.org.apache.hadoop.fs.Path(name)
-        status = path.getFileSystem(conf).getFileStatus(path)
-        digest.update(f"{name}:{status.getLen()}:{status.getModificationTime()};".encode("utf-8"))
+    digest.update(";".join(sorted(df.inputFiles())).encode("utf-8"))
+    for folder in sorted(by_folder):
+        path = jvm.org.apache.hadoop.fs.Path(folder)
+        statuses = path.getFileSystem(conf).listStatus(path)
+        for status in sorted(statuses, key=lambda st: st.getPath().getName()):
+            leaf = status.getPath().getName()
+            if leaf in by_folder[folder]:
+                digest.update(f"{folder}/{leaf}:{status.getLen()}:{status.getModificationTime()};".encode("utf-8"))
     return digest.hexdigest()[:16]
 
 
