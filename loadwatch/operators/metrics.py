@@ -84,6 +84,21 @@ def drift_rows(
     return joined.select(*keys, feature.alias("feature"), value.alias("value"), "n_baseline", "n_production")
 
 
+def out_of_range_rows(counts: DataFrame, profile: DataFrame, keys: Sequence[str] = (), bound_keys: Sequence[str] = ()) -> DataFrame:
+    """Out-of-bounds rate of numerical columns: non-missing production values
+    outside the baseline's ``[lo, hi]`` over all production rows.  They are
+    the two overflow bins of the binned counts, so no extra pass is needed.
+    Output: ``keys..., feature, value, n_baseline, n_production``; NULL when
+    either side has no value."""
+    prof = profile.select(*bound_keys, "feature", (F.col("n_rows") - F.col("n_missing")).alias("_nb"))
+    on = [*bound_keys, "feature"]
+    joined = counts.join(F.broadcast(prof) if not bound_keys else prof, on, "left")
+    outside = F.get(F.col("counts"), 0) + F.get(F.col("counts"), BINS + 1)
+    nb = F.coalesce(F.col("_nb"), F.lit(0)).cast("bigint")
+    value = F.when((nb > 0) & (F.col("n") > 0), F.try_divide(outside.cast("double"), F.col("n_rows")))
+    return joined.select(*keys, "feature", value.alias("value"), nb.alias("n_baseline"), F.col("n").alias("n_production"))
+
+
 def missing_counts(df: DataFrame, columns: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:
     """Rows and missing values per group and column (long)."""
     entries = [
@@ -205,6 +220,7 @@ def report_rows(rows: DataFrame, signal: str, metric: str, threshold: float, low
 
 
 __all__ = [
+    "out_of_range_rows",
     "categorical_rows",
     "category_counts",
     "drift_rows",

@@ -115,3 +115,13 @@ def test_status_rules(spark):
     assert got == ["ok", "breach", "no_data"]
     low = [r.s for r in df.select(status(F.col("v"), F.lit(0.02), lower_is_breach=True).alias("s")).collect()]
     assert low == ["breach", "ok", "no_data"]
+
+
+def test_out_of_range_rate_counts_values_outside_the_baseline(spark):
+    from loadwatch.operators.metrics import out_of_range_rows
+
+    base = spark.createDataFrame([(float(x),) for x in range(10)], "x double")
+    prod = spark.createDataFrame([(-1.0,), (5.0,), (9.0,), (12.0,), (None,)], "x double")
+    prof = profile(base, ["x"])
+    got = out_of_range_rows(binned_counts(prod, ["x"], prof), prof).first()
+    assert got.value == pytest.approx(2 / 5) and got.n_production == 4 and got.n_baseline == 10
