@@ -68,7 +68,8 @@ def stored(spark: SparkSession, path: str, build: Callable[[], DataFrame]) -> Da
     target = jvm.org.apache.hadoop.fs.Path(path)
     fs = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if not fs.exists(target):
-        staging = f"{path}.tmp-{uuid.uuid4().hex}"
+        parent = path.rstrip("/").rpartition("/")[0]
+        staging = f"{parent}/_tmp-{uuid.uuid4().hex}"
         build().coalesce(1).write.parquet(staging)
         fs.mkdirs(target.getParent())
         if not fs.rename(jvm.org.apache.hadoop.fs.Path(staging), target):
@@ -121,7 +122,10 @@ def commit_once(spark: SparkSession, path: str, write: Callable[[str], None]) ->
     fs, target, jvm = _fs(spark, path)
     if fs.exists(target):
         return False
-    staging = f"{path}.tmp-{uuid.uuid4().hex}"
+    # A leading underscore (and no "=") hides the staging folder from Spark's file
+    # listing, so readers of the parent table never see a partial attempt.
+    parent = path.rstrip("/").rpartition("/")[0]
+    staging = f"{parent}/_tmp-{uuid.uuid4().hex}"
     write(staging)
     fs.mkdirs(target.getParent())
     if not fs.rename(jvm.org.apache.hadoop.fs.Path(staging), target):

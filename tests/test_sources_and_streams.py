@@ -167,3 +167,18 @@ def test_commit_once_ignores_a_replay_and_snapshots_keep_versions(spark):
     second = write_snapshot(spark.range(4), f"{root}/table")
     assert first != second
     assert spark.read.parquet(first).count() == 2 and spark.read.parquet(second).count() == 4
+
+
+def test_failed_attempts_stay_invisible_to_readers(spark):
+    from loadwatch.sources.tables import commit_once
+
+    root = tempfile.mkdtemp(prefix="run-")
+
+    def fail(path):
+        spark.range(7).write.parquet(path)
+        raise RuntimeError("made-up failure after a partial write")
+
+    with pytest.raises(RuntimeError):
+        commit_once(spark, f"{root}/batch_id=1", fail)
+    assert commit_once(spark, f"{root}/batch_id=0", lambda p: spark.range(3).write.parquet(p))
+    assert spark.read.parquet(root).count() == 3
