@@ -61,19 +61,10 @@ def fingerprint(df: DataFrame, *parts: str) -> str:
 
 
 def stored(spark: SparkSession, path: str, build: Callable[[], DataFrame]) -> DataFrame:
-    """The small table at ``path``, built and written first if it is not
-    there yet.  It is written under a fresh name and renamed into place, so
-    a reader never sees a half-written table and two writers cannot mix."""
-    jvm = spark.sparkContext._jvm
-    target = jvm.org.apache.hadoop.fs.Path(path)
-    fs = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(target):
-        parent = path.rstrip("/").rpartition("/")[0]
-        staging = f"{parent}/_tmp-{uuid.uuid4().hex}"
-        build().coalesce(1).write.parquet(staging)
-        fs.mkdirs(target.getParent())
-        if not fs.rename(jvm.org.apache.hadoop.fs.Path(staging), target):
-            fs.delete(jvm.org.apache.hadoop.fs.Path(staging), True)
+    """The small table at ``path``, built and committed first if it is not
+    there yet (see :func:`commit_once`: a reader never sees a half-written
+    table and two writers cannot mix)."""
+    if commit_once(spark, path, lambda staging: build().coalesce(1).write.parquet(staging)):
         LOG.info("stored %s", path)
     return spark.read.parquet(path)
 
