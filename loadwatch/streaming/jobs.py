@@ -96,48 +96,57 @@ def _standing(batch: DataFrame) -> DataFrame:
     return inputs.labelled_requests(inputs.standing_deliveries(batch))
 
 
+def _new_requests(spark: SparkSession, batch: DataFrame, ledger: str, batch_id: int) -> tuple[DataFrame, DataFrame]:
+    """Standing deliveries of the batch whose id no earlier batch handled,
+    after recording the batch's ids in the ledger (one folder per batch,
+    committed once, so a replay finds its own ids excluded from ``seen``).
+    Also returns the cached deliveries, to release after the batch."""
+    standing = _standing(batch).persist()
+    commit_once(spark, f"{ledger}/batch_id={batch_id}", lambda p: standing.select("correlation_id").write.parquet(p))
+    seen = _batches_before(spark, ledger, batch_id)
+    if seen is None:
+        return standing, standing
+    fresh = standing.join(seen.select("correlation_id").distinct(), ["correlation_id"], "left_anti")
+    return fresh, standing
+
+
 def stream_validate_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quarantine invalid requests as they arrive, once per request id."""
     configure(spark)
-    checkpoint, out = _paths(spark, tables_dir, "quarantine")
+    checkpoint, out = _paths(spark, tables_dir, "request_quarantine")
 
     def quarantine(batch: DataFrame, batch_id: int) -> None:
-        bad = _standing(batch).where(F.col("error").isNotNull())
-        seen = _batches_before(spark, out, batch_id)
-        if seen is not None:
-            bad = bad.join(seen.select("correlation_id"), ["correlation_id"], "left_anti")
-        rows = bad.select("correlation_id", "deployment", "request_time", "error")
-        commit_once(spark, f"{out}/batch_id={batch_id}", lambda p: rows.write.parquet(p))
+        fresh, cached = _new_requests(spark, batch, f"{out}/ids", batch_id)
+        rows = fresh.where(F.col("error").isNotNull()).select("correlation_id", "deployment", "request_time", "error")
+        commit_once(spark, f"{out}/quarantine/batch_id={batch_id}", lambda p: rows.write.parquet(p))
+        cached.unpersist()
 
     _run(table_stream(spark, tables_dir, "scoring_requests").writeStream.foreachBatch(quarantine), checkpoint)
-    return spark.read.parquet(out).select("correlation_id", "deployment", "request_time", "error")
+    return spark.read.parquet(f"{out}/quarantine").select("correlation_id", "deployment", "request_time", "error")
 
 
 def stream_score_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score requests as they arrive and capture model inputs and outputs,
     partitioned by deployment and day.  The model is loaded once; invalid
-    requests go to a quarantine table; ids already captured by an earlier
-    batch are skipped, and a replayed batch overwrites its own folder."""
+    requests go to a quarantine table; ids handled by an earlier batch are
+    skipped, and every output folder of a batch is committed once, so a
+    replayed batch adds nothing."""
     from loadwatch.plans.training import demand_model
 
     configure(spark)
     model = demand_model(spark, tables_dir, REFERENCE_FOREST)
-    checkpoint, out = _paths(spark, tables_dir, "score_requests")
+    checkpoint, out = _paths(spark, tables_dir, "request_scoring")
     ins, outs, quarantine = f"{out}/inputs", f"{out}/outputs", f"{out}/quarantine"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        standing = _standing(batch)
-        seen = _batches_before(spark, ins, batch_id)
-        if seen is not None:
-            standing = standing.join(seen.select("correlation_id").distinct(), ["correlation_id"], "left_anti")
-        standing = standing.persist()
+        standing, cached = _new_requests(spark, batch, f"{out}/ids", batch_id)
         bad = standing.where(F.col("error").isNotNull()).select("correlation_id", "deployment", "request_time", "error")
         commit_once(spark, f"{quarantine}/batch_id={batch_id}", lambda p: bad.write.parquet(p))
         rows = inputs.exploded_rows(standing).withColumn(
             "day", F.to_date("request_time")
         )
         capture_inference(score(model, rows), f"{ins}/batch_id={batch_id}", f"{outs}/batch_id={batch_id}")
-        standing.unpersist()
+        cached.unpersist()
 
     _run(table_stream(spark, tables_dir, "scoring_requests").writeStream.foreachBatch(handle), checkpoint)
     captured = spark.read.parquet(ins).drop("batch_id")
