@@ -57,3 +57,22 @@ def test_importances_rank_all_features(spark, fitted):
     top = {r.feature for r in table if r.rank <= 4}
     assert {"hour", "temp"} <= top
     assert [r.rank for r in sorted(table, key=lambda r: r.rank)] == list(range(1, 9))
+
+
+def test_request_stream_scores_each_request_row_once(spark, data_dir, monkeypatch):
+    import loadwatch.plans.training as training
+    from loadwatch.plans.online import explode_requests
+    from loadwatch.streaming.jobs import stream_score_requests, stream_validate_requests
+
+    d = os.path.join(data_dir, "sf0.001")
+    small = fit_forest(training_rows(spark, d), ForestParams(num_trees=3, max_depth=4, name="stream-test"))
+    monkeypatch.setattr(training, "demand_model", lambda *args, **kwargs: small)
+    first = stream_score_requests(spark, d).collect()
+    again = stream_score_requests(spark, d).collect()
+    want = {(r.correlation_id, r.row_pos) for r in explode_requests(spark, d).collect()}
+    keys = [(r.correlation_id, r.row_pos) for r in first]
+    assert len(keys) == len(set(keys)) and set(keys) == want
+    assert len(again) == len(first)
+    assert all((r.prediction is None) == any(getattr(r, f) is None for f in FEATURES) for r in first)
+    quarantined = stream_validate_requests(spark, d).collect()
+    assert len({r.correlation_id for r in quarantined}) == len(quarantined)
