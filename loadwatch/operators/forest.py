@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadwatch import FEATURES, LABEL
-from loadwatch.session import LOG, work_path
+from loadwatch.session import LOG, model_store
 from loadwatch.sources.tables import commit_once, exists, fingerprint, spread
 
 
@@ -69,7 +69,7 @@ def model_path(spark: SparkSession, rows: DataFrame, params: ForestParams, tag:
     the version of the rows' input files, so changed history never reuses
     an old model."""
     version = fingerprint(rows, tag, *(str(v) for v in asdict(params).values()))
-    return work_path(spark, "models", f"{tag}_{params.name}_{version}")
+    return model_store(spark, f"{tag}_{params.name}_{version}")
 
 
 _LOADED: dict[str, PipelineModel] = {}

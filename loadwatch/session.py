@@ -49,6 +49,19 @@ def input_tag(path: str) -> str:
     return hashlib.sha1(path.rstrip("/").encode("utf-8")).hexdigest()[:12]
 
 
+LAYOUT = "v2"
+"""Version of the layout of written state (snapshots, stored profiles,
+stream checkpoints and outputs).  It changes whenever that layout changes,
+so state written by an older layout is never read by newer code."""
+
+
 def work_path(spark: SparkSession, *parts: str) -> str:
-    """A path below the shared folder."""
-    return "/".join([shared_dir(spark), "loadwatch", *parts])
+    """A path below the shared folder, inside the current state layout."""
+    return "/".join([shared_dir(spark), "loadwatch", LAYOUT, *parts])
+
+
+def model_store(spark: SparkSession, *parts: str) -> str:
+    """A path in the model store.  Models are named by the version of their
+    training input and parameters and saved in MLlib's own format, so the
+    store does not depend on the state layout."""
+    return "/".join([shared_dir(spark), "loadwatch", "models", *parts])
