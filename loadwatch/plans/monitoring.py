@@ -148,7 +148,9 @@ def categorical_calendar_drift(spark: SparkSession, tables_dir: str, start: str
     configure(spark)
     lo, hi = inputs.window_dates(start, end)
     cols = ["hour", "dayofweek"]
-    base = category_counts(inputs.baseline(spark, tables_dir), cols)
+    history = inputs.baseline(spark, tables_dir)
+    version = fingerprint(history, "history_categories", *cols)
+    base = stored(spark, work_path(spark, "profiles", f"history_categories_{version}"), lambda: category_counts(history, cols))
     feats = inputs.prepared_features(inputs.feature_lines(spark, tables_dir), lo, hi)
     rows = categorical_rows(base, category_counts(feats, cols), cols)
     chi = report_rows(rows.withColumn("value", F.col("p_value")), "data_drift", CHI2_METRIC, CHI2_THRESHOLD, lower_is_breach=True)
