@@ -76,3 +76,25 @@ def test_request_stream_scores_each_request_row_once(spark, data_dir, monkeypatc
     assert all((r.prediction is None) == any(getattr(r, f) is None for f in FEATURES) for r in first)
     quarantined = stream_validate_requests(spark, d).collect()
     assert len({r.correlation_id for r in quarantined}) == len(quarantined)
+
+
+def test_online_answers_follow_the_request_shape(spark, data_dir, monkeypatch):
+    import loadwatch.plans.online as online
+    from loadwatch.plans import inputs
+    from loadwatch.sources.tables import read_table
+
+    d = os.path.join(data_dir, "sf0.001")
+    small = fit_forest(training_rows(spark, d), ForestParams(num_trees=3, max_depth=4, name="online-test"))
+    monkeypatch.setattr(online, "demand_model", lambda *args, **kwargs: small)
+    got = {r.correlation_id: r for r in online.score_online_requests(spark, d).collect()}
+    standing = inputs.labelled_requests(inputs.standing_deliveries(read_table(spark, d, "scoring_requests")))
+    want = {r.correlation_id: r for r in standing.select("correlation_id", "error", "n_rows").collect()}
+    assert set(got) == set(want)
+    for cid, w in want.items():
+        g = got[cid]
+        assert g.error == w.error
+        if w.error is not None:
+            assert g.predictions is None
+        else:
+            assert len(g.predictions) == w.n_rows
+            assert all(p is None or 0 < p < 20000 for p in g.predictions)
