@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import uuid
+
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadwatch.session import configure
+from loadwatch.session import configure, work_path
 from loadwatch.sources.tables import read_table
 
 def open_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -40,3 +42,12 @@ def labelled_sample(
         .select("text", "label")
         .toArrow()
     )
+
+
+def saved(df: DataFrame) -> DataFrame:
+    """``df`` written once to a new folder in the shared storage and read from
+    there, so that later steps neither repeat its work nor depend on the
+    executors that did it."""
+    path = work_path(df.sparkSession, "llm", uuid.uuid4().hex)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
