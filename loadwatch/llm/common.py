@@ -23,20 +23,22 @@ def fold(doc_id: str | Column, folds: int) -> Column:
     return F.coalesce(F.crc32(column.cast("string")) % folds, F.lit(1)).cast("int")
 
 
+def marks(labels: DataFrame, label: str) -> DataFrame:
+    """``doc_id`` and ``label`` (0 or 1) of the rows that have one."""
+    return labels.where(F.col(label).isin(0, 1)).select("doc_id", F.col(label).alias("label"))
+
+
 def labelled_sample(
-    documents: DataFrame, labels: DataFrame, label: str, rows: int, longest: int = 20_000, folds: int = 5
+    documents: DataFrame, labels: DataFrame, rows: int, longest: int = 20_000, folds: int = 5
 ) -> pa.Table:
     """At most ``rows`` labelled texts for fitting a classifier, chosen by a
     hash of their id, without fold 0 (held out) and without texts of more than
-    ``longest`` characters, so that the result fits in memory.  Contradictory
-    labels of one document count as the higher one."""
-    marks = (
-        labels.where(F.col(label).isin(0, 1)).groupBy("doc_id").agg(F.max(label).cast("int").alias("label"))
-    )
+    ``longest`` characters, so that the result fits in memory.  ``labels`` has
+    ``doc_id`` and ``label``; of contradictory labels the highest counts."""
     texts = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     return (
         texts.where((fold("doc_id", folds) != 0) & (F.length("text") <= longest))
-        .join(marks, "doc_id")
+        .join(labels.groupBy("doc_id").agg(F.max("label").cast("int").alias("label")), "doc_id")
         .orderBy(F.xxhash64("doc_id"), "doc_id")
         .limit(rows)
         .select("text", "label")

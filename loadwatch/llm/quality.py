@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from loadwatch.llm import subwords, words
-from loadwatch.llm.common import fold, labelled_sample, open_table
+from loadwatch.llm.common import fold, labelled_sample, marks, open_table
 
 FIT_ROWS = 5_000
 """Labelled texts used for fitting, at most; all texts are scored."""
@@ -23,7 +23,7 @@ def score_quality(documents: DataFrame, labels: DataFrame, threshold: float = 0.
     CRC-32 is held out from fitting.  Null and empty texts get the score that
     the classifier gives without any word; repeated rows are scored alike;
     other columns are ignored."""
-    sample = labelled_sample(documents, labels, "quality", FIT_ROWS)
+    sample = labelled_sample(documents, marks(labels, "quality"), FIT_ROWS)
     model = documents.sparkSession.sparkContext.broadcast(subwords.train(sample))
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

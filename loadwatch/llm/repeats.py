@@ -27,29 +27,16 @@ PASSAGE = 13
 LINE = 5
 """Words of the shortest whole line that counts as a repeat."""
 
-_LETTER = np.zeros(256, bool)
-_LETTER[48:58] = _LETTER[65:91] = _LETTER[97:123] = _LETTER[128:] = True
 _STOP = np.zeros(256, bool)
 _STOP[[33, 46, 63]] = True
 
 
-def _bare_keys(text: words.Words) -> np.ndarray:
-    """Keys of the words without ASCII punctuation at their ends."""
-    known = _LETTER[text.data]
-    letters = np.append(np.flatnonzero(known), len(text.data))
-    before = np.concatenate([[0], np.cumsum(known)])
-    low, high = before[text.start], before[text.end]
-    some = high > low
-    start = np.where(some, letters[low], text.start)
-    return words.span_keys(text.data, start, np.where(some, letters[high - 1] + 1, start))
-
-
 def units(text: words.Words, passage: int = PASSAGE, line: int = LINE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """First word, word after the last, and digest of every run that can repeat."""
     n = len(text.start)
     if n == 0:
         return np.zeros(0, int), np.zeros(0, int), np.zeros(0, np.uint64)
-    keys = _bare_keys(text)
+    keys = text.bare_keys()
     breaks = np.concatenate([[0], np.cumsum(text.raw == 10)])
     opens = np.ones(n, bool)
     opens[1:] = text.doc[1:] != text.doc[:-1]

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadwatch.llm import kneser_ney, words
-from loadwatch.llm.common import fold, labelled_sample, open_table
+from loadwatch.llm.common import fold, labelled_sample, marks, open_table
 
 FIT_ROWS = 12_000
 """Labelled texts used for fitting, at most; all texts are scored."""
@@ -142,7 +142,7 @@ def score_toxicity(documents: DataFrame, labels: DataFrame, threshold: float = 0
     to judge and get the score of a text without toxic signs; repeated rows
     are scored alike; other columns are ignored."""
     spark = documents.sparkSession
-    model = spark.sparkContext.broadcast(fit(labelled_sample(documents, labels, "toxic", FIT_ROWS)))
+    model = spark.sparkContext.broadcast(fit(labelled_sample(documents, marks(labels, "toxic"), FIT_ROWS)))
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -21,6 +21,8 @@ LETTERS = 7
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
+_LETTER = np.zeros(256, bool)
+_LETTER[48:58] = _LETTER[65:91] = _LETTER[97:123] = _LETTER[128:] = True
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 
@@ -77,6 +79,16 @@ class Words:
     def keys(self) -> np.ndarray:
         return span_keys(self.data, self.start, self.end)
 
+    def bare_keys(self) -> np.ndarray:
+        """Keys of the words without ASCII punctuation at their ends."""
+        known = _LETTER[self.data]
+        letters = np.append(np.flatnonzero(known), len(self.data))
+        before = np.concatenate([[0], np.cumsum(known)])
+        low, high = before[self.start], before[self.end]
+        some = high > low
+        start = np.where(some, letters[low], self.start)
+        return span_keys(self.data, start, np.where(some, letters[high - 1] + 1, start))
+
     def counts(self) -> np.ndarray:
         """Words of each text."""
         return np.bincount(self.doc, minlength=len(self.offsets) - 1)
