@@ -35,15 +35,16 @@ def labelled_sample(
     hash of their id, without fold 0 (held out) and without texts of more than
     ``longest`` characters, so that the result fits in memory.  ``labels`` has
     ``doc_id`` and ``label``; of contradictory labels the highest counts."""
-    texts = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    return (
-        texts.where((fold("doc_id", folds) != 0) & (F.length("text") <= longest))
-        .join(labels.groupBy("doc_id").agg(F.max("label").cast("int").alias("label")), "doc_id")
+    chosen = (
+        labels.where(fold("doc_id", folds) != 0)
+        .groupBy("doc_id")
+        .agg(F.max("label").cast("int").alias("label"))
         .orderBy(F.xxhash64("doc_id"), "doc_id")
         .limit(rows)
-        .select("text", "label")
-        .toArrow()
     )
+    # At most ``rows`` pairs of numbers, so that the texts need no shuffle.
+    texts = documents.where(F.coalesce(F.length("text"), F.lit(0)) <= longest)
+    return texts.join(F.broadcast(chosen), "doc_id").select(F.coalesce("text", F.lit("")).alias("text"), chosen["label"]).toArrow()
 
 
 def saved(df: DataFrame) -> DataFrame:

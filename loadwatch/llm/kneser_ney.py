@@ -64,7 +64,7 @@ class LetterModels:
 def fit(data: np.ndarray, start: np.ndarray, end: np.ndarray, counts: np.ndarray) -> LetterModels:
     """Models from distinct words; ``counts`` has each word's count in class 0 and 1."""
     packed, seen, word = letters(data, start, end)
-    weight = counts[word].astype(float)
+    weight = counts.astype(np.float32)
     # Shared orders: distinct letters before each group, over both classes.
     lower = None
     for order in range(1, SHARED + 1):
@@ -81,7 +81,7 @@ def fit(data: np.ndarray, start: np.ndarray, end: np.ndarray, counts: np.ndarray
     for order in range(SHARED + 1, ORDER + 1):
         use = seen >= order
         grams, of_gram = np.unique(_gram(packed[use], order), return_inverse=True)
-        n = np.stack([np.bincount(of_gram, weights=weight[use, k], minlength=len(grams)) for k in (0, 1)])
+        n = np.stack([np.bincount(of_gram, weights=weight[word[use], k], minlength=len(grams)) for k in (0, 1)])
         heads, of = np.unique(grams >> np.uint64(8), return_inverse=True)
         under = _gram(grams, order - 1)
         if before is None:

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from loadwatch.llm import kneser_ney, words
 from loadwatch.llm.common import fold, labelled_sample, marks, open_table
 
-FIT_ROWS = 12_000
+FIT_ROWS = 6_000
 """Labelled texts used for fitting, at most; all texts are scored."""
 
 PASSAGE = 8
@@ -76,6 +76,11 @@ class _Counted:
         self.sizes.append(end - start)
         self.letters.append(text.data[_ranges(start, end)])
 
+    def take(self, other: _Counted) -> None:
+        """Add what another has counted in other texts."""
+        for mine, more in zip(vars(self).values(), vars(other).values()):
+            mine += more
+
     def models(self) -> kneser_ney.LetterModels:
         keys, first, of = np.unique(np.concatenate(self.keys), return_index=True, return_inverse=True)
         counts = np.concatenate(self.counts)
@@ -96,14 +101,12 @@ def fit(sample: pa.Table) -> Model:
     models use both."""
     batches = [part for batch in sample.to_batches() for part in words.slices(batch)]
     halves = [_Counted(), _Counted()]
-    whole = _Counted()
     for i, batch in enumerate(batches):
         for half in (0, 1):
             part = batch.take(pa.array(np.arange(half, len(batch), 2)))
             text, label = words.split(part.column("text")), part.column("label").to_numpy()
             if len(text.start):
                 halves[half].add(text, label)
-                whole.add(text, label)
     signs, labels = [np.zeros((0, 4))], [np.zeros(0)]
     if all(half.keys for half in halves):
         models = [half.models() for half in halves]
@@ -113,6 +116,10 @@ def fit(sample: pa.Table) -> Model:
                 signs.append(_signs(words.split(part.column("text")), models[1 - half]))
                 labels.append(part.column("label").to_numpy())
     centre, spread, weights = _logistic(np.concatenate(signs), np.concatenate(labels))
+        del models
+    whole = _Counted()
+    for half in halves:
+        whole.take(half)
     return Model(whole.models() if whole.keys else kneser_ney.LetterModels.empty(), centre, spread, weights)
 
 

@@ -132,11 +132,10 @@ def letters(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.nd
     letters of the word it can see, itself and the opening blank included,
     and the word."""
     size = end - start + 1
-    word = np.repeat(np.arange(len(start)), size)
-    first = np.cumsum(size) - size
-    place = np.arange(len(word)) - first[word]
-    at = start[word] + place
-    closing = place == size[word] - 1
+    word = np.repeat(np.arange(len(start), dtype=np.int32), size)
+    place = np.arange(len(word), dtype=np.int32) - (np.cumsum(size) - size).astype(np.int32)[word]
+    at = start.astype(np.int32)[word] + place
+    closing = place == (size - 1).astype(np.int32)[word]
     letter = np.where(closing, 32, data[np.minimum(at, max(len(data) - 1, 0))] if len(data) else 32).astype(np.uint64)
     packed = letter.copy()
     for back in range(1, LETTERS):
@@ -144,4 +143,4 @@ def letters(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.nd
         before[back:] = letter[:-back]
         before[place == back - 1] = 32
         packed |= np.where(place >= back - 1, before, np.uint64(0)) << np.uint64(8 * back)
-    return packed, np.minimum(place + 2, LETTERS), word
+    return packed, np.minimum(place + 2, LETTERS).astype(np.int8), word
