@@ -115,8 +115,8 @@ def fit(sample: pa.Table) -> Model:
                 part = batch.take(pa.array(np.arange(half, len(batch), 2)))
                 signs.append(_signs(words.split(part.column("text")), models[1 - half]))
                 labels.append(part.column("label").to_numpy())
+        del models  # The final models need the memory.
     centre, spread, weights = _logistic(np.concatenate(signs), np.concatenate(labels))
-        del models
     whole = _Counted()
     for half in halves:
         whole.take(half)
