@@ -11,7 +11,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from loadwatch import FEATURES
-from loadwatch.functions.values import text_to_double
+from loadwatch.functions.values import DECIMAL_TEXT, finite_or_null, text_to_double
 
 # --------------------------------------------------------------------------
 # Prediction-log lines: ["<input file name>", <prediction>]
@@ -25,7 +25,11 @@ def decode_prediction_line(value: Column) -> tuple[Column, Column]:
     numbers keep their text, so ``4.7e+03`` and ``"4700.0"`` both decode.
     The prediction is NULL when the line is empty, is not an array, has no
     second element, or that element is not a finite number."""
-    arr = F.from_json(value, "array<string>", {"allowSingleQuotes": "true", "mode": "PERMISSIVE"})
+    # Read as the only element of an outer array, as text behind a JSON value would be ignored.
+    outer = F.from_json(
+        F.concat(F.lit("["), value, F.lit("]")), "array<array<string>>", {"allowSingleQuotes": "true", "mode": "PERMISSIVE"}
+    )
+    arr = F.when((F.size(outer) == 1) & value.rlike(r"\]\s*$"), F.get(outer, 0))
     inputfile = F.get(arr, 0)
     prediction = text_to_double(F.get(arr, 1))
     return inputfile, prediction
@@ -48,13 +52,13 @@ REQUEST_ERRORS = (
 )
 """Reasons a request cannot be scored, in the order they are checked."""
 
-# A cell given as text must hold a plain decimal number.
-_DECIMAL_TEXT = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
-
 
 def parse_body(body: Column) -> Column:
-    """The body as a Variant, NULL when it is not JSON."""
-    return F.try_parse_json(body)
+    """The body as a Variant, NULL when it is not one JSON object and nothing
+    else.  It is read as the only element of an array, as text behind a JSON
+    value would be ignored.  An object that repeats a key is not valid."""
+    outer = F.try_parse_json(F.when(body.rlike(r"\}\s*$"), F.concat(F.lit("["), body, F.lit("]"))))
+    return F.when(F.try_variant_get(outer, "$[1]", "variant").isNull(), F.try_variant_get(outer, "$[0]", "variant"))
 
 
 def request_parts(body: Column, parsed: bool = False) -> dict[str, Column]:
@@ -104,9 +108,9 @@ def cell_text(cells: Column, columns: Column, feature: str) -> Column:
 
 
 def text_number(text: Column) -> Column:
-    """A double from cell text holding a decimal number; anything else
-    (NULL, words, booleans, arrays) gives NULL."""
-    return F.when(text.rlike(_DECIMAL_TEXT), text.try_cast("double"))
+    """A double from cell text holding a finite decimal number; anything else
+    (NULL, words, booleans, arrays, ``1e400``) gives NULL."""
+    return finite_or_null(F.when(text.rlike(DECIMAL_TEXT), text.try_cast("double")))
 
 
 def whole_number(x: Column) -> Column:

@@ -7,6 +7,10 @@ from pyspark.sql import functions as F
 
 _INF = float("inf")
 
+DECIMAL_TEXT = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
+"""Text of a plain decimal number.  A cast alone would also take type suffixes
+(``1.5d``) and hexadecimal numbers."""
+
 
 def is_missing(col: Column) -> Column:
     """NULL or NaN.  NaN must be tested explicitly: Spark sorts it above every number."""
@@ -21,7 +25,8 @@ def finite_or_null(col: Column) -> Column:
 def text_to_double(col: Column) -> Column:
     """A double from text with surrounding spaces ignored; empty, NaN, n/a,
     other non-numeric or non-finite text gives NULL."""
-    return finite_or_null(F.trim(col).try_cast("double"))
+    text = F.trim(col)
+    return finite_or_null(F.when(text.rlike(DECIMAL_TEXT), text.try_cast("double")))
 
 
 def text_to_int(col: Column) -> Column:

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadwatch.functions.values import is_missing
-from loadwatch.operators.profile import BINS
+from loadwatch.operators.profile import BINS, for_every
 from loadwatch.operators.report import with_status
 
 JS_METRIC = "jensen_shannon_distance"
@@ -105,9 +105,10 @@ def missing_counts(df: DataFrame, columns: Sequence[str], keys: Sequence[str] =
         F.struct(F.lit(c).alias("feature"), is_missing(F.col(c).cast("double")).alias("miss")) for c in columns
     ]
     long = df.select(*keys, F.inline(F.array(*entries)))
-    return long.groupBy(*keys, "feature").agg(
+    counts = long.groupBy(*keys, "feature").agg(
         F.count(F.lit(1)).alias("n_rows"), F.count_if(F.col("miss")).alias("n_missing")
     )
+    return counts if keys else for_every(columns, counts).fillna(0)
 
 
 def null_rate_rows(counts: DataFrame, keys: Sequence[str] = (), n_baseline: Column | None = None) -> DataFrame:

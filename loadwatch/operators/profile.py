@@ -28,6 +28,9 @@ from loadwatch.functions.values import is_missing
 BINS = 10
 """Equal-width bins between the baseline's minimum and maximum."""
 
+SALTS = 32
+"""Parts into which the rows of a group are dealt before a join by group."""
+
 PROFILE_COLUMNS = ("feature", "n_rows", "n_missing", "lo", "hi", "bin_counts")
 
 
@@ -59,15 +62,18 @@ def attach(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     Without keys ``table`` is a global aggregate - exactly one row of a few
     numbers - so it is fetched once and attached as literals: the row stage
     keeps whole-stage code generation (a cross join would lose it) and the
-    optimizer folds the constants.  With keys the equi-join is left to
-    adaptive execution, which broadcasts a small table and splits skewed keys
-    of a large one."""
+    optimizer folds the constants.  With keys the rows of each group are dealt
+    to ``SALTS`` parts and the group's row of ``table`` is repeated for each,
+    so that no task gets all rows of a large group, neither in the join nor in
+    a later count by the same keys."""
     if not keys:
         row = table.first()
         return rows.withColumns(
             {f.name: F.lit(None if row is None else row[f.name]).cast(f.dataType) for f in table.schema.fields}
         )
-    return rows.join(table, list(keys), how)
+    part = F.pmod(F.xxhash64(*rows.columns), F.lit(SALTS)).cast("int")
+    parts = table.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    return rows.withColumn("_part", part).join(parts, [*keys, "_part"], how).drop("_part")
 
 
 def _counts_by_bin(rows: DataFrame, columns: Sequence[str], keys: Sequence[str]) -> DataFrame:
@@ -128,11 +134,24 @@ def profile(baseline: DataFrame, columns: Sequence[str], keys: Sequence[str] = (
         for c in columns
     ]
     limits = bounds.select(*keys, F.inline(F.array(*entries)))
-    return folded.join(limits, [*keys, "feature"], "inner").select(
+    # An empty history has no counts, but still a row for each column.
+    return _zeros(folded.join(limits, [*keys, "feature"], "right"), BINS).select(
         *keys, "feature", "n_rows", "n_missing", "lo", "hi", F.col("counts").alias("bin_counts")
     )
 
 
+def _zeros(counts: DataFrame, bins: int) -> DataFrame:
+    """Zero for the counts of columns without rows."""
+    filled = {c: F.coalesce(c, F.lit(0).cast("bigint")) for c in ("n_rows", "n_missing", "n")}
+    return counts.withColumns(filled | {"counts": F.coalesce("counts", F.array_repeat(F.lit(0).cast("bigint"), bins))})
+
+
+def for_every(columns: Sequence[str], counts: DataFrame) -> DataFrame:
+    """``counts`` with a row for each of ``columns``, also without any data."""
+    listed = counts.sparkSession.createDataFrame([(c,) for c in columns], "feature string")
+    return listed.join(counts, ["feature"], "left")
+
+
 def bounds_of(profile: DataFrame, columns: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:
     """The ``c__lo``/``c__hi`` columns of a long profile, one row per group."""
     aggs = []
@@ -156,7 +175,8 @@ def binned_counts(
     keys, bound_keys = list(keys), list(bound_keys)
     limits = bounds_of(profile, columns, bound_keys)
     rows = attach(production.select(*keys, *columns), limits, bound_keys, "left")
-    return _fold(_counts_by_bin(rows, columns, keys), keys, -1, BINS)
+    folded = _fold(_counts_by_bin(rows, columns, keys), keys, -1, BINS)
+    return folded if keys else _zeros(for_every(columns, folded), BINS + 2)
 
 
 def sum_counts(counts: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -3,6 +3,8 @@ tables and daily feature files, captured-traffic joins and summaries."""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -51,7 +53,7 @@ def request_error_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     keys = ["deployment", "day", "error"]
     per_id = labelled.groupBy(*keys, "correlation_id").agg(
         F.count(F.lit(1)).alias("n"),
-        F.min(F.struct("request_time", "body", "n_rows")).getField("n_rows").alias("rows"),
+        F.min(F.struct("request_time", "n_rows")).getField("n_rows").alias("rows"),
     )
     return per_id.groupBy(*keys).agg(
         F.sum("n").alias("n_deliveries"),
@@ -60,25 +62,19 @@ def request_error_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def approx_distinct_requests_per_day(spark: SparkSession, tables_dir: str, rsd: float = 0.01) -> DataFrame:
+def approx_distinct_requests_per_day(spark: SparkSession, tables_dir: str, log2_size: int = 14) -> DataFrame:
     """Deliveries and an estimate of distinct request ids per deployment and day.
 
-    Large groups use a HyperLogLog++ sketch (one small state per group, no
-    shuffle of ids); groups whose estimate is small are recounted exactly
-    from their own rows, which are few by construction."""
+    One mergeable sketch per group, so no ids are shuffled; it is exact for
+    small groups."""
     configure(spark)
     req = read_table(spark, tables_dir, "scoring_requests").select(
         "deployment", utc_date(F.col("request_time")).alias("day"), "correlation_id"
     )
     keys = ["deployment", "day"]
-    est = req.groupBy(*keys).agg(
+    return req.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("n_deliveries"),
-        F.approx_count_distinct("correlation_id", rsd).alias("approx"),
-    )
-    small = est.where(F.col("approx") < 1000).select(*keys)
-    exact = req.join(small, keys, "left_semi").groupBy(*keys).agg(F.count_distinct("correlation_id").alias("exact"))
-    return est.join(exact, keys, "left").select(
-        *keys, "n_deliveries", F.coalesce("exact", "approx").cast("bigint").alias("approx_requests")
+        F.hll_sketch_estimate(F.hll_sketch_agg("correlation_id", log2_size)).alias("approx_requests"),
     )
 
 
@@ -120,7 +116,7 @@ def batch_score_daily_features(spark: SparkSession, tables_dir: str) -> DataFram
     configure(spark)
     model = demand_model(spark, tables_dir, REFERENCE_FOREST)
     scored = scored_feature_lines(model, inputs.feature_lines(spark, tables_dir))
-    run = work_path(spark, "scoring", input_tag(tables_dir), f"batch_{spark.sparkContext.applicationId}")
+    run = work_path(spark, "scoring", input_tag(tables_dir), f"batch_{uuid.uuid4().hex}")
     result = spark.read.parquet(write_snapshot(scored, f"{run}/scored"))
     logs = result.select("day", file_name(F.col("file_path")).alias("inputfile"), "prediction")
     written = write_prediction_logs(logs, f"{run}/predictions")
@@ -161,7 +157,7 @@ def score_and_monitor_window(
     prof = shared_profile(spark, tables_dir)
     typed = inputs.feature_lines(spark, tables_dir)
     window = typed.where(F.col("usable") & F.col("day").between(F.lit(lo), F.lit(hi)))
-    run = work_path(spark, "scoring", input_tag(tables_dir), f"window_{lo}_{hi}_{spark.sparkContext.applicationId}")
+    run = work_path(spark, "scoring", input_tag(tables_dir), f"window_{lo}_{hi}_{uuid.uuid4().hex}")
     scored = spark.read.parquet(write_snapshot(scored_feature_lines(model, window), f"{run}/scored"))
     write_prediction_logs(
         scored.select("day", file_name(F.col("file_path")).alias("inputfile"), "prediction"), f"{run}/predictions"

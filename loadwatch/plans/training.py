@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loadwatch import CALENDAR, FEATURES, LABEL, WEATHER
+from loadwatch.functions.values import is_missing
 from loadwatch.operators.forest import (
     COMPACT_FOREST,
     REFERENCE_FOREST,
@@ -59,10 +60,11 @@ def training_size(spark: SparkSession, tables_dir: str) -> DataFrame:
     configure(spark)
     r = inputs.readings(spark, tables_dir)
     before = F.col(inputs.PARSED_TIME) < inputs.cutoff()
+    present = ~is_missing(F.col(LABEL)) & ~is_missing(F.col(WEATHER[0])) & ~is_missing(F.col(WEATHER[1]))
     return r.agg(
         F.count(F.lit(1)).alias("rows_read"),
         F.count_if(before).alias("rows_before_cutoff"),
-        F.count_if(before & inputs.complete((LABEL, *WEATHER))).alias("training_size"),
+        F.count_if(before & present).alias("training_size"),
         F.count_if(F.col(inputs.PARSED_TIME).isNull()).alias("rows_unparsed"),
     )
 

@@ -28,14 +28,14 @@ LATENESS = "3 days"
 """How late a captured row may arrive and still be counted in its period."""
 
 
-def table_stream(spark: SparkSession, tables_dir: str, name: str, files_per_batch: int = 1) -> DataFrame:
-    """The Parquet files of table ``name`` as a stream, oldest first."""
+def table_stream(spark: SparkSession, tables_dir: str, name: str, files_per_batch: int = 1_000) -> DataFrame:
+    """The Parquet files of table ``name`` - one file or a folder of part
+    files - as a stream, oldest first."""
     schema = read_table(spark, tables_dir, name).schema
     return (
         spark.readStream.schema(schema)
-        .option("pathGlobFilter", f"{name}.parquet")
         .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(tables_dir)
+        .parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
     )
 
 
