@@ -22,6 +22,10 @@ from loadwatch.llm.common import open_table, saved
 BLOCK = 2_048
 """Vectors in one block of the index, and of the queries, on average."""
 
+HELD = 64
+"""Blocks of queries for which a task merges what it finds in several blocks of
+the index before it hands it on."""
+
 CONFIDENCE = 3.0
 """Standard deviations covered by the error bound of an estimate."""
 
@@ -122,6 +126,19 @@ def _search(block: dict, queries: np.ndarray, query_ids: np.ndarray, k: int) ->
             yield low + i, ids[at][best], scores[best]
 
 
+def _leading(rows: list[np.ndarray], k: int) -> list[np.ndarray]:
+    """The best ``k`` rows of each query, of query ids, vector ids and scores."""
+    queries, ids, scores = rows
+    order = np.lexsort((ids, -scores, queries))
+    ordered = queries[order]
+    rank = np.arange(len(order)) - np.searchsorted(ordered, ordered)
+    return [x[order[rank < k]] for x in rows]
+
+
+def _found(rows: list[np.ndarray]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(x) for x in rows], ["query_id", "vec_id", "score"])
+
+
 def nearest(index: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
     """The ``k`` vectors of the index with the largest inner product with each
     query, the query's own id left out.
@@ -129,13 +146,14 @@ def nearest(index: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
     Returns ``query_id, rank`` (from 1), ``vec_id, score``; ties go to the
     smaller ``vec_id``.  Queries meet vectors of their own length only."""
     asked = _blocks(queries, _number(queries)).select(
-        "size", F.col("ids").alias("query_ids"), F.col("vectors").alias("queries")
+        "size", F.col("block").alias("query_block"), F.col("ids").alias("query_ids"), F.col("vectors").alias("queries")
     )
     # Each block of queries goes to each block of the index, as one row.
     places = index.groupBy("size").agg(F.collect_list("block").alias("blocks"))
     sent = asked.join(places, "size").withColumn("block", F.explode("blocks")).drop("blocks")
 
     def searched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: dict[tuple[int, int], list[np.ndarray]] = {}
         for batch in batches:
             for row in range(len(batch)):
                 size = batch.column("size")[row].as_py()
@@ -145,12 +163,17 @@ def nearest(index: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
                 asked = batch.column("queries")[row].values.to_numpy().reshape(-1, size).astype(float)
                 asked_ids = batch.column("query_ids")[row].values.to_numpy()
                 found = list(_search(block, asked, asked_ids, k))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.repeat(asked_ids, [len(ids) for _, ids, _ in found])),
-                     pa.array(np.concatenate([ids for _, ids, _ in found])),
-                     pa.array(np.concatenate([scores for _, _, scores in found]))],
-                    ["query_id", "vec_id", "score"],
-                )
+                new = [
+                    np.repeat(asked_ids, [len(ids) for _, ids, _ in found]),
+                    np.concatenate([ids for _, ids, _ in found]),
+                    np.concatenate([scores for _, _, scores in found]),
+                ]
+                key = size, batch.column("query_block")[row].as_py()
+                held[key] = _leading([np.concatenate(x) for x in zip(held[key], new)], k) if key in held else new
+                if len(held) > HELD:
+                    yield _found(held.pop(next(iter(held))))
+        for rows in held.values():
+            yield _found(rows)
 
     found = index.join(sent, ["size", "block"]).mapInArrow(searched, "query_id bigint, vec_id bigint, score double")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
