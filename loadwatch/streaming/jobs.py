@@ -32,10 +32,12 @@ def table_stream(spark: SparkSession, tables_dir: str, name: str, files_per_batc
     """The Parquet files of table ``name`` - one file or a folder of part
     files - as a stream, oldest first."""
     schema = read_table(spark, tables_dir, name).schema
+    # A pattern, as a plain path to a single file would be refused as a base folder.
+    pattern = f"{tables_dir.rstrip('/')}/{name}.[p]arquet"
     return (
         spark.readStream.schema(schema)
         .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+        .parquet(pattern)
     )
 
 
