@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadwatch.llm import words
-from loadwatch.llm.common import open_table
+from loadwatch.llm.common import open_table, saved
 
 PASSAGE = 13
 """Words of the shortest run of units that counts as a repeat."""
@@ -27,6 +27,12 @@ PASSAGE = 13
 LINE = 5
 """Words of the shortest whole line that counts as a repeat."""
 
+COMMON = 1_000
+"""A passage with more than this fraction (1 / COMMON) of all repeats is dealt
+to ``PARTS`` tasks; there are never more than ``COMMON`` of them."""
+
+PARTS = 64
+
 _STOP = np.zeros(256, bool)
 _STOP[[33, 46, 63]] = True
 
@@ -144,13 +150,23 @@ def repeated_spans(documents: DataFrame, passage: int = PASSAGE, line: int = LIN
     rows without an id are left out; rows that repeat an id count as one
     document; other columns are ignored."""
     located = _located(documents, passage, line)
-    first = (
+    first = saved(
         located.groupBy("digest")
-        .agg(F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("last_doc_id"))
-        .where("first_doc_id < last_doc_id")
-        .select("digest", "first_doc_id")
+        .agg(F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("last_doc_id"), F.count("*").alias("n"))
+        .where(F.expr("first_doc_id < last_doc_id") | (F.col("n") > COMMON))
+        .select("digest", "first_doc_id", "n")
+    )
+    total = first.agg(F.sum("n")).first()[0] or 0
+    common = F.col("n") * COMMON > total
+    marked = located.join(F.broadcast(first.where(common).select("digest", F.lit(True).alias("common"))), "digest", "left")
+    part = F.when(F.col("common"), F.pmod(F.xxhash64("doc_id", "start"), F.lit(PARTS))).otherwise(0).cast("int")
+    parts = F.explode(F.sequence(F.lit(0), F.when(common, PARTS - 1).otherwise(0)))
+    later = (
+        marked.withColumn("part", part)
+        .drop("common")
+        .join(first.select("digest", "first_doc_id", parts.alias("part")).hint("shuffle_hash"), ["digest", "part"], "left")
+        .where("again or doc_id > first_doc_id")
     )
-    later = located.join(first.hint("shuffle_hash"), "digest", "left").where("again or doc_id > first_doc_id")
     kind = documents.schema["doc_id"].dataType.simpleString()
     return (
         later.groupBy("doc_id")
@@ -167,7 +183,7 @@ def repeated_spans(documents: DataFrame, passage: int = PASSAGE, line: int = LIN
 def _without(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         texts = []
-        for text, spans in zip(batch.column("text"), batch.column("spans")):
+        for text, spans in zip(batch.column("text"), batch.column("_spans")):
             text, at, kept = text.as_py(), 0, []
             if text is not None and spans.is_valid:
                 for span in spans.as_py():
@@ -176,14 +192,14 @@ def _without(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 text = "".join([*kept, text[at:]])
             texts.append(text)
         place = batch.schema.get_field_index("text")
-        yield batch.set_column(place, "text", pa.array(texts, pa.string())).drop_columns(["spans"])
+        yield batch.set_column(place, "text", pa.array(texts, pa.string())).drop_columns(["_spans"])
 
 
 def drop_repeats(documents: DataFrame, passage: int = PASSAGE, line: int = LINE) -> DataFrame:
     """``documents`` without their repeated passages.  Every row stays, if
     need be with an empty text; a column ``n_chars`` follows the text."""
-    spans = repeated_spans(documents, passage, line).select("doc_id", "spans")
-    cut = documents.join(spans, "doc_id", "left").select(*[documents[c] for c in documents.columns], "spans")
+    spans = repeated_spans(documents, passage, line).select("doc_id", F.col("spans").alias("_spans"))
+    cut = documents.join(spans, "doc_id", "left").select(*documents.columns, "_spans")
     cut = cut.mapInArrow(_without, documents.schema)
     if "n_chars" in documents.columns:
         kind = documents.schema["n_chars"].dataType
