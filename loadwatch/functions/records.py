@@ -18,21 +18,24 @@ from loadwatch.functions.values import DECIMAL_TEXT, finite_or_null, text_to_dou
 # --------------------------------------------------------------------------
 
 
-def decode_prediction_line(value: Column) -> tuple[Column, Column]:
-    """``(inputfile, prediction)`` of a log line.
-
-    The line is read as a JSON array of strings (single or double quotes);
-    numbers keep their text, so ``4.7e+03`` and ``"4700.0"`` both decode.
-    The prediction is NULL when the line is empty, is not an array, has no
-    second element, or that element is not a finite number."""
+def prediction_line_items(value: Column) -> Column:
+    """The items of a log line as texts, NULL when it is not one JSON array and
+    nothing else.  Single quotes are taken too, and numbers keep their text."""
     # Read as the only element of an outer array, as text behind a JSON value would be ignored.
     outer = F.from_json(
         F.concat(F.lit("["), value, F.lit("]")), "array<array<string>>", {"allowSingleQuotes": "true", "mode": "PERMISSIVE"}
     )
-    arr = F.when((F.size(outer) == 1) & value.rlike(r"\]\s*$"), F.get(outer, 0))
-    inputfile = F.get(arr, 0)
-    prediction = text_to_double(F.get(arr, 1))
-    return inputfile, prediction
+    return F.when((F.size(outer) == 1) & value.rlike(r"\]\s*$"), F.get(outer, 0))
+
+
+def decode_prediction_line(value: Column) -> tuple[Column, Column]:
+    """``(inputfile, prediction)`` of a log line.
+
+    ``4.7e+03`` and ``"4700.0"`` both decode.  The prediction is NULL when the
+    line is empty, is not an array, has no second element, or that element is
+    not a finite number."""
+    items = prediction_line_items(value)
+    return F.get(items, 0), text_to_double(F.get(items, 1))
 
 
 # --------------------------------------------------------------------------

@@ -10,7 +10,9 @@ row reaches the driver.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loadwatch import FEATURES, LABEL
@@ -423,3 +425,77 @@ def hourly_quality_rows(counts: DataFrame, threshold: float = NULL_RATE_THRESHOL
         F.lit(float(threshold)).alias("threshold"),
         F.when(value > threshold, F.lit("breach")).otherwise(F.lit("ok")).alias("status"),
     )
+
+
+def quality_incidents(spark: SparkSession, tables_dir: str, threshold: float = NULL_RATE_THRESHOLD) -> DataFrame:
+    """Runs of days on which too many values of an input were missing, so that
+    a broken feed is one incident and not one alert a day.  Days without
+    traffic neither end an incident nor count."""
+    configure(spark)
+    daily = inputs.captured_inputs(spark, tables_dir).withColumn("period", utc_date(F.col("request_time")))
+    rates = missing_counts(daily, FEATURES, ["deployment", "period"]).withColumn("rate", F.col("n_missing") / F.col("n_rows"))
+    series = Window.partitionBy("deployment", "feature")
+    ordered = series.orderBy("period")
+    breaches = (
+        rates.withColumns({"place": F.row_number().over(ordered), "latest": F.max("period").over(series)})
+        .where(F.col("rate") > threshold)
+        .withColumn("run", F.col("place") - F.row_number().over(ordered))
+    )
+    return breaches.groupBy("deployment", "feature", "run").agg(
+        F.min("period").alias("first_day"),
+        F.max("period").alias("last_day"),
+        F.count("*").alias("n_days"),
+        F.max("rate").alias("worst_value"),
+        (F.max("period") == F.max("latest")).alias("is_open"),
+    ).drop("run")
+
+
+PERIODS = ("minute", "hour", "day", "week", "month")
+"""Periods of monitor definitions; each is made of whole periods of the first three."""
+
+
+@dataclass(frozen=True)
+class MonitorDefinition:
+    """A drift monitor with its own period and features.  Without ``include``
+    it has all features; ``exclude`` wins over ``include``."""
+
+    name: str
+    period: str
+    include: tuple[str, ...] = ()
+    exclude: tuple[str, ...] = ()
+
+    def features(self) -> list[str]:
+        return [f for f in FEATURES if f in (self.include or FEATURES) and f not in self.exclude]
+
+
+DEFINITIONS = (
+    MonitorDefinition("weather_by_hour", "hour", include=("precip", "temp")),
+    MonitorDefinition("inputs_by_month", "month", exclude=("year", "dayofyear")),
+)
+"""Features that name a date always drift, so long periods leave them out."""
+
+
+def run_monitor_definitions(
+    spark: SparkSession, tables_dir: str, definitions: tuple[MonitorDefinition, ...] = DEFINITIONS
+) -> DataFrame:
+    """Data drift of captured inputs for several monitors in one job.  Rows are
+    counted once, by the shortest period; longer periods add the counts up."""
+    configure(spark)
+    prof = shared_profile(spark, tables_dir)
+    # Weeks and months do not nest, but both are made of days.
+    shortest = PERIODS[min([2, *(PERIODS.index(d.period) for d in definitions)])]
+    rows = inputs.captured_inputs(spark, tables_dir).withColumn("slot", F.date_trunc(shortest, "request_time"))
+    columns = [f for f in FEATURES if any(f in d.features() for d in definitions)]
+    counts = binned_counts(rows, columns, prof, keys=["deployment", "slot"])
+    wanted = [
+        F.when(
+            F.col("feature").isin(d.features()),
+            F.struct(F.lit(d.name).alias("monitor"), F.date_trunc(d.period, "slot").alias("period_start")),
+        )
+        for d in definitions
+    ]
+    keys = ["monitor", "deployment", "period_start"]
+    summed = sum_counts(counts.select("*", F.inline(F.array_compact(F.array(*wanted)))), keys)
+    return _drift_report(summed, prof, "data_drift", keys=keys).select(
+        *keys, "feature", "value", "threshold", "status", "n_baseline", "n_production"
+    )

@@ -20,7 +20,7 @@ from loadwatch.operators.forest import REFERENCE_FOREST, score
 from loadwatch.operators.metrics import JS_METRIC, drift_rows, missing_counts, report_rows
 from loadwatch.operators.profile import binned_counts
 from loadwatch.operators.report import DRIFT_THRESHOLD
-from loadwatch.plans import inputs
+from loadwatch.plans import accuracy, inputs
 from loadwatch.session import configure, input_tag, work_path
 from loadwatch.sources.tables import commit_once, read_table
 
@@ -256,3 +256,22 @@ def stream_quality_monitor(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     _run(counts.writeStream.outputMode("append").foreachBatch(emit), checkpoint)
     return spark.read.parquet(f"{out}/report").drop("batch_id")
+
+
+def stream_current_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One current reading per meter and hour while readings and corrections
+    arrive.  Each batch adds its own latest readings, committed once, and the
+    latest of all batches is taken on reading, so no batch rereads or rewrites
+    the table; readings without a time or a demand go to a quarantine table."""
+    configure(spark)
+    checkpoint, out = _paths(spark, tables_dir, "current_readings")
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        timed = accuracy.timed_readings(batch)
+        good = accuracy.latest_readings(timed.where("error is null"))
+        bad = timed.where("error is not null").drop("timestamp")
+        commit_once(spark, f"{out}/readings/batch_id={batch_id}", lambda p: good.write.parquet(p))
+        commit_once(spark, f"{out}/quarantine/batch_id={batch_id}", lambda p: bad.write.parquet(p))
+
+    _run(table_stream(spark, tables_dir, "later_readings").writeStream.foreachBatch(add), checkpoint)
+    return accuracy.latest_readings(spark.read.parquet(f"{out}/readings"))
