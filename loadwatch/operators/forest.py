@@ -1,53 +1,65 @@
-"""The demand model: an MLlib random forest (Breiman 2001) over the eight
-features, with fitting, a saved-model store, scoring and fit metrics.
+"""The demand model: a random forest (Breiman 2001) over the eight features,
+with fitting, a saved-model store, scoring and fit metrics.
 
-Splits minimise squared error (``impurity="variance"``), which ranks splits
-like Friedman's (2001) improvement score.  MLlib caps tree depth at 30 and
-splits on binned values; every feature is considered at each split.
+Each tree is grown to full depth in one task, on a bootstrap sample of a block
+of the history.  The size of a block is bounded, and so are a task's memory and
+the size of the model, whatever the length of the history.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass, asdict
+from collections.abc import Iterator
+from dataclasses import asdict, dataclass
 
-from pyspark.ml import Pipeline, PipelineModel
+import numpy as np
+import pandas as pd
+from pyspark.ml import Pipeline
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadwatch import FEATURES, LABEL
+from loadwatch.operators.trees import NODE_TYPES, grow, predict
 from loadwatch.session import LOG, model_store
-from loadwatch.sources.tables import commit_once, exists, fingerprint, spread
+from loadwatch.sources.tables import commit_once, exists, fingerprint
 
 
 @dataclass(frozen=True)
 class ForestParams:
+    """``rows_per_tree`` bounds the block of history that a tree is grown on.
+    A longer history is dealt to several blocks and each tree gets one of them,
+    so up to ``num_trees`` blocks all rows take part; beyond that the forest is
+    fitted on a random ``num_trees * rows_per_tree`` of them."""
+
     num_trees: int = 500
-    max_depth: int = 30
+    max_depth: int = 50
     min_instances_per_node: int = 2
-    max_bins: int = 32
     seed: int = 2023
+    rows_per_tree: int = 65_536
     name: str = "reference"
 
 
 REFERENCE_FOREST = ForestParams()
-"""500 trees, as deep as MLlib allows (30), at least 2 rows per leaf, seed 2023."""
+"""500 trees of depth 50 at most, at least 2 rows per leaf, seed 2023."""
 
 COMPACT_FOREST = ForestParams(num_trees=40, name="compact")
 """Fewer trees for evaluation and importance reports; same split rules."""
 
+TREES_PER_TASK = 5
+
+TREE_COLUMNS = "tree int, " + ", ".join(f"{c} binary" for c in NODE_TYPES) + ", removed array<double>"
+
 
 def forest_pipeline(params: ForestParams, features=FEATURES, label: str = LABEL) -> Pipeline:
+    """The same kind of forest as an MLlib pipeline, for its search over settings."""
     assembler = VectorAssembler(inputCols=list(features), outputCol="features", handleInvalid="keep")
     forest = RandomForestRegressor(
         featuresCol="features",
         labelCol=label,
         predictionCol="prediction",
         numTrees=params.num_trees,
-        maxDepth=params.max_depth,
         minInstancesPerNode=params.min_instances_per_node,
-        maxBins=params.max_bins,
         featureSubsetStrategy="all",
         impurity="variance",
         seed=params.seed,
@@ -57,11 +69,63 @@ def forest_pipeline(params: ForestParams, features=FEATURES, label: str = LABEL)
     return Pipeline(stages=[assembler, forest])
 
 
-def fit_forest(rows: DataFrame, params: ForestParams, features=FEATURES, label: str = LABEL) -> PipelineModel:
-    """Fit on complete rows, spread over the cluster's cores when the input
-    arrives as fewer splits than cores."""
+def fit_trees(rows: DataFrame, params: ForestParams, features=FEATURES, label: str = LABEL) -> DataFrame:
+    """One row per tree fitted on complete rows: its nodes and the squared
+    error that each feature removed.  Without rows there are no trees.
+
+    Equal rows are counted first, so that many copies neither make a block
+    larger nor depend on how the input was split."""
     LOG.info("fitting forest %s", asdict(params))
-    return forest_pipeline(params, features, label).fit(spread(rows.select(*features, label)))
+    columns = [F.col(f).cast("float").alias(f) for f in features]
+    cells = rows.select(*columns, F.col(label).cast("double").alias(label)).groupBy(*features, label)
+    cells = cells.agg(F.count(F.lit(1)).alias("copies"))
+    blocks = max(1, -(-cells.count() // params.rows_per_tree))
+    block = F.pmod(F.xxhash64(*features, label), F.lit(blocks)).cast("int")
+    # The trees of a block are the numbers block, block + blocks, ...; a task grows a few of them.
+    step = blocks * TREES_PER_TASK
+    dealt = cells.withColumn("block", block).where(F.col("block") < params.num_trees)
+    dealt = dealt.withColumn("first", F.explode(F.sequence("block", F.lit(params.num_trees - 1), F.lit(step))))
+
+    def grown(key: tuple, part: pd.DataFrame) -> pd.DataFrame:
+        part = part.sort_values([*features, label])
+        x = part[list(features)].to_numpy(np.float32).T.copy()
+        y, copies = part[label].to_numpy(), part["copies"].to_numpy()
+        found = []
+        for tree in range(key[0], min(key[0] + step, params.num_trees), blocks):
+            drawn = np.random.default_rng([params.seed, tree]).poisson(copies)
+            nodes, removed = grow(
+                x, y, drawn if drawn.any() else copies, params.max_depth, params.min_instances_per_node
+            )
+            found.append((tree, *(nodes[c].tobytes() for c in NODE_TYPES), removed.tolist()))
+        return pd.DataFrame(found, columns=["tree", *NODE_TYPES, "removed"])
+
+    return dealt.groupBy("first").applyInPandas(grown, TREE_COLUMNS)
+
+
+class Forest:
+    """A fitted forest, ready to be sent to tasks.  It has at most
+    ``num_trees * rows_per_tree`` leaves, however long the history was."""
+
+    def __init__(self, trees: DataFrame):
+        table = trees.orderBy("tree").toArrow()
+        self.trees = trees
+        self.removed = table["removed"].to_pylist()
+        columns = {
+            name: [np.frombuffer(b.as_buffer(), kind) for b in table[name]] for name, kind in NODE_TYPES.items()
+        }
+        sizes = np.array([len(t) for t in columns["left"]], int)
+        roots = np.cumsum(sizes) - sizes
+        columns["left"] = [left + np.int32(root) for left, root in zip(columns["left"], roots)]
+        nodes = {name: np.concatenate(parts) if parts else np.array([]) for name, parts in columns.items()}
+        self.shared = trees.sparkSession.sparkContext.broadcast((nodes, roots))
+
+    def save(self, path: str) -> None:
+        self.trees.write.parquet(path)
+
+
+def fit_forest(rows: DataFrame, params: ForestParams, features=FEATURES, label: str = LABEL) -> Forest:
+    """A forest for use at once; :func:`load_or_fit` keeps it for other jobs."""
+    return Forest(fit_trees(rows, params, features, label))
 
 
 def model_path(spark: SparkSession, rows: DataFrame, params: ForestParams, tag: str = "demand") -> str:
@@ -72,28 +136,27 @@ def model_path(spark: SparkSession, rows: DataFrame, params: ForestParams, tag:
     return model_store(spark, f"{tag}_{params.name}_{version}")
 
 
-_LOADED: dict[str, PipelineModel] = {}
-"""Models already loaded by this driver, by path: a 500-tree forest takes
-far longer to load than to apply, so jobs of one application share it."""
+_LOADED: dict[tuple[str, str], Forest] = {}
+"""Models already loaded, by application and path, so that jobs of one
+application send a model to the executors once."""
 
 
-def load_or_fit(spark: SparkSession, rows: DataFrame, params: ForestParams, tag: str = "demand") -> PipelineModel:
+def load_forest(spark: SparkSession, path: str) -> Forest:
+    """The forest saved at ``path``."""
+    key = (spark.sparkContext.applicationId, path)
+    if key not in _LOADED:
+        _LOADED[key] = Forest(spark.read.schema(TREE_COLUMNS).parquet(path))
+    return _LOADED[key]
+
+
+def load_or_fit(spark: SparkSession, rows: DataFrame, params: ForestParams, tag: str = "demand") -> Forest:
     """The saved model for these training rows and preset, fitted and saved
     first if there is none: scoring jobs load the model instead of refitting."""
     path = model_path(spark, rows, params, tag)
-    if path in _LOADED:
-        return _LOADED[path]
     if not exists(spark, path):
-        fitted = fit_forest(rows, params)
-        commit_once(spark, path, lambda staging: fitted.write().save(staging))
-    model = PipelineModel.load(path)
-    _LOADED[path] = model
-    return model
-
-
-def remember(path: str, model: PipelineModel) -> None:
-    """Record a model just saved by a training job as loaded."""
-    _LOADED[path] = model
+        commit_once(spark, path, lambda staging: fit_trees(rows, params).write.parquet(staging))
+        LOG.info("saved forest to %s", path)
+    return load_forest(spark, path)
 
 
 def all_present(features=FEATURES) -> Column:
@@ -103,24 +166,39 @@ def all_present(features=FEATURES) -> Column:
     return cond
 
 
-def score(model: PipelineModel, rows: DataFrame, features=FEATURES) -> DataFrame:
+def score(model: Forest, rows: DataFrame, features=FEATURES) -> DataFrame:
     """Add ``prediction`` to every row; a row with a missing feature keeps a
-    NULL prediction and ``error = 'missing_feature'`` instead of failing."""
+    NULL prediction and ``error = 'missing_feature'`` instead of failing.
+
+    Rows are dealt evenly to tasks first: a pass through all trees costs far
+    more than moving a row."""
+    shared = model.shared
+
+    @F.pandas_udf("double")
+    def predicted(batches: Iterator[tuple[pd.Series, ...]]) -> Iterator[pd.Series]:
+        nodes, roots = shared.value
+        for columns in batches:
+            x = np.column_stack([c.to_numpy(np.float32, na_value=np.nan) for c in columns])
+            yield pd.Series(predict(nodes, roots, x) if len(roots) else np.full(len(x), np.nan))
+
     ok = all_present(features)
-    scored = model.transform(rows)
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    scored = rows.repartition(tasks).withColumn("_predicted", predicted(*(F.col(f).cast("float") for f in features)))
     return scored.withColumns(
         {
-            "prediction": F.when(ok, F.col("prediction")),
+            "prediction": F.when(ok, F.nanvl("_predicted", F.lit(None))),
             "error": F.when(~ok, F.lit("missing_feature")),
         }
-    ).drop("features")
+    ).drop("_predicted")
 
 
-def importances(model: PipelineModel, features=FEATURES) -> list[tuple[str, float]]:
+def importances(model: Forest, features=FEATURES) -> list[tuple[str, float]]:
     """Mean decrease in squared error per feature, normalised to sum to 1."""
-    values = model.stages[-1].featureImportances.toArray().tolist()
-    total = sum(values) or 1.0
-    return [(f, float(v) / total) for f, v in zip(features, values)]
+    shares = np.zeros(len(features))
+    for removed in model.removed:
+        shares += np.array(removed) / (sum(removed) or 1.0)
+    total = float(shares.sum()) or 1.0
+    return [(f, float(v) / total) for f, v in zip(features, shares)]
 
 
 def importance_table(spark: SparkSession, model: PipelineModel, features=FEATURES) -> DataFrame:

@@ -15,13 +15,10 @@ from loadwatch.operators.forest import (
     COMPACT_FOREST,
     REFERENCE_FOREST,
     ForestParams,
-    fit_forest,
     forest_pipeline,
     importance_table,
     load_or_fit,
-    model_path,
     regression_metrics,
-    remember,
     score,
 )
 from loadwatch.operators.profile import attach
@@ -29,7 +26,7 @@ from loadwatch.operators.report import NDCG_THRESHOLD, status
 from loadwatch.operators.windows import filter_before_cutoff
 from loadwatch.plans import inputs
 from loadwatch.session import LOG, configure, input_tag, work_path
-from loadwatch.sources.tables import commit_once, write_snapshot
+from loadwatch.sources.tables import write_snapshot
 
 TRAINING_COLUMNS = ("timestamp", "meter_id", "site", LABEL, *WEATHER, *CALENDAR)
 
@@ -103,8 +100,9 @@ def demand_model(spark: SparkSession, tables_dir: str, params: ForestParams = RE
 
 def train_demand_forest(spark: SparkSession, tables_dir: str, params: ForestParams = REFERENCE_FOREST) -> DataFrame:
     """Fit the demand forest on history before 2015 and save it where the
-    scoring jobs load it.  Reports rows used, parsed rows before the cutoff
-    dropped for a missing value, the number of trees and the training R²."""
+    scoring jobs load it; one saved for the same history and settings is kept.
+    Reports rows used, parsed rows before the cutoff dropped for a missing
+    value, the number of trees and the training R²."""
     configure(spark)
     frame = training_frame(spark, tables_dir)
     counts = frame.agg(
@@ -112,14 +110,7 @@ def train_demand_forest(spark: SparkSession, tables_dir: str, params: ForestPara
         F.count_if(~inputs.complete()).alias("rows_dropped"),
     )
     rows = frame.where(inputs.complete())
-    model = fit_forest(rows, params)
-    path = model_path(spark, rows, params)
-    if commit_once(spark, path, lambda staging: model.write().save(staging)):
-        LOG.info("saved demand forest to %s", path)
-    else:
-        LOG.info("a forest for this history and preset is already saved at %s", path)
-    remember(path, model)
-    fit = regression_metrics(score(model, rows)).select("r2")
+    fit = regression_metrics(score(load_or_fit(spark, rows, params), rows)).select("r2")
     return attach(counts, fit, []).select(
         "training_size", "rows_dropped", F.lit(params.num_trees).cast("int").alias("n_trees"), "r2"
     )

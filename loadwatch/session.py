@@ -54,7 +54,7 @@ LAYOUT = "v2"
 stream checkpoints and outputs).  It changes whenever that layout changes,
 so state written by an older layout is never read by newer code."""
 
-RULES = "2"
+RULES = "3"
 """Version of the rules that derive stored results from tables: parsing,
 binning, training.  Raise it with every change of a result, so that profiles,
 models and stream outputs made by older rules are never read."""
@@ -67,6 +67,6 @@ def work_path(spark: SparkSession, *parts: str) -> str:
 
 def model_store(spark: SparkSession, *parts: str) -> str:
     """A path in the model store.  Models are named by the version of their
-    training input and parameters and saved in MLlib's own format, so the
-    store does not depend on the state layout."""
+    training input and parameters, so the store does not depend on the state
+    layout."""
     return "/".join([shared_dir(spark), "loadwatch", f"models-{RULES}", *parts])

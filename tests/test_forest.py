@@ -8,10 +8,16 @@ import os
 import tempfile
 
 import pytest
-from pyspark.ml import PipelineModel
 
 from loadwatch import FEATURES
-from loadwatch.operators.forest import ForestParams, fit_forest, importance_table, regression_metrics, score
+from loadwatch.operators.forest import (
+    ForestParams,
+    fit_forest,
+    importance_table,
+    load_forest,
+    regression_metrics,
+    score,
+)
 from loadwatch.plans.training import holdout_rows, training_rows
 
 SMALL = ForestParams(num_trees=12, max_depth=10, name="test")
@@ -32,8 +38,8 @@ def test_holdout_quality(spark, fitted):
 def test_save_and_load_give_the_same_predictions(spark, fitted):
     model, d = fitted
     path = tempfile.mkdtemp(prefix="run-") + "/model"
-    model.write().save(path)
-    loaded = PipelineModel.load(path)
+    model.save(path)
+    loaded = load_forest(spark, path)
     rows = holdout_rows(spark, d).limit(50)
     a = [r.prediction for r in score(model, rows).orderBy(*FEATURES, "demand").collect()]
     b = [r.prediction for r in score(loaded, rows).orderBy(*FEATURES, "demand").collect()]
