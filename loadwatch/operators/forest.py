@@ -159,6 +159,22 @@ def load_or_fit(spark: SparkSession, rows: DataFrame, params: ForestParams, tag:
     return load_forest(spark, path)
 
 
+def promote(spark: SparkSession, current: str, chosen: str) -> None:
+    """Make the model saved at ``chosen`` stand for the one at ``current`` in
+    scoring jobs, until the next promotion.  No model or record is removed."""
+    record = spark.range(1).select(F.lit(chosen).alias("path"), F.current_timestamp().alias("promoted_at"))
+    record.write.mode("append").parquet(f"{current}_promotions")
+
+
+def promoted(spark: SparkSession, current: str) -> str:
+    """The path of the model that now stands for ``current``, often itself."""
+    records = f"{current}_promotions"
+    if not exists(spark, records):
+        return current
+    latest = spark.read.parquet(records).agg(F.max_by("path", "promoted_at")).first()
+    return latest[0] or current
+
+
 def all_present(features=FEATURES) -> Column:
     cond = F.lit(True)
     for f in features:

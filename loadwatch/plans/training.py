@@ -17,7 +17,10 @@ from loadwatch.operators.forest import (
     ForestParams,
     forest_pipeline,
     importance_table,
+    load_forest,
     load_or_fit,
+    model_path,
+    promoted,
     regression_metrics,
     score,
 )
@@ -94,8 +97,12 @@ def prepare_baseline(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def demand_model(spark: SparkSession, tables_dir: str, params: ForestParams = REFERENCE_FOREST):
-    """The demand forest for this history: loaded if saved, else fitted and saved."""
-    return load_or_fit(spark, training_rows(spark, tables_dir), params)
+    """The forest that scoring jobs use for this history: the one promoted by
+    the last retraining, else the demand forest, fitted and saved if need be."""
+    rows = training_rows(spark, tables_dir)
+    current = model_path(spark, rows, params)
+    chosen = promoted(spark, current)
+    return load_or_fit(spark, rows, params) if chosen == current else load_forest(spark, chosen)
 
 
 def train_demand_forest(spark: SparkSession, tables_dir: str, params: ForestParams = REFERENCE_FOREST) -> DataFrame:
