@@ -75,6 +75,10 @@ def baseline(spark: SparkSession, tables_dir: str) -> DataFrame:
     ).withColumns(calendar_columns(F.col("timestamp")))
 
 
+MEASURED = (LABEL, *WEATHER)
+"""What a timed reading can lack; its calendar features follow from the time."""
+
+
 def complete(cols=(LABEL, *FEATURES)) -> Column:
     """All of ``cols`` non-NULL and finite (-999 is a value)."""
     cond = F.lit(True)

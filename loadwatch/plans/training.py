@@ -45,13 +45,13 @@ def training_frame(spark: SparkSession, tables_dir: str) -> DataFrame:
 def training_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Training rows the forest fits on: before the cutoff, label and all
     eight features present and finite."""
-    return training_frame(spark, tables_dir).where(inputs.complete())
+    return training_frame(spark, tables_dir).where(inputs.complete(inputs.MEASURED))
 
 
 def holdout_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """History on or after the cutoff with label and all features finite."""
     base = inputs.baseline(spark, tables_dir).where(F.col("timestamp") >= inputs.cutoff())
-    return base.where(inputs.complete())
+    return base.where(inputs.complete(inputs.MEASURED))
 
 
 def training_size(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -113,10 +113,10 @@ def train_demand_forest(spark: SparkSession, tables_dir: str, params: ForestPara
     configure(spark)
     frame = training_frame(spark, tables_dir)
     counts = frame.agg(
-        F.count_if(inputs.complete()).alias("training_size"),
-        F.count_if(~inputs.complete()).alias("rows_dropped"),
+        F.count_if(inputs.complete(inputs.MEASURED)).alias("training_size"),
+        F.count_if(~inputs.complete(inputs.MEASURED)).alias("rows_dropped"),
     )
-    rows = frame.where(inputs.complete())
+    rows = frame.where(inputs.complete(inputs.MEASURED))
     fit = regression_metrics(score(load_or_fit(spark, rows, params), rows)).select("r2")
     return attach(counts, fit, []).select(
         "training_size", "rows_dropped", F.lit(params.num_trees).cast("int").alias("n_trees"), "r2"
