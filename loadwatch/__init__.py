@@ -2,7 +2,7 @@
 
 The package turns raw meter history, daily feature files, prediction logs,
 online scoring requests and captured traffic into typed tables, trains and
-applies an MLlib random-forest demand model, and compares production data
+applies a random-forest demand model, and compares production data
 with a training baseline to report feature drift, prediction drift and
 data-quality problems.
 
