@@ -49,3 +49,30 @@ def test_odd_rows(spark):
     want = [(1, text, size, 1)] * 2 + [(2, None, 0, 1), (3, "", 0, 1), (None, text, size, 1), (4, "", 0, 1)]
     assert sorted(got, key=str) == sorted(want, key=str)
     assert repeats.drop_repeats(df.limit(0)).count() == 0
+
+
+def test_passages_without_marks_go_whole(spark):
+    rng = random.Random(4)
+
+    def plain(size: int) -> str:
+        return " ".join(f"w{rng.randrange(10**9)}" for _ in range(size))
+
+    rows, want = [], {}
+    for i in range(200):
+        passage, before, after = plain(50), plain(rng.randint(20, 80)), plain(rng.randint(20, 80))
+        rows += [(i, f"{plain(30)} {passage} {plain(30)}"), (1_000 + i, f"{before} {passage} {after}")]
+        want[1_000 + i] = passage
+    found = repeats.repeated_spans(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    texts = dict(rows)
+    assert {r.doc_id: "|".join(texts[r.doc_id][s.start : s.end] for s in r.spans) for r in found} == want
+
+
+def test_edges_count_against_every_earlier_document(spark):
+    rng = random.Random(5)
+    own = [sentence(rng, 40)[:-1] for _ in range(6)]
+    passage = sentence(rng, 80)[:-1]
+    inner = " ".join(passage.split()[10:60])
+    rows = [(1, f"{own[0]} {inner} {own[1]}"), (2, f"{own[2]} {passage} {own[3]}"), (3, f"{own[4]} {passage} {own[5]}")]
+    found = repeats.repeated_spans(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    texts = dict(rows)
+    assert {r.doc_id: [texts[r.doc_id][s.start : s.end] for s in r.spans] for r in found} == {2: [inner], 3: [passage]}
