@@ -6,6 +6,8 @@ scores cannot reach a threshold, then every block of items for which the sum of
 the words' block maxima cannot, and only the blocks left are scored.  All items
 above their threshold are then checked against the document: enough of the
 five-word shingles of the item, of its question and of its answer must occur.
+One changed word breaks five shingles, so for a short question or answer its own
+words count too, if they stand in order at their place in the matched item.
 """
 
 from __future__ import annotations
@@ -30,7 +32,7 @@ ITEMS = 4_096
 SHINGLE = 5
 SIMILARITY = 0.8
 PART = 0.5
-"""Least share of the shingles of the question, and of the answer, alone."""
+"""Least share of the question, and of the answer, alone."""
 
 REACH = 0.4
 """Share of an item's own BM25 score that a passage must reach."""
@@ -51,7 +53,7 @@ class Index:
     peak: np.ndarray
     top: np.ndarray
     thresholds: np.ndarray
-    shingles: list[np.ndarray]
+    texts: list[np.ndarray]
     questions: list[int]
 
     def lookup(self, keys: np.ndarray) -> np.ndarray:
@@ -125,16 +127,48 @@ def build_index(items: pa.Table) -> Index | None:
     np.maximum.at(top, term, score)
     return Index(
         np.array([ids[i] for i in order]), terms, pairs, impact, impact.max(axis=1), top, thresholds,
-        [_shingles(texts[i]) for i in order], [cuts[i] for i in order],
+        [texts[i] for i in order], [cuts[i] for i in order],
     )
 
 
-def _overlaps(index: Index, item: int, there: np.ndarray) -> tuple[float, float, float]:
-    """Shares of the item's shingles that occur: all, those that end in the
-    question, and those that end in the answer.  An empty part counts as found."""
-    known = np.isin(index.shingles[item], there)
-    cut = max(0, index.questions[item] - SHINGLE + 1)
-    return known.mean(), known[:cut].mean() if cut else 1.0, known[cut:].mean() if cut < len(known) else 1.0
+def _in_place(part: np.ndarray, begins: np.ndarray, keys: np.ndarray) -> float:
+    """The largest share of a part's words that occur in order where the part
+    should begin in a document, give or take one word."""
+    at = begins[:, None] + np.arange(-1, len(part) + 1)
+    inside = (at >= 0) & (at < len(keys))
+    same = keys[np.clip(at, 0, len(keys) - 1)][:, :, None] == part
+    same &= inside[:, :, None]
+    # Longest common subsequence, for all places at once.
+    longest = np.zeros((len(begins), at.shape[1] + 1, len(part) + 1), int)
+    for i in range(at.shape[1]):
+        for j in range(len(part)):
+            longest[:, i + 1, j + 1] = np.maximum(
+                longest[:, i, j] + same[:, i, j], np.maximum(longest[:, i, j + 1], longest[:, i + 1, j])
+            )
+    return longest[:, -1, -1].max() / len(part)
+
+
+def _overlaps(text: np.ndarray, asked: int, keys: np.ndarray, there: np.ndarray) -> tuple[float, float, float]:
+    """Shares of an item that occur in a document with the words ``keys`` and
+    the shingles ``there``: of all shingles, of those that end in the question
+    (the first ``asked`` words), and of those that end in the answer.  A part
+    without shingles counts as found; a short one by its words, if more of
+    them occur."""
+    own = _shingles(text)
+    known = np.isin(own, there)
+    whole = known.mean()
+    cut = max(0, asked - min(SHINGLE, len(text)) + 1)
+    shares = []
+    for part, found, low in ((text[:asked], known[:cut], 0), (text[asked:], known[cut:], asked)):
+        share = found.mean() if len(found) and len(part) else 1.0
+        if share < 1 and len(found) < 2 * SHINGLE and whole >= SIMILARITY:
+            order = np.argsort(own, kind="stable")
+            at = np.flatnonzero(np.isin(there, own))
+            # Where the item begins, by each of its shingles in the document.
+            begins = np.unique(at - order[np.searchsorted(own[order], there[at])])
+            share = max(share, _in_place(part, begins + low, keys))
+        shares.append(share)
+    return whole, *shares
 
 
 def _passages(text: words.Words, term: np.ndarray, none: int) -> tuple[np.ndarray, np.ndarray]:
@@ -187,11 +221,15 @@ def _finder(shared):
                 best: dict[tuple[int, int], float] = {}
                 for pair in zip(doc[at].tolist(), item.tolist(), score.tolist()):
                     best[pair[:2]] = max(pair[2], best.get(pair[:2], 0.0))
-                rows, shingles, last = [], None, None
+                rows, shingles, last = [], {}, None
                 for (row, which), points in sorted(best.items()):
                     if row != last:
-                        shingles, last = _shingles(keys[begin[row] : begin[row + 1]]), row
-                    shares = _overlaps(index, which, shingles)
+                        own, shingles, last = keys[begin[row] : begin[row + 1]], {}, row
+                    item_text = index.texts[which]
+                    size = SHINGLE
+                    if size not in shingles:
+                        shingles[size] = _shingles(own, size)
+                    shares = _overlaps(item_text, index.questions[which], own, shingles[size])
                     if shares[0] >= SIMILARITY and min(shares[1:]) >= PART:
                         rows.append((row, which, points, *map(float, shares)))
                 columns = list(zip(*rows)) if rows else [()] * 6

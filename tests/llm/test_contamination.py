@@ -44,3 +44,17 @@ def test_odd_rows(spark):
     assert sorted(map(str, (r.doc_id for r in kept.collect()))) == ["2", "3", "None"]
     assert contamination.find_items(documents, items.limit(0)).count() == 0
     assert contamination.find_items(documents.limit(0), items).count() == 0
+
+
+def test_one_changed_word_at_a_short_answer(spark):
+    question, answer = [f"q{i}" for i in range(30)], ["a0", "a1", "a2"]
+    texts = {
+        1: [*question[:-1], "other", *answer],
+        2: [*question, "a0", "other", "a2"],
+        3: [*question, "more", *answer],
+        4: [*question, "quite", "another", "reply"],
+    }
+    documents = [(i, " ".join(["before", *text, "after", "it"])) for i, text in texts.items()]
+    items = spark.createDataFrame([(1, " ".join(question), " ".join(answer))], "item_id bigint, question string, answer string")
+    found = contamination.find_items(spark.createDataFrame(documents, "doc_id bigint, text string"), items)
+    assert sorted(r.doc_id for r in found.collect()) == [1, 2, 3]
