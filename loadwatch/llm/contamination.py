@@ -7,7 +7,8 @@ the words' block maxima cannot, and only the blocks left are scored.  All items
 above their threshold are then checked against the document: enough of the
 five-word shingles of the item, of its question and of its answer must occur.
 One changed word breaks five shingles, so for a short question or answer its own
-words count too, if they stand in order at their place in the matched item.
+words count too, if they stand in order at their place in the matched item.  An
+item of fewer than five words must occur as it is.
 """
 
 from __future__ import annotations
@@ -89,7 +90,7 @@ def _shingles(keys: np.ndarray, size: int = SHINGLE) -> np.ndarray:
 
 
 def build_index(items: pa.Table) -> Index | None:
-    """An index of ``item_id, question, answer``; items without a word are left out."""
+    """An index of ``item_id, question, answer``; items without a letter or digit are left out."""
     ids, texts, cuts = [], [], []
     for batch in items.to_batches():
         question, answer = (words.split(batch.column(c)) for c in ("question", "answer"))
@@ -97,7 +98,8 @@ def build_index(items: pa.Table) -> Index | None:
         for i, item in enumerate(batch.column("item_id").to_pylist()):
             asked = one[question.doc == i]
             text = np.concatenate([asked, two[answer.doc == i]])
-            if len(text):
+            # Words of punctuation alone have the key 0.
+            if text.any():
                 ids.append(item)
                 texts.append(text)
                 cuts.append(len(asked))
@@ -226,7 +228,7 @@ def _finder(shared):
                     if row != last:
                         own, shingles, last = keys[begin[row] : begin[row + 1]], {}, row
                     item_text = index.texts[which]
-                    size = SHINGLE
+                    size = min(SHINGLE, len(item_text))
                     if size not in shingles:
                         shingles[size] = _shingles(own, size)
                     shares = _overlaps(item_text, index.questions[which], own, shingles[size])

@@ -58,3 +58,16 @@ def test_one_changed_word_at_a_short_answer(spark):
     items = spark.createDataFrame([(1, " ".join(question), " ".join(answer))], "item_id bigint, question string, answer string")
     found = contamination.find_items(spark.createDataFrame(documents, "doc_id bigint, text string"), items)
     assert sorted(r.doc_id for r in found.collect()) == [1, 2, 3]
+
+
+def test_items_of_few_words(spark):
+    items = [(1, "Capital of Atlantis?", "Poseidonis"), (2, "?!", "")]
+    documents = [
+        (1, "They asked: capital of Atlantis? Poseidonis - said the old man."),
+        (2, "The capital of Atlantis is not Poseidonis - said the old man."),
+    ]
+    found = contamination.find_items(
+        spark.createDataFrame(documents, "doc_id bigint, text string"),
+        spark.createDataFrame(items, "item_id bigint, question string, answer string"),
+    )
+    assert [(r.doc_id, r.item_id) for r in found.collect()] == [(1, 1)]
