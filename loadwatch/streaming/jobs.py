@@ -175,29 +175,21 @@ def _captured_stream(spark: SparkSession, tables_dir: str, name: str) -> DataFra
 
 
 def stream_capture_join(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Join captured inputs and outputs into monitoring rows as both arrive;
-    pairs match on key and equal request time, which lets the watermarks
-    bound the join state."""
+    """Join captured inputs and outputs into monitoring rows as both arrive.
+    Each side's new rows are added to a stored table, exactly once, and pairs
+    are matched on key and equal request time on reading.  So the streams hold
+    no state, and a pair is found however late either half arrives."""
     configure(spark)
-    checkpoint, out = _paths(spark, tables_dir, "capture_join")
-    i = _captured_stream(spark, tables_dir, "captured_inputs").alias("i")
-    o = _captured_stream(spark, tables_dir, "captured_outputs").alias("o")
-    cond = (
-        (F.col("i.correlation_id") == F.col("o.correlation_id"))
-        & (F.col("i.row_pos") == F.col("o.row_pos"))
-        & (F.col("i.request_time") == F.col("o.request_time"))
+    sides = []
+    for name in ("captured_inputs", "captured_outputs"):
+        checkpoint, out = _paths(spark, tables_dir, f"capture_join/{name}")
+        rows = table_stream(spark, tables_dir, name)
+        _run(rows.writeStream.format("parquet").option("path", out).outputMode("append"), checkpoint)
+        sides.append(spark.read.schema(rows.schema).parquet(out).dropDuplicates([*KEY, "request_time"]))
+    captured, predicted = sides
+    return captured.join(predicted.select(*KEY, "request_time", "prediction"), [*KEY, "request_time"]).select(
+        *KEY, "request_time", "deployment", "day", *FEATURES, "prediction"
     )
-    joined = i.join(o, cond, "inner").select(
-        F.col("i.correlation_id").alias("correlation_id"),
-        F.col("i.row_pos").alias("row_pos"),
-        F.col("i.request_time").alias("request_time"),
-        F.col("i.deployment").alias("deployment"),
-        F.col("i.day").alias("day"),
-        *[F.col(f"i.{f}").alias(f) for f in FEATURES],
-        F.col("o.prediction").alias("prediction"),
-    )
-    _run(joined.writeStream.format("parquet").option("path", out).outputMode("append"), checkpoint)
-    return spark.read.parquet(out)
 
 
 def stream_prediction_log_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from loadwatch.operators.capture import merge_new_rows
 from loadwatch.plans import inputs
 from loadwatch.plans.preparation import missing_feature_days
 from loadwatch.sources.files import read_feature_files, read_prediction_logs, write_prediction_logs
-from loadwatch.streaming.jobs import stream_prediction_log_ingest
+from loadwatch.streaming.jobs import stream_capture_join, stream_prediction_log_ingest
 
 
 def _write_csv(path, header, rows):
@@ -110,6 +110,23 @@ def test_stream_restart_writes_nothing_twice(spark, data_dir):
     assert first == second == lines
 
 
+def test_capture_join_keeps_pairs_that_arrive_late(spark, data_dir):
+    folder = tempfile.mkdtemp()
+    names = ("captured_inputs", "captured_outputs")
+    tables = [spark.read.parquet(f"{data_dir}/sf0.001/{name}.parquet") for name in names]
+    middle = tables[0].agg(F.percentile_approx("request_time", 0.5)).first()[0]
+    keys = ["correlation_id", "row_pos", "request_time"]
+    want = tables[0].select(keys).distinct().join(tables[1].select(keys).distinct(), keys)
+    for newer in (True, False):
+        for name, table in zip(names, tables):
+            part = table.where((F.col("request_time") > middle) == newer)
+            part.write.mode("append").parquet(f"{folder}/{name}.parquet")
+        got = stream_capture_join(spark, folder)
+        expected = want.where(F.col("request_time") > middle) if newer else want
+        assert got.count() == expected.count() > 0
+    assert got.select(keys).exceptAll(want).count() == 0
+
+
 def test_distinct_captured_keeps_one_row_per_key(spark, data_dir):
     d = os.path.join(data_dir, "sf0.001")
     rows = inputs.captured_inputs(spark, d)
