@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loadwatch import FEATURES, LABEL
-from loadwatch.functions.paths import is_prediction_file
+from loadwatch.functions.paths import FEATURE_FILE_PREFIX, is_prediction_file
 from loadwatch.functions.times import parse_iso_instant, utc_date
 from loadwatch.operators.metrics import (
     CHI2_METRIC,
@@ -40,7 +40,9 @@ from loadwatch.operators.report import (
 )
 from loadwatch.operators.windows import trailing_window
 from loadwatch.plans import inputs
+from loadwatch.plans.preparation import write_features, write_predictions
 from loadwatch.session import configure, input_tag, work_path
+from loadwatch.sources.files import read_feature_files, read_prediction_logs
 from loadwatch.sources.tables import fingerprint, read_table, stored, write_snapshot
 
 PROFILED = (LABEL, *FEATURES)
@@ -144,6 +146,26 @@ def batch_drift_monitor(spark: SparkSession, tables_dir: str, start: str = input
     return spark.read.parquet(write_snapshot(window_signals(prof, feats, preds).coalesce(1), path))
 
 
+def monitor_folders(spark: SparkSession, tables_dir: str, root: str, start: str, end: str) -> DataFrame:
+    """The daily batch monitor as deployed, on dated folders of files instead of
+    tables: ``<root>/features/yyyy/MM/dd/energy_features_*.csv`` and
+    ``<root>/predictions/yyyy/MM/dd/predictions.csv``, against the history in
+    ``tables_dir``.
+
+    Only the folders of the window's days are listed; days without files are
+    skipped.  The prepared tables and the report are written."""
+    configure(spark)
+    lo, hi = inputs.window_dates(start, end)
+    features = read_feature_files(spark, f"{root}/features", lo, hi, file_glob=f"{FEATURE_FILE_PREFIX}*.csv")
+    logs = read_prediction_logs(spark, f"{root}/predictions", lo, hi)
+    out = work_path(spark, "prepared", input_tag(root))
+    feats = write_features(inputs.typed_feature_lines(features), lo, hi, f"{out}/features_{lo}_{hi}")
+    preds = write_predictions(inputs.decoded_lines(logs), lo, hi, f"{out}/predictions_{lo}_{hi}")
+    signals = window_signals(shared_profile(spark, tables_dir), spark.read.parquet(feats), spark.read.parquet(preds))
+    path = work_path(spark, "reports", input_tag(root), f"batch_monitor_{lo}_{hi}")
+    return spark.read.parquet(write_snapshot(signals.coalesce(1), path))
+
+
 def categorical_calendar_drift(spark: SparkSession, tables_dir: str, start: str = inputs.WINDOW_START, end: str = inputs.WINDOW_END) -> DataFrame:
     """``hour`` and ``dayofweek`` as categories: chi-squared drift test and
     out-of-bounds rate of the window."""

@@ -38,12 +38,16 @@ def test_feature_files_read_only_days_in_range(spark):
     assert got == [dt.date(2016, 1, 2)]
 
 
-def test_feature_files_with_reordered_header_fail(spark):
+def test_feature_files_bind_by_their_own_header(spark):
     root = tempfile.mkdtemp(prefix="run-")
-    _write_csv(f"{root}/2016/01/02/energy_features_m1.csv", "temp,precip,hour,dayofmonth,dayofweek,dayofyear,weekofyear,year",
-               ["30,0.1,1,2,5,2,53,2016"])
-    with pytest.raises(Exception):
-        read_feature_files(spark, root, dt.date(2016, 1, 2), dt.date(2016, 1, 2)).collect()
+    day = f"{root}/2016/01/02"
+    _write_csv(f"{day}/energy_features_m1.csv", HEADER, ["0.1,30,1,2,5,2,53,2016"])
+    backwards = ",".join(HEADER.split(",")[::-1])
+    # Lines made up for the test: the last one of this file is torn.
+    _write_csv(f"{day}/energy_features_m2.csv", backwards, ["2016,53,2,5,2,7,31,0.2", "2016,53,2"])
+    lines = read_feature_files(spark, root, dt.date(2016, 1, 2), dt.date(2016, 1, 2))
+    got = sorted(tuple(r)[1:] for r in lines.collect())
+    assert got == [("0.1", "30", "1", "2", "5", "2", "53", "2016"), ("0.2", "31", "7", "2", "5", "2", "53", "2016")]
 
 
 def test_prediction_logs_round_trip(spark):
