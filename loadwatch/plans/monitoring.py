@@ -107,6 +107,15 @@ def window_signals(prof: DataFrame, features: DataFrame, predictions: DataFrame)
     )
 
 
+def group_signals(prof: DataFrame, counts: DataFrame, keys) -> DataFrame:
+    """The same 17 rows for each group of ``keys``, from binned counts of the
+    label and the features."""
+    drift = _drift_report(counts, prof, "data_drift", keys=keys)
+    signal = F.when(F.col("feature") == LABEL, F.lit("prediction_drift")).otherwise(F.col("signal"))
+    quality = _quality_report(counts.where(F.col("feature") != LABEL), prof, keys=keys)
+    return report(drift.withColumn("signal", signal).unionByName(quality), keys)
+
+
 def prediction_drift(spark: SparkSession, tables_dir: str, start: str = inputs.WINDOW_START, end: str = inputs.WINDOW_END) -> DataFrame:
     """Production predictions of the window against the training label."""
     configure(spark)

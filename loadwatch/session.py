@@ -49,7 +49,7 @@ def input_tag(path: str) -> str:
     return hashlib.sha1(path.rstrip("/").encode("utf-8")).hexdigest()[:12]
 
 
-LAYOUT = "v2"
+LAYOUT = "v3"
 """Version of the layout of written state (snapshots, stored profiles,
 stream checkpoints and outputs).  It changes whenever that layout changes,
 so state written by an older layout is never read by newer code."""

@@ -15,58 +15,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadwatch import FEATURES
-from loadwatch.operators.capture import KEY, capture_inference, merge_new_rows
-from loadwatch.operators.forest import REFERENCE_FOREST, score
+from loadwatch.operators.capture import KEY, merge_new_rows
 from loadwatch.operators.metrics import JS_METRIC, drift_rows, missing_counts, report_rows
 from loadwatch.operators.profile import binned_counts
 from loadwatch.operators.report import DRIFT_THRESHOLD
 from loadwatch.plans import accuracy, inputs
-from loadwatch.session import configure, input_tag, work_path
+from loadwatch.session import configure
 from loadwatch.sources.tables import commit_once, read_table
+from loadwatch.streaming.common import partitions_of, run_stream, stream_paths, table_stream, written
 
 LATENESS = "3 days"
 """How late a captured row may arrive and still be counted in its period."""
 
 
-def table_stream(spark: SparkSession, tables_dir: str, name: str, files_per_batch: int = 1_000) -> DataFrame:
-    """The Parquet files of table ``name`` - one file or a folder of part
-    files - as a stream, oldest first."""
-    schema = read_table(spark, tables_dir, name).schema
-    # A pattern, as a plain path to a single file would be refused as a base folder.
-    pattern = f"{tables_dir.rstrip('/')}/{name}.[p]arquet"
-    return (
-        spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(pattern)
-    )
-
-
-def _paths(spark: SparkSession, tables_dir: str, job: str) -> tuple[str, str]:
-    root = work_path(spark, "streams", input_tag(tables_dir), job)
-    return f"{root}/checkpoint", f"{root}/out"
-
-
-def _run(writer, checkpoint: str) -> None:
-    query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise query.exception()
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p))
-
-
-def _batches_before(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
-    """Output of earlier batches of a per-batch-folder sink, or None."""
-    if not _exists(spark, path):
-        return None
-    done = spark.read.parquet(path)
-    return done.where(F.col("batch_id") < batch_id)
-
-
 # --------------------------------------------------------------------------
 # Captured inputs: merge batches into one partitioned table
 # --------------------------------------------------------------------------
@@ -75,87 +36,18 @@ def _batches_before(spark: SparkSession, path: str, batch_id: int) -> DataFrame
 def capture_merge_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge arriving captured-input batches into one table partitioned by
     deployment and day, one row per ``(correlation_id, row_pos)``.  Each
-    batch inserts only unseen keys, so replays and reruns add nothing."""
+    batch inserts only unseen keys, so replays and reruns add nothing, and reads
+    only the partitions that it has rows for."""
     configure(spark)
-    checkpoint, out = _paths(spark, tables_dir, "upsert_captured_inputs")
+    checkpoint, out = stream_paths(spark, tables_dir, "upsert_captured_inputs")
+    table = read_table(spark, tables_dir, "captured_inputs")
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        existing = spark.read.parquet(out) if _exists(spark, out) else None
-        new = merge_new_rows(batch, existing)
-        new.write.mode("append").partitionBy("deployment", "day").parquet(out)
+        existing = partitions_of(written(spark, out, table.schema), batch, ["deployment", "day"])
+        merge_new_rows(batch, existing).write.mode("append").partitionBy("deployment", "day").parquet(out)
 
-    _run(table_stream(spark, tables_dir, "captured_inputs").writeStream.foreachBatch(merge), checkpoint)
-    cols = read_table(spark, tables_dir, "captured_inputs").columns
-    return spark.read.parquet(out).select(*cols)
-
-
-# --------------------------------------------------------------------------
-# Requests: quarantine and scoring
-# --------------------------------------------------------------------------
-
-
-def _standing(batch: DataFrame) -> DataFrame:
-    return inputs.labelled_requests(inputs.standing_deliveries(batch))
-
-
-def _new_requests(spark: SparkSession, batch: DataFrame, ledger: str, batch_id: int) -> tuple[DataFrame, DataFrame]:
-    """Standing deliveries of the batch whose id no earlier batch handled,
-    after recording the batch's ids in the ledger (one folder per batch,
-    committed once, so a replay finds its own ids excluded from ``seen``).
-    Also returns the cached deliveries, to release after the batch."""
-    standing = _standing(batch).persist()
-    commit_once(spark, f"{ledger}/batch_id={batch_id}", lambda p: standing.select("correlation_id").write.parquet(p))
-    seen = _batches_before(spark, ledger, batch_id)
-    if seen is None:
-        return standing, standing
-    fresh = standing.join(seen.select("correlation_id").distinct(), ["correlation_id"], "left_anti")
-    return fresh, standing
-
-
-def stream_validate_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Quarantine invalid requests as they arrive, once per request id."""
-    configure(spark)
-    checkpoint, out = _paths(spark, tables_dir, "request_quarantine")
-
-    def quarantine(batch: DataFrame, batch_id: int) -> None:
-        fresh, cached = _new_requests(spark, batch, f"{out}/ids", batch_id)
-        rows = fresh.where(F.col("error").isNotNull()).select("correlation_id", "deployment", "request_time", "error")
-        commit_once(spark, f"{out}/quarantine/batch_id={batch_id}", lambda p: rows.write.parquet(p))
-        cached.unpersist()
-
-    _run(table_stream(spark, tables_dir, "scoring_requests").writeStream.foreachBatch(quarantine), checkpoint)
-    return spark.read.parquet(f"{out}/quarantine").select("correlation_id", "deployment", "request_time", "error")
-
-
-def stream_score_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Score requests as they arrive and capture model inputs and outputs,
-    partitioned by deployment and day.  The model is loaded once; invalid
-    requests go to a quarantine table; ids handled by an earlier batch are
-    skipped, and every output folder of a batch is committed once, so a
-    replayed batch adds nothing."""
-    from loadwatch.plans.training import demand_model
-
-    configure(spark)
-    model = demand_model(spark, tables_dir, REFERENCE_FOREST)
-    checkpoint, out = _paths(spark, tables_dir, "request_scoring")
-    ins, outs, quarantine = f"{out}/inputs", f"{out}/outputs", f"{out}/quarantine"
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        standing, cached = _new_requests(spark, batch, f"{out}/ids", batch_id)
-        bad = standing.where(F.col("error").isNotNull()).select("correlation_id", "deployment", "request_time", "error")
-        commit_once(spark, f"{quarantine}/batch_id={batch_id}", lambda p: bad.write.parquet(p))
-        rows = inputs.exploded_rows(standing).withColumn(
-            "day", F.to_date("request_time")
-        )
-        capture_inference(score(model, rows), f"{ins}/batch_id={batch_id}", f"{outs}/batch_id={batch_id}")
-        cached.unpersist()
-
-    _run(table_stream(spark, tables_dir, "scoring_requests").writeStream.foreachBatch(handle), checkpoint)
-    captured = spark.read.parquet(ins).drop("batch_id")
-    predicted = spark.read.parquet(outs).select(*KEY, "prediction")
-    return captured.join(predicted, KEY, "left").select(
-        "correlation_id", "row_pos", "row_index", "request_time", "deployment", "day", *FEATURES, "prediction"
-    )
+    run_stream(table_stream(spark, tables_dir, "captured_inputs").writeStream.foreachBatch(merge), checkpoint)
+    return written(spark, out, table.schema).select(*table.columns)
 
 
 # --------------------------------------------------------------------------
@@ -176,29 +68,46 @@ def _captured_stream(spark: SparkSession, tables_dir: str, name: str) -> DataFra
 
 def stream_capture_join(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Join captured inputs and outputs into monitoring rows as both arrive.
-    Each side's new rows are added to a stored table, exactly once, and pairs
-    are matched on key and equal request time on reading.  So the streams hold
-    no state, and a pair is found however late either half arrives."""
+
+    Both tables are one stream.  The two halves of a pair share their request
+    time, so each batch stores its new rows by day and joins the stored rows of
+    these days only.  A pair is written when its second half arrives, however
+    late that is, and no state is held in memory."""
     configure(spark)
-    sides = []
-    for name in ("captured_inputs", "captured_outputs"):
-        checkpoint, out = _paths(spark, tables_dir, f"capture_join/{name}")
-        rows = table_stream(spark, tables_dir, name)
-        _run(rows.writeStream.format("parquet").option("path", out).outputMode("append"), checkpoint)
-        sides.append(spark.read.schema(rows.schema).parquet(out).dropDuplicates([*KEY, "request_time"]))
-    captured, predicted = sides
-    return captured.join(predicted.select(*KEY, "request_time", "prediction"), [*KEY, "request_time"]).select(
-        *KEY, "request_time", "deployment", "day", *FEATURES, "prediction"
-    )
+    checkpoint, out = stream_paths(spark, tables_dir, "capture_join")
+    on = [*KEY, "request_time"]
+    sides = [
+        table_stream(spark, tables_dir, f"captured_{side}").withColumn("side", F.lit(side)) for side in ("inputs", "outputs")
+    ]
+    rows = sides[0].unionByName(sides[1].select(*on, "deployment", "day", "prediction", "side"), allowMissingColumns=True)
+    paired = rows.select(*on, "deployment", "day", *FEATURES, "prediction").schema
+    schema = rows.schema.add("batch_id", "integer")
+
+    def join(batch: DataFrame, batch_id: int) -> None:
+        place = ["day", "side"]
+        stored = partitions_of(written(spark, f"{out}/rows", schema), batch, ["day"]).where(F.col("batch_id") < batch_id)
+        new = batch.dropDuplicates([*on, "side"]).join(stored, [*on, *place], "left_anti")
+        commit_once(
+            spark, f"{out}/rows/batch_id={batch_id}", lambda p: new.repartition(*place).write.partitionBy(*place).parquet(p)
+        )
+        known = partitions_of(written(spark, f"{out}/rows", schema), batch, ["day"]).where(F.col("batch_id") <= batch_id)
+        is_new = (F.col("batch_id") == batch_id).alias("is_new")
+        found = known.where("side = 'inputs'").select(*on, "deployment", "day", *FEATURES, is_new)
+        predicted = known.where("side = 'outputs'").select(*on, "day", "prediction", is_new.alias("new_output"))
+        both = found.join(predicted, [*on, "day"]).where("is_new or new_output").select(*paired.names)
+        commit_once(spark, f"{out}/pairs/batch_id={batch_id}", lambda p: both.write.parquet(p))
+
+    run_stream(rows.writeStream.foreachBatch(join), checkpoint)
+    return written(spark, f"{out}/pairs", paired).select(*paired.names)
 
 
 def stream_prediction_log_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Decode new prediction-log lines into a table partitioned by day; the
     file sink's log makes every line land exactly once, across restarts."""
     configure(spark)
-    checkpoint, out = _paths(spark, tables_dir, "prediction_log_ingest")
+    checkpoint, out = stream_paths(spark, tables_dir, "prediction_log_ingest")
     decoded = inputs.decoded_lines(table_stream(spark, tables_dir, "prediction_lines"))
-    _run(decoded.writeStream.format("parquet").option("path", out).partitionBy("day").outputMode("append"), checkpoint)
+    run_stream(decoded.writeStream.format("parquet").option("path", out).partitionBy("day").outputMode("append"), checkpoint)
     return spark.read.parquet(out).select("file_path", "value", "day", "inputfile", "prediction")
 
 
@@ -210,7 +119,7 @@ def stream_drift_monitor(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     configure(spark)
     prof = shared_profile(spark, tables_dir)
-    checkpoint, out = _paths(spark, tables_dir, "drift_monitor")
+    checkpoint, out = stream_paths(spark, tables_dir, "drift_monitor")
     rows = _captured_stream(spark, tables_dir, "captured_inputs").withColumn(
         "period", F.window("request_time", "1 day")
     )
@@ -223,7 +132,7 @@ def stream_drift_monitor(spark: SparkSession, tables_dir: str) -> DataFrame:
         )
         commit_once(spark, f"{out}/batch_id={batch_id}", lambda p: rows.write.parquet(p))
 
-    _run(counts.writeStream.outputMode("append").foreachBatch(emit), checkpoint)
+    run_stream(counts.writeStream.outputMode("append").foreachBatch(emit), checkpoint)
     return spark.read.parquet(out).drop("batch_id")
 
 
@@ -233,7 +142,7 @@ def stream_quality_monitor(spark: SparkSession, tables_dir: str) -> DataFrame:
     from loadwatch.plans.monitoring import hourly_quality_rows
 
     configure(spark)
-    checkpoint, out = _paths(spark, tables_dir, "quality_monitor")
+    checkpoint, out = stream_paths(spark, tables_dir, "quality_monitor")
     rows = _captured_stream(spark, tables_dir, "captured_inputs").withColumn(
         "period", F.window("request_time", "1 hour")
     )
@@ -246,7 +155,7 @@ def stream_quality_monitor(spark: SparkSession, tables_dir: str) -> DataFrame:
         alerts = spark.read.parquet(report_path).where(F.col("status") == "breach")
         commit_once(spark, alerts_path, lambda p: alerts.write.parquet(p))
 
-    _run(counts.writeStream.outputMode("append").foreachBatch(emit), checkpoint)
+    run_stream(counts.writeStream.outputMode("append").foreachBatch(emit), checkpoint)
     return spark.read.parquet(f"{out}/report").drop("batch_id")
 
 
@@ -256,7 +165,7 @@ def stream_current_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     latest of all batches is taken on reading, so no batch rereads or rewrites
     the table; readings without a time or a demand go to a quarantine table."""
     configure(spark)
-    checkpoint, out = _paths(spark, tables_dir, "current_readings")
+    checkpoint, out = stream_paths(spark, tables_dir, "current_readings")
 
     def add(batch: DataFrame, batch_id: int) -> None:
         timed = accuracy.timed_readings(batch)
@@ -265,5 +174,5 @@ def stream_current_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
         commit_once(spark, f"{out}/readings/batch_id={batch_id}", lambda p: good.write.parquet(p))
         commit_once(spark, f"{out}/quarantine/batch_id={batch_id}", lambda p: bad.write.parquet(p))
 
-    _run(table_stream(spark, tables_dir, "later_readings").writeStream.foreachBatch(add), checkpoint)
+    run_stream(table_stream(spark, tables_dir, "later_readings").writeStream.foreachBatch(add), checkpoint)
     return accuracy.latest_readings(spark.read.parquet(f"{out}/readings"))
