@@ -8,14 +8,12 @@ the size of the model, whatever the length of the history.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import asdict, dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.ml import Pipeline
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import RandomForestRegressor
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -51,39 +49,31 @@ TREES_PER_TASK = 5
 TREE_COLUMNS = "tree int, " + ", ".join(f"{c} binary" for c in NODE_TYPES) + ", removed array<double>"
 
 
-def forest_pipeline(params: ForestParams, features=FEATURES, label: str = LABEL) -> Pipeline:
-    """The same kind of forest as an MLlib pipeline, for its search over settings."""
-    assembler = VectorAssembler(inputCols=list(features), outputCol="features", handleInvalid="keep")
-    forest = RandomForestRegressor(
-        featuresCol="features",
-        labelCol=label,
-        predictionCol="prediction",
-        numTrees=params.num_trees,
-        minInstancesPerNode=params.min_instances_per_node,
-        featureSubsetStrategy="all",
-        impurity="variance",
-        seed=params.seed,
-        cacheNodeIds=True,
-        maxMemoryInMB=1024,
-    )
-    return Pipeline(stages=[assembler, forest])
+GROUP_NODES = 1 << 24
+"""Nodes of the trees that score together; a worker holds 13 bytes of each."""
 
 
-def fit_trees(rows: DataFrame, params: ForestParams, features=FEATURES, label: str = LABEL) -> DataFrame:
-    """One row per tree fitted on complete rows: its nodes and the squared
-    error that each feature removed.  Without rows there are no trees.
+def _blocks(rows: DataFrame, rows_per_block: int, features, label: str) -> tuple[DataFrame, int]:
+    """Distinct rows with their number of ``copies``, dealt at random to a number
+    of blocks, which is returned too.
 
     Equal rows are counted first, so that many copies neither make a block
     larger nor depend on how the input was split."""
-    LOG.info("fitting forest %s", asdict(params))
     columns = [F.col(f).cast("float").alias(f) for f in features]
     cells = rows.select(*columns, F.col(label).cast("double").alias(label)).groupBy(*features, label)
     cells = cells.agg(F.count(F.lit(1)).alias("copies"))
-    blocks = max(1, -(-cells.count() // params.rows_per_tree))
-    block = F.pmod(F.xxhash64(*features, label), F.lit(blocks)).cast("int")
+    blocks = max(1, -(-cells.count() // rows_per_block))
+    return cells.withColumn("block", F.pmod(F.xxhash64(*features, label), F.lit(blocks)).cast("int")), blocks
+
+
+def fit_trees(rows: DataFrame, params: ForestParams, features=FEATURES, label: str = LABEL) -> DataFrame:
+    """One row per tree fitted on complete rows: its nodes and the squared
+    error that each feature removed.  Without rows there are no trees."""
+    LOG.info("fitting forest %s", asdict(params))
+    cells, blocks = _blocks(rows, params.rows_per_tree, features, label)
     # The trees of a block are the numbers block, block + blocks, ...; a task grows a few of them.
     step = blocks * TREES_PER_TASK
-    dealt = cells.withColumn("block", block).where(F.col("block") < params.num_trees)
+    dealt = cells.where(F.col("block") < params.num_trees)
     dealt = dealt.withColumn("first", F.explode(F.sequence("block", F.lit(params.num_trees - 1), F.lit(step))))
 
     def grown(key: tuple, part: pd.DataFrame) -> pd.DataFrame:
@@ -102,22 +92,78 @@ def fit_trees(rows: DataFrame, params: ForestParams, features=FEATURES, label: s
     return dealt.groupBy("first").applyInPandas(grown, TREE_COLUMNS)
 
 
+def cross_validate(
+    rows: DataFrame, settings: Sequence[ForestParams], folds: int = 3, blocks: int = 8, features=FEATURES, label: str = LABEL
+) -> DataFrame:
+    """The error of forests with each of ``settings`` on rows that they were not
+    fitted on: ``setting`` (its place), ``mean_rmse`` and ``std_rmse`` over the folds.
+
+    Settings, folds and blocks of the history are all rows of one job: each task
+    grows one forest and returns its squared error.  A history of more than
+    ``blocks`` blocks of ``rows_per_tree`` rows is searched on so many of them."""
+    cells, _ = _blocks(rows, settings[0].rows_per_tree, features, label)
+    tried = F.explode(F.sequence(F.lit(0), F.lit(len(settings) * folds - 1))).alias("trial")
+    dealt = cells.where(F.col("block") < blocks).select("*", tried)
+
+    def tested(key: tuple, part: pd.DataFrame) -> pd.DataFrame:
+        block, trial = key
+        params, fold = settings[trial // folds], trial % folds
+        part = part.sort_values([*features, label])
+        held_out = np.random.default_rng([params.seed, block]).integers(folds, size=len(part)) == fold
+        x, y, copies = part[list(features)].to_numpy(np.float32), part[label].to_numpy(), part["copies"].to_numpy()
+        total = np.zeros(held_out.sum())
+        if held_out.all() or not held_out.any():
+            return pd.DataFrame([], columns=["trial", "n", "squares"])
+        for tree in range(params.num_trees):
+            drawn = np.random.default_rng([params.seed, tree]).poisson(copies[~held_out])
+            nodes, _ = grow(
+                x[~held_out].T.copy(), y[~held_out], drawn if drawn.any() else copies[~held_out],
+                params.max_depth, params.min_instances_per_node,
+            )
+            total += predict(nodes, np.array([0]), x[held_out])
+        error = total / params.num_trees - y[held_out]
+        return pd.DataFrame({"trial": [trial], "n": [copies[held_out].sum()], "squares": [(copies[held_out] * error**2).sum()]})
+
+    errors = dealt.groupBy("block", "trial").applyInPandas(tested, "trial int, n bigint, squares double")
+    by_trial = errors.groupBy("trial").agg(F.sqrt(F.sum("squares") / F.sum("n")).alias("rmse"))
+    return by_trial.groupBy(F.expr(f"trial div {folds}").cast("int").alias("setting")).agg(
+        F.avg("rmse").alias("mean_rmse"), F.stddev_pop("rmse").alias("std_rmse")
+    )
+
+
 class Forest:
     """A fitted forest, ready to be sent to tasks.  It has at most
-    ``num_trees * rows_per_tree`` leaves, however long the history was."""
+    ``num_trees * rows_per_tree`` leaves, however long the history was.
+
+    Its trees are dealt to groups of at most ``GROUP_NODES`` nodes, or one tree,
+    that are loaded and sent one after the other."""
 
     def __init__(self, trees: DataFrame):
-        table = trees.orderBy("tree").toArrow()
         self.trees = trees
-        self.removed = table["removed"].to_pylist()
+        known = trees.select("tree", F.octet_length("feature").alias("nodes"), "removed").orderBy("tree").collect()
+        self.removed = [row.removed for row in known]
+        firsts, nodes = [], 0
+        for row in known:
+            nodes += row.nodes
+            if not firsts or nodes > GROUP_NODES:
+                firsts.append(row.tree)
+                nodes = row.nodes
+        self.groups = [
+            self._shared(F.col("tree").between(first, following - 1))
+            for first, following in zip(firsts, [*firsts[1:], len(known) and known[-1].tree + 1])
+        ]
+
+    def _shared(self, chosen: Column) -> Broadcast:
+        """The chosen trees as one set of arrays, and the places of their roots."""
+        table = self.trees.where(chosen).orderBy("tree").toArrow()
         columns = {
             name: [np.frombuffer(b.as_buffer(), kind) for b in table[name]] for name, kind in NODE_TYPES.items()
         }
         sizes = np.array([len(t) for t in columns["left"]], int)
         roots = np.cumsum(sizes) - sizes
         columns["left"] = [left + np.int32(root) for left, root in zip(columns["left"], roots)]
-        nodes = {name: np.concatenate(parts) if parts else np.array([]) for name, parts in columns.items()}
-        self.shared = trees.sparkSession.sparkContext.broadcast((nodes, roots))
+        nodes = {name: np.concatenate(parts) for name, parts in columns.items()}
+        return self.trees.sparkSession.sparkContext.broadcast((nodes, roots))
 
     def save(self, path: str) -> None:
         self.trees.write.parquet(path)
@@ -187,25 +233,32 @@ def score(model: Forest, rows: DataFrame, features=FEATURES) -> DataFrame:
     NULL prediction and ``error = 'missing_feature'`` instead of failing.
 
     Rows are dealt evenly to tasks first: a pass through all trees costs far
-    more than moving a row."""
-    shared = model.shared
+    more than moving a row.  The groups of a large forest score in turn, with the
+    rows and their sums so far written in between, so that no worker ever holds
+    more than one group."""
+
+    def summed(shared: Broadcast) -> Column:
+        @F.pandas_udf("double")
+        def predicted(batches: Iterator[tuple[pd.Series, ...]]) -> Iterator[pd.Series]:
+            nodes, roots = shared.value
+            for columns in batches:
+                x = np.column_stack([c.to_numpy(np.float32, na_value=np.nan) for c in columns])
+                yield pd.Series(predict(nodes, roots, x) * len(roots))
 
-    @F.pandas_udf("double")
-    def predicted(batches: Iterator[tuple[pd.Series, ...]]) -> Iterator[pd.Series]:
-        nodes, roots = shared.value
-        for columns in batches:
-            x = np.column_stack([c.to_numpy(np.float32, na_value=np.nan) for c in columns])
-            yield pd.Series(predict(nodes, roots, x) if len(roots) else np.full(len(x), np.nan))
+        return predicted(*(F.col(f).cast("float") for f in features))
 
     ok = all_present(features)
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    scored = rows.repartition(tasks).withColumn("_predicted", predicted(*(F.col(f).cast("float") for f in features)))
+    scored = rows.repartition(tasks).withColumn("_sum", F.lit(0.0))
+    for place, shared in enumerate(model.groups):
+        scored = (scored.checkpoint() if place else scored).withColumn("_sum", F.col("_sum") + summed(shared))
+    trees = len(model.removed)
     return scored.withColumns(
         {
-            "prediction": F.when(ok, F.nanvl("_predicted", F.lit(None))),
+            "prediction": F.when(ok, F.col("_sum") / trees) if trees else F.lit(None).cast("double"),
             "error": F.when(~ok, F.lit("missing_feature")),
         }
-    ).drop("_predicted")
+    ).drop("_sum")
 
 
 def importances(model: Forest, features=FEATURES) -> list[tuple[str, float]]:
@@ -217,7 +270,7 @@ def importances(model: Forest, features=FEATURES) -> list[tuple[str, float]]:
     return [(f, float(v) / total) for f, v in zip(features, shares)]
 
 
-def importance_table(spark: SparkSession, model: PipelineModel, features=FEATURES) -> DataFrame:
+def importance_table(spark: SparkSession, model: Forest, features=FEATURES) -> DataFrame:
     """``feature, importance, rank``: rank 1 is the largest, ties by name."""
     from pyspark.sql import Window
 

@@ -4,8 +4,6 @@ metrics and importances, and feature-importance drift."""
 
 from __future__ import annotations
 
-from pyspark.ml.evaluation import RegressionEvaluator
-from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -15,7 +13,7 @@ from loadwatch.operators.forest import (
     COMPACT_FOREST,
     REFERENCE_FOREST,
     ForestParams,
-    forest_pipeline,
+    cross_validate,
     importance_table,
     load_forest,
     load_or_fit,
@@ -195,27 +193,22 @@ def attribution_drift(spark: SparkSession, tables_dir: str, params: ForestParams
     )
 
 
-def grid_search_forest(spark: SparkSession, tables_dir: str, folds: int = 3) -> DataFrame:
-    """Cross-validated RMSE of forests over a small grid of tree counts and
-    depths, fitted in parallel by MLlib; one row per setting, best first."""
+GRID = tuple(
+    ForestParams(num_trees=20, max_depth=depth, min_instances_per_node=least, name="search")
+    for depth in (8, 16, 50)
+    for least in (2, 10)
+)
+"""Settings that the search compares, with fewer trees than the final forest."""
+
+
+def grid_search_forest(
+    spark: SparkSession, tables_dir: str, folds: int = 3, grid: tuple[ForestParams, ...] = GRID
+) -> DataFrame:
+    """Cross-validated RMSE of the demand forest for a grid of settings, fitted
+    in parallel; one row per setting, best first."""
     configure(spark)
-    pipeline = forest_pipeline(COMPACT_FOREST)
-    forest = pipeline.getStages()[-1]
-    grid = ParamGridBuilder().addGrid(forest.numTrees, [20, 40]).addGrid(forest.maxDepth, [8, 16]).build()
-    cv = CrossValidator(
-        estimator=pipeline,
-        estimatorParamMaps=grid,
-        evaluator=RegressionEvaluator(labelCol=LABEL, predictionCol="prediction", metricName="rmse"),
-        numFolds=folds,
-        seed=COMPACT_FOREST.seed,
-        parallelism=2,
-    )
-    rows = training_rows(spark, tables_dir).select(*FEATURES, LABEL)
-    rows = rows.repartition(max(spark.sparkContext.defaultParallelism, 1))
-    fitted = cv.fit(rows)
-    results = [
-        (int(p[forest.numTrees]), int(p[forest.maxDepth]), float(m), float(s))
-        for p, m, s in zip(grid, fitted.avgMetrics, fitted.stdMetrics)
-    ]
-    table = spark.createDataFrame(results, "num_trees int, max_depth int, mean_rmse double, std_rmse double")
-    return table.withColumn("rank", F.row_number().over(Window.orderBy("mean_rmse", "num_trees", "max_depth")).cast("int"))
+    names = ("num_trees", "max_depth", "min_instances_per_node")
+    places = [(i, *(getattr(p, n) for n in names)) for i, p in enumerate(grid)]
+    settings = spark.createDataFrame(places, "setting int, " + ", ".join(f"{n} int" for n in names))
+    results = settings.join(cross_validate(training_rows(spark, tables_dir), grid, folds), "setting", "left").drop("setting")
+    return results.withColumn("rank", F.row_number().over(Window.orderBy(F.asc_nulls_last("mean_rmse"), *names)).cast("int"))

@@ -68,7 +68,7 @@ def test_importances_rank_all_features(spark, fitted):
 def test_request_stream_scores_each_request_row_once(spark, data_dir, monkeypatch):
     import loadwatch.plans.training as training
     from loadwatch.plans.online import explode_requests
-    from loadwatch.streaming.jobs import stream_score_requests, stream_validate_requests
+    from loadwatch.streaming.requests import stream_score_requests, stream_validate_requests
 
     d = os.path.join(data_dir, "sf0.001")
     small = fit_forest(training_rows(spark, d), ForestParams(num_trees=3, max_depth=4, name="stream-test"))
@@ -104,3 +104,41 @@ def test_online_answers_follow_the_request_shape(spark, data_dir, monkeypatch):
         else:
             assert len(g.predictions) == w.n_rows
             assert all(p is None or 0 < p < 20000 for p in g.predictions)
+
+
+def test_groups_of_trees_score_like_the_whole_forest(spark, fitted, monkeypatch):
+    from loadwatch.operators import forest
+
+    model, d = fitted
+    monkeypatch.setattr(forest, "GROUP_NODES", 3_000)
+    dealt = forest.Forest(model.trees)
+    assert len(model.groups) == 1 and len(dealt.groups) > 2
+    rows = holdout_rows(spark, d).limit(60)
+    whole, parts = ([r.prediction for r in score(m, rows).orderBy(*FEATURES, "demand").collect()] for m in (model, dealt))
+    assert parts == pytest.approx(whole)
+
+
+def test_training_jobs_with_a_small_forest(spark, data_dir):
+    """Every training report runs on one small forest and agrees with its rows."""
+    from loadwatch.plans import online, training
+
+    d = os.path.join(data_dir, "sf0.001")
+    fit = training.train_demand_forest(spark, d, SMALL).first()
+    counts = training.training_size(spark, d).first()
+    assert fit.training_size == counts.training_size and fit.n_trees == 12 and fit.r2 > 0.5
+    total, by_site = training.holdout_regression_metrics(spark, d, SMALL).first(), training.holdout_metrics_by_site(spark, d, SMALL)
+    assert total.n_rows == sum(r.n_rows for r in by_site.collect()) > 0
+    ranked = training.feature_importances(spark, d, SMALL).collect()
+    assert [r["rank"] for r in ranked] == list(range(1, 9)) and sum(r.importance for r in ranked) == pytest.approx(1)
+    top = training.top_n_feature_drift(spark, d, 3, SMALL).collect()
+    assert {r.feature for r in top} == {r.feature for r in ranked[:3]}
+    value = training.attribution_drift(spark, d, SMALL).first()
+    assert 0 < value.value <= 1 and value.status == ("breach" if value.value < 0.9 else "ok")
+
+
+def test_search_prefers_deeper_trees_where_depth_matters(spark, data_dir):
+    from loadwatch.plans.training import grid_search_forest
+
+    grid = tuple(ForestParams(num_trees=3, max_depth=depth, name="search") for depth in (1, 12))
+    best, worst = grid_search_forest(spark, os.path.join(data_dir, "sf0.001"), grid=grid).orderBy("rank").collect()
+    assert (best.max_depth, worst.max_depth) == (12, 1) and best.mean_rmse < worst.mean_rmse
