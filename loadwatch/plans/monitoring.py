@@ -30,7 +30,7 @@ from loadwatch.operators.metrics import (
     null_rate_rows,
     report_rows,
 )
-from loadwatch.operators.profile import BINS, PROFILE_COLUMNS, binned_counts, materialize, profile, sum_counts
+from loadwatch.operators.profile import BINS, PROFILE_COLUMNS, binned_counts, for_every, materialize, profile, sum_counts
 from loadwatch.operators.report import (
     CHI2_THRESHOLD,
     DRIFT_THRESHOLD,
@@ -481,6 +481,44 @@ def quality_incidents(spark: SparkSession, tables_dir: str, threshold: float = N
     ).drop("run")
 
 
+def calibrate_drift_thresholds(spark: SparkSession, tables_dir: str, share: int = 99) -> DataFrame:
+    """How far an ordinary day drifts: for each feature and for demand, the
+    distance from the whole history that ``share`` percent of its days do not
+    exceed, and on how many production days the fixed threshold and this one
+    raise an alarm.  The thresholds are saved for the monitors.
+
+    History and production are each counted once, by day."""
+    configure(spark)
+    prof = shared_profile(spark, tables_dir)
+
+    def distances(rows: DataFrame, columns) -> DataFrame:
+        counts = binned_counts(rows, columns, prof, keys=["day"])
+        return drift_rows(counts, prof, keys=["day"]).where("n_production > 0").select("feature", "value")
+
+    history = distances(inputs.baseline(spark, tables_dir).withColumn("day", F.to_date("timestamp")), PROFILED)
+    # One value per day, so a list of all of them stays short.
+    ordered = history.groupBy("feature").agg(F.array_sort(F.collect_list("value")).alias("values"))
+    place = F.expr(f"(size(values) * {share} + 99) div 100 - 1").cast("int")
+    limits = ordered.select("feature", F.size("values").cast("bigint").alias("n_history_days"), F.get("values", place).alias("threshold"))
+
+    lines = inputs.feature_lines(spark, tables_dir).where(F.col("usable"))
+    predictions = inputs.prediction_lines(spark, tables_dir).where("day is not null and prediction is not null")
+    production = distances(lines, FEATURES).unionByName(distances(predictions.withColumnRenamed("prediction", LABEL), [LABEL]))
+    slack = 1e-9
+    days = production.join(F.broadcast(limits), "feature", "left").groupBy("feature").agg(
+        F.count("*").alias("n_production_days"),
+        F.count_if(F.col("value") > DRIFT_THRESHOLD + slack).alias("n_breaches_fixed"),
+        F.count_if(F.col("value") > F.col("threshold") + slack).alias("n_breaches"),
+    )
+    found = for_every(PROFILED, limits).join(days, "feature", "left").fillna(0, ["n_history_days", "n_production_days"])
+    known = F.col("threshold").isNotNull()
+    found = found.select(
+        "feature", "n_history_days", "threshold", "n_production_days",
+        *[F.when(known, F.coalesce(c, F.lit(0))).alias(c) for c in ("n_breaches_fixed", "n_breaches")],
+    )
+    return spark.read.parquet(write_snapshot(found.coalesce(1), work_path(spark, "thresholds", input_tag(tables_dir))))
+
+
 PERIODS = ("minute", "hour", "day", "week", "month")
 """Periods of monitor definitions; each is made of whole periods of the first three."""
 
