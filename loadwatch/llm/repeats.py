@@ -208,6 +208,11 @@ def _repeated(documents: DataFrame, found) -> DataFrame:
     )
 
 
+def _pack(start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Both ends of each span in one number, as lists of these take far less room."""
+    return (start.astype(np.int64) << 32) | end.astype(np.int64)
+
+
 def _located(documents: DataFrame, found, repeated) -> DataFrame:
     """Every run that may repeat with its document, its character span and
     whether it repeats an earlier one of the same document."""
@@ -228,14 +233,13 @@ def _located(documents: DataFrame, found, repeated) -> DataFrame:
                 origin = chars[text.offsets[doc]]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(digest.view(np.int64)), part.column("doc_id").take(pa.array(doc)),
-                     pa.array((chars[text.start[start]] - origin).astype(np.int32)),
-                     pa.array((chars[text.end[end - 1]] - origin).astype(np.int32)),
+                     pa.array(_pack(chars[text.start[start]] - origin, chars[text.end[end - 1]] - origin)),
                      pa.array(again)],
-                    ["digest", "doc_id", "start", "end", "again"],
+                    ["digest", "doc_id", "span", "again"],
                 )
 
     kind = documents.schema["doc_id"].dataType.simpleString()
-    return documents.mapInArrow(located, f"digest bigint, doc_id {kind}, start int, end int, again boolean")
+    return documents.mapInArrow(located, f"digest bigint, doc_id {kind}, span bigint, again boolean")
 
 
 def _merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -244,7 +248,8 @@ def _merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lists = batch.column("found")
         begin = lists.offsets.to_numpy()
         doc = np.repeat(np.arange(len(lists)), np.diff(begin))
-        start, end = (lists.values.field(k).to_numpy()[begin[0] : begin[-1]].astype(np.int64) for k in (0, 1))
+        packed = lists.values.to_numpy()[begin[0] : begin[-1]]
+        start, end = packed >> 32, packed & 0xFFFFFFFF
         order = np.lexsort((start, doc))
         # Documents are laid one behind the other, so that one running maximum serves all.
         shift = doc[order] * np.int64(1 << 32)
@@ -285,7 +290,7 @@ def repeated_spans(documents: DataFrame, passage: int = PASSAGE, line: int = LIN
     total = first.agg(F.sum("n")).first()[0] or 0
     common = F.col("n") * COMMON > total
     marked = located.join(F.broadcast(first.where(common).select("digest", F.lit(True).alias("common"))), "digest", "left")
-    part = F.when(F.col("common"), F.pmod(F.xxhash64("doc_id", "start"), F.lit(PARTS))).otherwise(0).cast("int")
+    part = F.when(F.col("common"), F.pmod(F.xxhash64("doc_id", "span"), F.lit(PARTS))).otherwise(0).cast("int")
     parts = F.explode(F.sequence(F.lit(0), F.when(common, PARTS - 1).otherwise(0)))
     later = (
         marked.withColumn("part", part)
@@ -297,7 +302,7 @@ def repeated_spans(documents: DataFrame, passage: int = PASSAGE, line: int = LIN
     return (
         later.groupBy("doc_id")
         .agg(
-            F.collect_list(F.struct("start", "end")).alias("found"),
+            F.collect_list("span").alias("found"),
             F.array_sort(F.collect_set(F.coalesce("first_doc_id", "doc_id"))).alias("first_doc_ids"),
         )
         .mapInArrow(
