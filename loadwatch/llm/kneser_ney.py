@@ -1,7 +1,11 @@
-"""Two class-conditional Kneser-Ney letter models with shared lower orders.
+"""Two class-conditional Kneser-Ney models with shared lower orders.
 
-Each class has its own interpolated model of the letters of a word given up to
-``ORDER - 1`` letters before them.  Below ``SHARED`` letters both classes back
+Words that some text has are judged whole.  A word's count is the number of
+texts that it occurs in; a discount of each count goes to the likelihood that
+the word has in both classes together.
+
+Words that no text has are judged by their letters.  Each class has its own
+interpolated model of the letters of a word given up to ``ORDER - 1`` letters before them.  Below ``SHARED`` letters both classes back
 off to one continuation distribution counted over both, so an expression that
 neither class knows well gets nearly the same likelihood from both.
 """
@@ -19,6 +23,20 @@ SHARED = 3
 DISCOUNT = 0.75
 
 
+UNSEEN = 2.0
+"""Largest difference of log-likelihoods that the letters of an unseen word make."""
+
+
+def word_likelihoods(counts: np.ndarray) -> np.ndarray:
+    """Likelihood of each word in class 0 and 1, from the number of texts of each
+    class that have it (words by classes).  Those of a class add up to one."""
+    total = counts.sum(axis=0)
+    taken = np.minimum(counts, DISCOUNT)
+    shared = counts.sum(axis=1) / max(counts.sum(), 1)
+    back = np.where(total > 0, taken.sum(axis=0) / np.maximum(total, 1), 1.0)
+    return (counts - taken) / np.maximum(total, 1) + back * shared[:, None]
+
+
 def _gram(packed: np.ndarray, order: int) -> np.ndarray:
     return packed & np.uint64((1 << (8 * order)) - 1)
 
@@ -61,6 +79,36 @@ class LetterModels:
         return np.bincount(word, weights=total, minlength=len(start))
 
 
+@dataclass
+class WordModels:
+    """Known words by their key, with the log-likelihood ratio of each, and the
+    letter models for all others."""
+
+    keys: np.ndarray
+    logs: np.ndarray
+    letters: LetterModels
+
+    @classmethod
+    def empty(cls) -> WordModels:
+        return cls(np.zeros(0, np.uint64), np.zeros(0, np.float32), LetterModels.empty())
+
+    def ratios(self, keys: np.ndarray, data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+        """Log-likelihood of each word under class 1 less that under class 0."""
+        at, known = _find(self.keys, keys)
+        out = np.zeros(len(keys))
+        out[known] = self.logs[at[known]] if known.any() else 0
+        unseen = self.letters.ratios(data, start[~known], end[~known])
+        out[~known] = np.clip(unseen, -UNSEEN, UNSEEN)
+        return out
+
+
+def fit_words(keys: np.ndarray, data: np.ndarray, start: np.ndarray, end: np.ndarray, counts: np.ndarray) -> WordModels:
+    """Models from distinct words with their keys in order, and their letters."""
+    likelihoods = word_likelihoods(counts)
+    logs = np.log(likelihoods[:, 1] / likelihoods[:, 0]).astype(np.float32)
+    return WordModels(keys, logs, fit(data, start, end, counts))
+
+
 def fit(data: np.ndarray, start: np.ndarray, end: np.ndarray, counts: np.ndarray) -> LetterModels:
     """Models from distinct words; ``counts`` has each word's count in class 0 and 1."""
     packed, seen, word = letters(data, start, end)

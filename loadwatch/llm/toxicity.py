@@ -1,8 +1,8 @@
 """Toxicity by class-conditional Kneser-Ney models.
 
-Two letter models are fitted on labelled texts, one on toxic and one on
-ordinary documents (:mod:`loadwatch.llm.kneser_ney`); rare expressions get
-their likelihood from back-off counts that both share.  A text is judged by
+Two models are fitted on labelled texts, one on toxic and one on ordinary
+documents (:mod:`loadwatch.llm.kneser_ney`); rare expressions get their
+likelihood from back-off counts that both share, unseen words from their letters.  A text is judged by
 the length-normalised difference of its two log-likelihoods over passages of
 several lengths - a word, eight words and the whole text - so one abusive
 passage shows in a long document.  A logistic function fitted on texts that
@@ -31,22 +31,22 @@ CLEAR = 3.0
 
 @dataclass
 class Model:
-    letters: kneser_ney.LetterModels
+    words: kneser_ney.WordModels
     centre: np.ndarray
     spread: np.ndarray
     weights: np.ndarray
 
     def scores(self, text: words.Words) -> np.ndarray:
-        signs = (_signs(text, self.letters) - self.centre) / self.spread
+        signs = (_signs(text, self.words) - self.centre) / self.spread
         return 1 / (1 + np.exp(-(signs @ self.weights[1:] + self.weights[0])))
 
 
-def _signs(text: words.Words, models: kneser_ney.LetterModels) -> np.ndarray:
+def _signs(text: words.Words, models: kneser_ney.WordModels) -> np.ndarray:
     """Length-normalised log-likelihood differences of each text: its mean,
     its mean excess of clearly toxic words, its highest passage, its highest word."""
     docs = len(text.offsets) - 1
-    _, first, of = np.unique(text.keys(), return_index=True, return_inverse=True)
-    ratio = models.ratios(text.data, text.start[first], text.end[first])[of]
+    keys, first, of = np.unique(text.keys(), return_index=True, return_inverse=True)
+    ratio = models.ratios(keys, text.data, text.start[first], text.end[first])[of]
     size = np.maximum(text.counts(), 1)
     running = np.concatenate([[0.0], np.cumsum(ratio)])
     last = np.cumsum(text.counts())[text.doc]
@@ -81,13 +81,13 @@ class _Counted:
         for mine, more in zip(vars(self).values(), vars(other).values()):
             mine += more
 
-    def models(self) -> kneser_ney.LetterModels:
+    def models(self) -> kneser_ney.WordModels:
         keys, first, of = np.unique(np.concatenate(self.keys), return_index=True, return_inverse=True)
         counts = np.concatenate(self.counts)
         counts = np.stack([np.bincount(of, weights=counts[:, k], minlength=len(keys)) for k in (0, 1)], axis=1)
         end = np.cumsum(np.concatenate(self.sizes))
         start = end - np.concatenate(self.sizes)
-        return kneser_ney.fit(np.concatenate(self.letters), start[first], end[first], counts)
+        return kneser_ney.fit_words(keys, np.concatenate(self.letters), start[first], end[first], counts)
 
 
 def _ranges(start: np.ndarray, end: np.ndarray) -> np.ndarray:
@@ -120,7 +120,7 @@ def fit(sample: pa.Table) -> Model:
     whole = _Counted()
     for half in halves:
         whole.take(half)
-    return Model(whole.models() if whole.keys else kneser_ney.LetterModels.empty(), centre, spread, weights)
+    return Model(whole.models() if whole.keys else kneser_ney.WordModels.empty(), centre, spread, weights)
 
 
 def _logistic(x: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

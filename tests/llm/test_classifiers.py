@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import random
+from zlib import crc32
 
+import numpy as np
 import pytest
 
-from loadwatch.llm import quality, toxicity
+from loadwatch.llm import kneser_ney, quality, toxicity
 
 PLAIN = [f"{a}{b}{c}" for a in ("mar", "sol", "ten", "vil") for b in ("a", "o", "i") for c in ("den", "ris", "lum")]
 MARKED = [f"{a}{b}" for a in ("zgr", "krax", "vrok") for b in ("ug", "azz", "ott")]
@@ -26,7 +28,9 @@ def test_held_out_texts_are_told_apart(spark, score, label, share):
     documents = spark.createDataFrame([r[:2] for r in rows], "doc_id bigint, text string")
     labels = spark.createDataFrame([(i, y) for i, _, y in rows], f"doc_id bigint, {label} int")
     truth = {i: int(any(w in MARKED for w in text.split())) for i, text, _ in rows}
-    held = [r for r in score(documents, labels).collect() if r.held_out]
+    scored = score(documents, labels).collect()
+    assert all(r.held_out == (crc32(str(r.doc_id).encode()) % 5 == 0) for r in scored)
+    held = [r for r in scored if r.held_out]
     assert 200 < len(held) < 400
     assert sum(r.predicted == truth[r.doc_id] for r in held) >= 0.93 * len(held)
 
@@ -50,3 +54,12 @@ def test_documents_without_id_are_never_dropped_as_toxic(spark):
     assert None in kept
     assert len(kept & {i for i, _, y in rows if not y}) >= 290
     assert len(kept & {i for i, _, y in rows if y}) <= 10
+
+
+def test_word_likelihoods_add_up_and_share_their_backoff():
+    counts = np.array([[5, 0], [1, 0], [0, 1], [3, 3], [0, 6]])
+    likelihoods = kneser_ney.word_likelihoods(counts)
+    assert np.allclose(likelihoods.sum(axis=0), 1) and (likelihoods > 0).all()
+    # Worked out by hand: 4.25 of 9 texts, and 2.25 of 9 times a share of 5 in 19.
+    assert likelihoods[0, 0] == pytest.approx(4.25 / 9 + 2.25 / 9 * 5 / 19)
+    assert np.allclose(kneser_ney.word_likelihoods(counts * [1, 0])[:, 1], counts[:, 0] / 9)
