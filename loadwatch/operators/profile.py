@@ -120,13 +120,14 @@ def profile(baseline: DataFrame, columns: Sequence[str], keys: Sequence[str] = (
     """Long profile: per baseline group and column, ``feature, n_rows,
     n_missing, lo, hi, bin_counts`` (:data:`BINS` counts).
 
-    Two passes: the first finds the bounds, the second bins every value and
-    counts rows, missing values and bins."""
+    Two passes: the first finds the bounds and writes them, the second bins
+    every value and counts rows, missing values and bins."""
     keys = list(keys)
     bounds = baseline.groupBy(*keys).agg(
         *[F.min(_value(c)).alias(f"{c}__lo") for c in columns],
         *[F.max(_value(c)).alias(f"{c}__hi") for c in columns],
     )
+    bounds = materialize(bounds)
     rows = attach(baseline.select(*keys, *columns), bounds, keys)
     folded = _fold(_counts_by_bin(rows, columns, keys), keys, 0, BINS - 1)
     entries = [
@@ -200,5 +201,5 @@ def materialize(df: DataFrame) -> DataFrame:
 
     spark = df.sparkSession
     path = work_path(spark, "tables", uuid.uuid4().hex)
-    df.coalesce(1).write.parquet(path)
-    return spark.read.parquet(path)
+    df.hint("rebalance").write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

@@ -38,6 +38,8 @@ def shared_dir(spark: SparkSession) -> str:
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all machines share")
     local = tempfile.mkdtemp(prefix="loadwatch-")
     LOG.warning("spark.checkpoint.dir is unset; using local folder %s", local)
     spark.sparkContext.setCheckpointDir(local)

@@ -61,10 +61,10 @@ def fingerprint(df: DataFrame, *parts: str) -> str:
 
 
 def stored(spark: SparkSession, path: str, build: Callable[[], DataFrame]) -> DataFrame:
-    """The small table at ``path``, built and committed first if it is not
-    there yet (see :func:`commit_once`: a reader never sees a half-written
-    table and two writers cannot mix)."""
-    if commit_once(spark, path, lambda staging: build().coalesce(1).write.parquet(staging)):
+    """The table at ``path``, built and committed first if it is not there yet
+    (see :func:`commit_once`: a reader never sees a half-written table and two
+    writers cannot mix).  It is written in as many files as its size needs."""
+    if commit_once(spark, path, lambda staging: build().hint("rebalance").write.parquet(staging)):
         LOG.info("stored %s", path)
     return spark.read.parquet(path)
 
