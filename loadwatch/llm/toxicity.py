@@ -31,13 +31,17 @@ CLEAR = 3.0
 
 @dataclass
 class Model:
-    words: kneser_ney.WordModels
+    """One model for each half of the sample, so that a text is judged just as
+    those that the weights were fitted on: by models of half as many texts."""
+
+    halves: list[kneser_ney.WordModels]
     centre: np.ndarray
     spread: np.ndarray
     weights: np.ndarray
 
     def scores(self, text: words.Words) -> np.ndarray:
-        signs = (_signs(text, self.words) - self.centre) / self.spread
+        signs = sum(_signs(text, half) for half in self.halves) / len(self.halves)
+        signs = (signs - self.centre) / self.spread
         return 1 / (1 + np.exp(-(signs @ self.weights[1:] + self.weights[0])))
 
 
@@ -76,11 +80,6 @@ class _Counted:
         self.sizes.append(end - start)
         self.letters.append(text.data[_ranges(start, end)])
 
-    def take(self, other: _Counted) -> None:
-        """Add what another has counted in other texts."""
-        for mine, more in zip(vars(self).values(), vars(other).values()):
-            mine += more
-
     def models(self) -> kneser_ney.WordModels:
         keys, first, of = np.unique(np.concatenate(self.keys), return_index=True, return_inverse=True)
         counts = np.concatenate(self.counts)
@@ -97,30 +96,24 @@ def _ranges(start: np.ndarray, end: np.ndarray) -> np.ndarray:
 
 def fit(sample: pa.Table) -> Model:
     """Fit on ``text`` and ``label`` (0 or 1).  Each half of the sample is
-    judged by models of the other half to fit the logistic function; the final
-    models use both."""
+    judged by models of the other half to fit the logistic function."""
     batches = [part for batch in sample.to_batches() for part in words.slices(batch)]
     halves = [_Counted(), _Counted()]
-    for i, batch in enumerate(batches):
+    for batch in batches:
         for half in (0, 1):
             part = batch.take(pa.array(np.arange(half, len(batch), 2)))
             text, label = words.split(part.column("text")), part.column("label").to_numpy()
             if len(text.start):
                 halves[half].add(text, label)
+    models = [half.models() if half.keys else kneser_ney.WordModels.empty() for half in halves]
     signs, labels = [np.zeros((0, 4))], [np.zeros(0)]
     if all(half.keys for half in halves):
-        models = [half.models() for half in halves]
         for batch in batches:
             for half in (0, 1):
                 part = batch.take(pa.array(np.arange(half, len(batch), 2)))
                 signs.append(_signs(words.split(part.column("text")), models[1 - half]))
                 labels.append(part.column("label").to_numpy())
-        del models  # The final models need the memory.
-    centre, spread, weights = _logistic(np.concatenate(signs), np.concatenate(labels))
-    whole = _Counted()
-    for half in halves:
-        whole.take(half)
-    return Model(whole.models() if whole.keys else kneser_ney.WordModels.empty(), centre, spread, weights)
+    return Model(models, *_logistic(np.concatenate(signs), np.concatenate(labels)))
 
 
 def _logistic(x: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
