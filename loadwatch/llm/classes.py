@@ -1,14 +1,21 @@
 """Language-model scores by a Brown class-based trigram model.
 
-Exchange clustering assigns every word to a class so that classes predict each
+Clustering assigns every training word to a class so that classes predict each
 other well.  A text's probability is the product, over its words and a closing
 token, of the class's probability after the two classes before it and the
 word's probability within its class.
 
-Words frequent enough to be at most ``COMMON`` in number are clustered each for
-itself; all others, and words never seen, move in groups that share an ending.
-Counts of all words are exact: those of at most ``FREQUENT`` frequent words are
-sent to every task, the rest are joined.
+Words are clustered in three steps, the frequent ones first:
+
+* Those that make up at least 1/``COMMON`` of all tokens exchange classes in
+  several rounds, in which all others move in groups that share an ending.
+* Those that make up at least 1/``FREQUENT`` then choose the class that fits
+  their neighbours best.  Every task knows the classes of all these words.
+* All others choose likewise.  Their classes stay in a Spark table, which is
+  joined to the texts' words.  As a neighbour of another word, such a word
+  counts as a member of its ending's class.
+
+Words never seen in training belong to the class of their ending.
 """
 
 from __future__ import annotations
@@ -141,15 +148,16 @@ def exchange(near: np.ndarray, classes: np.ndarray, chosen: np.ndarray) -> np.nd
     return classes
 
 
-def _cluster(pairs: DataFrame, units: int) -> np.ndarray:
-    """A class for each unit, from counts of neighbouring units.  Spark sums
-    the counts by class in every round; the sums are bounded by the number of
-    units and classes."""
+def _cluster(pairs: DataFrame, units: int) -> tuple[np.ndarray, np.ndarray]:
+    """A class for each unit, from counts of neighbouring units, and how often
+    each class follows each other one.  Spark sums the counts by class in every
+    round; the sums are bounded by the number of units and classes."""
     spark = pairs.sparkSession
     random = np.random.default_rng(1)
     classes = 1 + np.arange(units) % (CLASSES - 1)
     classes[0] = 0
-    for _ in range(ROUNDS):
+
+    def neighbours() -> np.ndarray:
         known = spark.createDataFrame(
             pa.table({"unit": pa.array(np.arange(units)), "class": pa.array(classes)})
         )
@@ -163,9 +171,127 @@ def _cluster(pairs: DataFrame, units: int) -> np.ndarray:
         sums = sides[0].unionByName(sides[1]).toArrow()
         near = np.zeros((2, units, CLASSES))
         near[tuple(sums.column(c).to_numpy() for c in ("side", "own", "class"))] = sums.column("n").to_numpy()
+        return near
+
+    for _ in range(ROUNDS):
         # Half of the units stand still, so that neighbours do not swap places for ever.
-        classes = exchange(near, classes, 1 + random.permutation(units - 1)[: units // 2])
-    return classes
+        classes = exchange(neighbours(), classes, 1 + random.permutation(units - 1)[: units // 2])
+    table = np.zeros((CLASSES, CLASSES))
+    np.add.at(table, classes, neighbours()[0])
+    return classes, table
+
+
+@dataclass
+class Lexicon:
+    """Classes of the words that every task knows (``keys``, sorted), and of
+    the endings of all others."""
+
+    keys: np.ndarray
+    classes: np.ndarray
+    endings: np.ndarray
+
+    def sequence(self, text: words.Words) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Each word's key, its place in ``keys`` (or -1) and its position in
+        the class sequence of all texts, and that sequence.  Each text is opened
+        by two closing tokens and ended by one, all of class 0."""
+        keys = _keys(text)
+        known = _lookup(self.keys, keys)
+        position = np.arange(len(keys)) + 3 * text.doc + 2
+        of = np.zeros(len(keys) + 3 * (len(text.offsets) - 1), np.int64)
+        of[position] = self.endings[keys & (ENDINGS - 1)]
+        of[position[known >= 0]] = self.classes[known[known >= 0]]
+        return keys, known, position, of
+
+
+def best_classes(near: np.ndarray, table: np.ndarray) -> np.ndarray:
+    """The class of each word that raises the likelihood of the class sequence
+    most.  A row of ``near`` holds how often the word follows each class, then
+    how often it precedes each; ``table``, how often classes follow each other.
+    The words are too rare to change the table noticeably."""
+    logs = np.log(table + ADDED)
+    first, second = (np.log(table.sum(axis=side) + ADDED * CLASSES) for side in (1, 0))
+    gain = near @ np.concatenate([logs - second, logs.T - first])
+    gain[:, 0] = -np.inf
+    return np.argmax(gain, axis=1)
+
+
+def _whole_words(batches: Iterator[pa.RecordBatch]) -> Iterator[list[np.ndarray]]:
+    """Columns of rows sorted by the first one, cut only where it changes."""
+    held: list[np.ndarray] = []
+    for batch in batches:
+        new = [column.to_numpy(zero_copy_only=False) for column in batch.columns]
+        held = [np.concatenate(both) for both in zip(held, new)] if held else new
+        if len(held[0]):
+            cut = np.searchsorted(held[0], held[0][-1])
+            if cut:
+                yield [column[:cut] for column in held]
+                held = [column[cut:] for column in held]
+    if held and len(held[0]):
+        yield held
+
+
+def _choose(texts: DataFrame, lexicon: Lexicon, table: np.ndarray, wanted: np.ndarray | None = None) -> DataFrame:
+    """Let words outside the lexicon (only those in ``wanted``, if given) choose
+    their classes.
+
+    Returns ``code, class, n`` for each word, and rows without ``code`` that
+    say how often (``n``) such words of a class follow a ``context``, the two
+    classes before them."""
+
+    def occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in words.slices(batch):
+                keys, known, position, of = lexicon.sequence(words.split(part.column("text")))
+                new = known < 0 if wanted is None else (known < 0) & (_lookup(wanted, keys) >= 0)
+                at = position[new]
+                around = (of[at - 2] * CLASSES + of[at - 1]) * CLASSES + of[at + 1]
+                yield pa.RecordBatch.from_arrays([pa.array(keys[new]), pa.array(around.astype(np.int32))], ["code", "around"])
+
+    def chosen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        cells = np.zeros(CLASSES**3, np.int64)
+        names = ["code", "class", "n", "context"]
+        for code, around, n in _whole_words(batches):
+            found, word = np.unique(code, return_inverse=True)
+            size = 2 * CLASSES
+            before, after = around // CLASSES % CLASSES, around % CLASSES + CLASSES
+            near = np.bincount(
+                np.concatenate([word * size + before, word * size + after]), np.tile(n, 2), len(found) * size
+            ).reshape(-1, size)
+            classes = best_classes(near, table)
+            np.add.at(cells, around // CLASSES * CLASSES + classes[word], n)
+            total = near[:, :CLASSES].sum(axis=1).astype(np.int64)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(found), pa.array(classes.astype(np.int32)), pa.array(total), pa.nulls(len(found), pa.int32())], names
+            )
+        some = np.flatnonzero(cells)
+        context, of = np.divmod(some.astype(np.int32), CLASSES)
+        yield pa.RecordBatch.from_arrays(
+            [pa.nulls(len(some), pa.int64()), pa.array(of), pa.array(cells[some]), pa.array(context)], names
+        )
+
+    # Once dealt by word, the rows are counted and sorted without another shuffle.
+    rows = texts.mapInArrow(occurrences, "code bigint, around int").repartition("code")
+    counted = rows.groupBy("code", "around").agg(F.count("*").alias("n")).sortWithinPartitions("code")
+    return saved(counted.mapInArrow(chosen, "code bigint, class int, n bigint, context int"))
+
+
+def _known_transitions(texts: DataFrame, lexicon: Lexicon) -> np.ndarray:
+    """How often each class follows two others, over closing tokens and the words of the lexicon."""
+
+    def triples(text: words.Words) -> np.ndarray:
+        _, known, position, of = lexicon.sequence(text)
+        at = np.concatenate([position[known >= 0], _closing(text)])
+        return (of[at - 2] * CLASSES + of[at - 1]) * CLASSES + of[at]
+
+    found = _tallied(texts, triples).toArrow()
+    table = np.zeros(CLASSES**3)
+    table[found.column("code").to_numpy()] = found.column("n").to_numpy()
+    return table.reshape(CLASSES, CLASSES, CLASSES)
+
+
+def _closing(text: words.Words) -> np.ndarray:
+    """The position of each text's closing token in the class sequence."""
+    return np.cumsum(text.counts() + 3) - 1
 
 
 def _transitions(counts: np.ndarray) -> np.ndarray:
@@ -182,40 +308,30 @@ def _transitions(counts: np.ndarray) -> np.ndarray:
 
 @dataclass
 class Model:
-    common: np.ndarray
-    classes: np.ndarray
-    transitions: np.ndarray
-    emission: np.ndarray
-    frequent: np.ndarray
+    """``steps`` holds the log10 probability of each class after two others,
+    less the divisor of a word's share in that class; ``counts`` is aligned with
+    the words of the lexicon."""
+
+    lexicon: Lexicon
+    steps: np.ndarray
     counts: np.ndarray
     texts: int
     tokens: int
     distinct: int
 
-    def class_scores(self, text: words.Words) -> np.ndarray:
-        """log10 probability of each text's classes, with the divisor of each
-        word's share in its class."""
-        sequence, begin = _unit_sequence(text, self.common)
-        of = self.classes[sequence]
-        steps = np.zeros(len(of) + 1)
-        if len(of):
-            steps[3:] = np.cumsum(self.transitions[of[:-2], of[1:-1], of[2:]] - self.emission[of[2:]])
-        end = np.append(begin[1:], len(of))
-        return steps[end] - steps[begin + 2]
-
 
 def fit(texts: DataFrame) -> tuple[Model, DataFrame]:
-    """The model of a table's ``text`` and the exact counts of its less
-    frequent words (``code``, ``n``)."""
+    """The model of a table's ``text``, and the counts and classes of its less
+    frequent words (``code``, ``class``, ``n``)."""
     counts = saved(_tallied(texts, _keys))
     number, total, distinct = texts.count(), *counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     tokens = total + number
     frequent = counts.where(F.col("n") * FREQUENT >= tokens).orderBy("code").toArrow()
     keys, often = frequent.column("code").to_numpy(), frequent.column("n").to_numpy()
-    common = keys[often * COMMON >= tokens]
+    common = often * COMMON >= tokens
 
     def neighbours(text: words.Words) -> np.ndarray:
-        sequence, begin = _unit_sequence(text, common)
+        sequence, begin = _unit_sequence(text, keys[common])
         inner = np.ones(len(sequence), bool)
         inner[begin] = inner[begin + 1] = False
         at = np.flatnonzero(inner)
@@ -226,32 +342,29 @@ def fit(texts: DataFrame) -> tuple[Model, DataFrame]:
             F.shiftright("code", 20).alias("a"), F.col("code").bitwiseAND((1 << 20) - 1).alias("b"), "n"
         )
     )
-    units = 1 + ENDINGS + len(common)
-    classes = _cluster(pairs, units)
-
-    def triples(text: words.Words) -> np.ndarray:
-        sequence, begin = _unit_sequence(text, common)
-        of = classes[sequence]
-        last = np.ones(len(of), bool)
-        last[begin] = last[begin + 1] = False
-        at = np.flatnonzero(last)
-        return (of[at - 2] * CLASSES + of[at - 1]) * CLASSES + of[at]
-
-    found = _tallied(texts, triples).toArrow()
-    table = np.zeros(CLASSES**3)
-    table[found.column("code").to_numpy()] = found.column("n").to_numpy()
-    table = table.reshape(CLASSES, CLASSES, CLASSES)
-    # Distinct words of each class, for the share of words never seen.
-    kinds = np.zeros(ENDINGS)
-    groups = counts.groupBy(F.col("code").bitwiseAND(ENDINGS - 1).alias("group")).count().toArrow()
-    kinds[groups.column("group").to_numpy()] = groups.column("count").to_numpy()
-    kinds -= np.bincount(common & (ENDINGS - 1), minlength=ENDINGS)
-    distinct_of = np.bincount(classes[1 : ENDINGS + 1], weights=kinds, minlength=CLASSES)
-    distinct_of += np.bincount(classes[ENDINGS + 1 :], minlength=CLASSES)
-    emission = np.log10(table.sum(axis=(0, 1)) + ADDED * (distinct_of + 1))
+    units, table = _cluster(pairs, 1 + ENDINGS + int(common.sum()))
+    endings = units[1 : ENDINGS + 1]
+    first = Lexicon(keys[common], units[ENDINGS + 1 :], endings)
+    second = _choose(texts, first, table, keys[~common]).where("code is not null").orderBy("code").toArrow()
+    classes = np.zeros(len(keys), np.int64)
+    classes[common], classes[~common] = first.classes, second.column("class").to_numpy()
+    lexicon = Lexicon(keys, classes, endings)
+
+    table = _known_transitions(texts, lexicon)
+    others = _choose(texts, lexicon, table.sum(axis=0))
+    rare = others.where("code is not null").select("code", "class", "n")
+    cells = others.where("code is null").groupBy("context", "class").agg(F.sum("n").alias("n")).toArrow()
+    context, of = cells.column("context").to_numpy(), cells.column("class").to_numpy()
+    table[context // CLASSES, context % CLASSES, of] += cells.column("n").to_numpy()
+
+    kinds = np.bincount(classes, minlength=CLASSES)
+    for row in rare.groupBy("class").count().collect():
+        kinds[row["class"]] += row["count"]
+    # A class keeps a share for one word never seen.
+    emission = np.log10(table.sum(axis=(0, 1)) + ADDED * (kinds + 1))
     emission[0] = 0.0
-    model = Model(common, classes, _transitions(table), emission, keys, often, number, tokens, distinct + (number > 0))
-    return model, counts.where(F.col("n") * FREQUENT < tokens)
+    model = Model(lexicon, _transitions(table) - emission, often, number, tokens, distinct + (number > 0))
+    return model, rare
 
 
 def score_texts(documents: DataFrame, folds: int = 10) -> DataFrame:
@@ -275,11 +388,18 @@ def score_texts(documents: DataFrame, folds: int = 10) -> DataFrame:
             for part in words.slices(batch):
                 text = words.split(part.column("text"))
                 docs = len(part)
-                keys = _keys(text)
-                at = _lookup(known.frequent, keys)
+                keys, at, position, of = known.lexicon.sequence(text)
                 here = at >= 0
                 logs = np.log10(known.counts[at[here]] + ADDED)
-                of_doc, of_word, times = _per_text(text.doc[~here], keys[~here])
+                step = np.zeros(len(of))
+                step[2:] = known.steps[of[:-2], of[1:-1], of[2:]]
+                class_score = np.bincount(text.doc[here], step[position[here]], docs) + step[_closing(text)]
+                before = position[~here]
+                (of_doc, of_word, context), times = _distinct(
+                    text.doc[~here], keys[~here], of[before - 2] * CLASSES + of[before - 1]
+                )
+                # What a word counts if training never saw it.
+                unseen = known.steps.reshape(-1, CLASSES)[context, known.lexicon.endings[of_word & (ENDINGS - 1)]]
                 row = np.concatenate([np.arange(docs), of_doc])
                 none = np.zeros(len(of_doc))
                 columns = {
@@ -290,7 +410,8 @@ def score_texts(documents: DataFrame, folds: int = 10) -> DataFrame:
                     "n_tokens": pa.array(np.concatenate([text.counts() + 1, none]).astype(np.int64)),
                     "n_known": pa.array(np.concatenate([np.bincount(text.doc[here], minlength=docs), none]).astype(np.int64)),
                     "logs": pa.array(np.concatenate([np.bincount(text.doc[here], weights=logs, minlength=docs), none])),
-                    "class_score": pa.array(np.concatenate([known.class_scores(text), none])),
+                    "class_score": pa.array(np.concatenate([class_score, unseen])),
+                    "context": pa.array(np.concatenate([np.full(docs, -1), context]).astype(np.int32)),
                     "doc_id": pa.array([*part.column("doc_id").to_pylist(), *[None] * len(of_doc)], part.schema.field("doc_id").type),
                     "held_out": pa.array([*part.column("held_out").to_pylist(), *[None] * len(of_doc)], pa.bool_()),
                 }
@@ -299,14 +420,20 @@ def score_texts(documents: DataFrame, folds: int = 10) -> DataFrame:
     kind = documents.schema["doc_id"].dataType.simpleString()
     rows = inputs.withColumn("row", F.monotonically_increasing_id()).mapInArrow(
         judged,
-        "row bigint, code bigint, times bigint, n_tokens bigint, n_known bigint, logs double, class_score double, "
+        "row bigint, code bigint, times bigint, n_tokens bigint, n_known bigint, logs double, class_score double, context int, "
         f"doc_id {kind}, held_out boolean",
     )
     count = F.coalesce("n", F.lit(0))
     base = np.log10(model.tokens + ADDED * (model.distinct + 1))
     end = float(np.log10(model.texts + ADDED))
+    # One row for each pair of classes, so always small.
+    steps = spark.createDataFrame(
+        pa.table({"context": pa.array(np.arange(CLASSES**2, dtype=np.int32)), "steps": list(model.steps.reshape(-1, CLASSES))})
+    )
+    of_word = F.col("times") * F.coalesce(F.get("steps", F.col("class")), F.col("class_score"))
     sums = (
         rows.join(rare.hint("shuffle_hash"), "code", "left")
+        .join(F.broadcast(steps), "context", "left")
         .groupBy("row")
         .agg(
             F.max("doc_id").alias("doc_id"),
@@ -314,7 +441,7 @@ def score_texts(documents: DataFrame, folds: int = 10) -> DataFrame:
             F.sum("n_tokens").alias("n_tokens"),
             F.sum(F.col("n_known") + F.when(count > 0, F.col("times")).otherwise(0)).alias("n_known"),
             F.sum(F.col("logs") + F.col("times") * F.log10(count + ADDED)).alias("logs"),
-            F.sum("class_score").alias("class_score"),
+            F.sum(F.when(F.col("context") < 0, F.col("class_score")).otherwise(of_word)).alias("class_score"),
         )
     )
     return sums.select(
@@ -329,14 +456,14 @@ def score_texts(documents: DataFrame, folds: int = 10) -> DataFrame:
     )
 
 
-def _per_text(doc: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct pairs of text and word, with how often each occurs."""
-    order = np.lexsort((keys, doc))
-    doc, keys = doc[order], keys[order]
-    fresh = np.ones(len(doc), bool)
-    fresh[1:] = (doc[1:] != doc[:-1]) | (keys[1:] != keys[:-1])
+def _distinct(*columns: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
+    """Distinct rows of equally long columns, with how often each occurs."""
+    order = np.lexsort(columns)
+    columns = [column[order] for column in columns]
+    fresh = np.ones(len(order), bool)
+    fresh[1:] = np.any([column[1:] != column[:-1] for column in columns], axis=0)
     at = np.flatnonzero(fresh)
-    return doc[at], keys[at], np.diff(np.append(at, len(doc)))
+    return [column[at] for column in columns], np.diff(np.append(at, len(order)))
 
 
 def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -8,9 +8,10 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from loadwatch.llm import classes
+from loadwatch.llm import classes, words
 
 
 def plain(rows):
@@ -43,6 +44,73 @@ def test_base_counts_are_exact(spark, monkeypatch, frequent):
     assert classes.score_texts(df.limit(0)).count() == 0
 
 
+def discounted(counts, context, of):
+    """Probability of class ``of`` after the classes of ``context``, from counts by context."""
+    size = classes.CLASSES
+    here = counts[len(context)].get(context, Counter())
+    total = sum(here.values())
+    if not context:
+        return (here[of] + 0.1) / (total + 0.1 * size)
+    lower = discounted(counts, context[1:], of)
+    return max(here[of] - 0.5, 0) / total + 0.5 * len(here) / total * lower if total else lower
+
+
+@pytest.mark.parametrize("common, frequent", [(1 << 13, 1 << 20), (20, 1 << 20), (20, 60)])
+def test_scores_follow_from_the_classes(spark, monkeypatch, common, frequent):
+    """Every training word has one class, and scores are those of a plain
+    computation with these classes, whichever step chose them."""
+    monkeypatch.setattr(classes, "COMMON", common)
+    monkeypatch.setattr(classes, "FREQUENT", frequent)
+    rng = np.random.default_rng(7)
+    # Made-up texts of frequent and rare words, some of them only in held-out texts.
+    rows = [(i, " ".join(f"w{int(x)}" for x in rng.zipf(1.5, 12) % 500)) for i in range(60)] + ODD[2:6]
+    df = spark.createDataFrame(rows, "doc_id bigint, text string")
+    cut = [(i, zlib.crc32(str(i).encode()) % 10 == 0, re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), t or ""))) for i, t in rows]
+    training = [tokens for _, held, tokens in cut if not held]
+    model, rare = classes.fit(df.where(classes.fold("doc_id", 10) != 0).select("text"))
+    of = dict(zip(model.lexicon.keys.tolist(), model.lexicon.classes.tolist()))
+    near = dict(of)
+    for row in rare.collect():
+        assert row.code not in of
+        of[row.code] = row["class"]
+    key = {w: int(classes._keys(words.split(pa.array([w])))[0]) for _, _, tokens in cut for w in tokens}
+    counts = Counter(key[w] for tokens in training for w in tokens)
+    assert set(counts) == set(of) and 0 not in of.values()
+
+    def ending(w):
+        return int(model.lexicon.endings[key[w] % classes.ENDINGS])
+
+    def steps(tokens):
+        context = (0, 0)
+        for w in [*tokens, None]:
+            yield context, 0 if w is None else of.get(key[w], ending(w)), w
+            context = context[1], 0 if w is None else near.get(key[w], ending(w))
+
+    table = [{}, {}, {}]
+    size, kinds = Counter(), Counter(of.values())
+    for tokens in training:
+        for context, c, _ in steps(tokens):
+            size[c] += 1
+            for n in range(3):
+                table[n].setdefault(context[2 - n :], Counter())[c] += 1
+    want = Counter()
+    for doc_id, _, tokens in cut:
+        score = 0.0
+        for context, c, w in steps(tokens):
+            score += math.log10(discounted(table, context, c))
+            if w is not None:
+                score += math.log10((counts[key[w]] + 0.1) / (size[c] + 0.1 * (kinds[c] + 1)))
+        want[doc_id, round(score, 6)] += 1
+    assert Counter((r.doc_id, round(r.score, 6)) for r in classes.score_texts(df).collect()) == want
+
+
+def test_rare_words_join_the_class_that_keeps_their_neighbours():
+    table = np.zeros((4, 4))
+    table[1, 2] = table[2, 3] = table[3, 1] = 50.0
+    near = np.array([[0, 1, 0, 0, 0, 0, 0, 1], [0, 0, 2, 0, 0, 2, 0, 0]])
+    assert classes.best_classes(near, table).tolist() == [2, 3]
+
+
 def test_transitions_add_up_to_one():
     counts = np.random.default_rng(0).poisson(0.2, (classes.CLASSES,) * 3)
     assert np.allclose((10.0 ** classes._transitions(counts)).sum(axis=-1), 1)
