@@ -15,16 +15,19 @@ def components(links: DataFrame) -> DataFrame:
     neighbours of each node at the smallest one among them, first the larger
     and then the smaller neighbours; the links become stars in a number of
     rounds that grows with the logarithm of the longest path.  No node's
-    neighbours are ever gathered: only their minimum is."""
+    neighbours are ever gathered: only their minimum is.  Minima are written
+    before they are joined, as Spark splits a node with very many links among
+    tasks only if both sides of the join come straight from a shuffle."""
     stars = saved(
         links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
     )
     state = _state(stars)
     while True:
         both = stars.unionByName(stars.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        least = both.groupBy("a").agg(F.least("a", F.min("b")).alias("root"))
-        larger = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("root").alias("b")).distinct()
-        least = larger.groupBy("a").agg(F.min("b").alias("root"))
+        least = saved(both.groupBy("a").agg(F.least("a", F.min("b")).alias("root")))
+        larger = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("root").alias("b"))
+        larger = saved(larger.distinct())
+        least = saved(larger.groupBy("a").agg(F.min("b").alias("root")))
         moved = larger.join(least, "a").where("b > root").select(F.col("b").alias("a"), F.col("root").alias("b"))
         stars = saved(moved.unionByName(least.withColumnRenamed("root", "b")).distinct())
         before, state = state, _state(stars)

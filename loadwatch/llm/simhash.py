@@ -169,7 +169,8 @@ def near_copies(documents: DataFrame, shingle: int = SHINGLE, radius: int = RADI
     distinct = saved(prints.groupBy("print").agg(F.min("doc_id").alias("first")))
     roots = components(near_links(distinct, radius)).withColumnRenamed("node", "print")
     rooted = distinct.join(roots, "print", "left").withColumn("root", F.coalesce("root", "print"))
-    lowest = rooted.groupBy("root").agg(F.min("first").alias("component_id"))
+    # Written first, so that Spark can split a very large group in the join.
+    lowest = saved(rooted.groupBy("root").agg(F.min("first").alias("component_id")))
     groups = rooted.join(lowest, "root").select("print", "component_id")
     return prints.join(groups, "print").select(
         "doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id"
