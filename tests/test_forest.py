@@ -106,6 +106,23 @@ def test_online_answers_follow_the_request_shape(spark, data_dir, monkeypatch):
             assert all(p is None or 0 < p < 20000 for p in g.predictions)
 
 
+def test_rescoring_compares_each_complete_pair_with_its_logged_prediction(spark, data_dir, monkeypatch):
+    import loadwatch.plans.online as online
+
+    d = os.path.join(data_dir, "sf0.001")
+    small = fit_forest(training_rows(spark, d), ForestParams(num_trees=3, max_depth=4, name="rescore-test"))
+    monkeypatch.setattr(online, "demand_model", lambda *args, **kwargs: small)
+    got = {(r.deployment, r.day): r for r in online.rescore_captured_inputs(spark, d).collect()}
+    pairs = online.correlate_inputs_outputs(spark, d).dropna(subset=[*FEATURES, "prediction"])
+    rows = score(small, pairs.withColumnRenamed("prediction", "logged")).toPandas()
+    groups = dict(list(rows.groupby(["deployment", "day"])))
+    assert groups and set(got) == set(groups)
+    for key, group in groups.items():
+        assert got[key].n_rows == len(group)
+        assert got[key].mean_abs_diff == pytest.approx((group["prediction"] - group["logged"]).abs().mean())
+        assert got[key].mean_logged == pytest.approx(group["logged"].mean())
+
+
 def test_groups_of_trees_score_like_the_whole_forest(spark, fitted, monkeypatch):
     from loadwatch.operators import forest
 
