@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from loadwatch.session import configure, work_path
 from loadwatch.sources.tables import read_table
 
+
 def open_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """A table below ``tables_dir``, in a configured session."""
     return read_table(configure(spark), tables_dir, name)
@@ -29,12 +30,14 @@ def marks(labels: DataFrame, label: str) -> DataFrame:
 
 
 def labelled_sample(
-    documents: DataFrame, labels: DataFrame, rows: int, longest: int = 20_000, folds: int = 5
+    documents: DataFrame, labels: DataFrame, rows: int, characters: int = 64_000_000, folds: int = 5
 ) -> pa.Table:
-    """At most ``rows`` labelled texts for fitting a classifier, chosen by a
-    hash of their id, without fold 0 (held out) and without texts of more than
-    ``longest`` characters, so that the result fits in memory.  ``labels`` has
-    ``doc_id`` and ``label``; of contradictory labels the highest counts."""
+    """At most ``rows`` labelled texts of together at most ``characters`` for
+    fitting a classifier, so that the result fits in memory.  Whole texts of
+    any length are taken in the order of a hash of their id, without fold 0
+    (held out); one that no longer fits is passed over.  ``labels`` has
+    ``doc_id`` and ``label``; of contradictory labels the highest counts, of
+    repeated documents the smallest text."""
     chosen = (
         labels.where(fold("doc_id", folds) != 0)
         .groupBy("doc_id")
@@ -42,9 +45,22 @@ def labelled_sample(
         .orderBy(F.xxhash64("doc_id"), "doc_id")
         .limit(rows)
     )
-    # At most ``rows`` pairs of numbers, so that the texts need no shuffle.
-    texts = documents.where(F.coalesce(F.length("text"), F.lit(0)) <= longest)
-    return texts.join(F.broadcast(chosen), "doc_id").select(F.coalesce("text", F.lit("")).alias("text"), chosen["label"]).toArrow()
+    # At most ``rows`` pairs of numbers, so that only their own texts are shuffled.
+    texts = saved(
+        documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+        .join(F.broadcast(chosen), "doc_id")
+        .groupBy("doc_id", "label")
+        .agg(F.min("text").alias("text"))
+    )
+    sizes = texts.select("doc_id", F.length("text").alias("size")).orderBy(F.xxhash64("doc_id"), "doc_id")
+    left, long = characters, []
+    for row in sizes.collect():
+        if row["size"] <= left:
+            left -= row["size"]
+        else:
+            long.append(row["doc_id"])
+    fitting = texts.where(~F.col("doc_id").isin(long)) if long else texts
+    return fitting.orderBy(F.xxhash64("doc_id"), "doc_id").select("text", "label").toArrow()
 
 
 def saved(df: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 
 from loadwatch.llm import kneser_ney, quality, toxicity
+from loadwatch.llm.common import labelled_sample
 
 PLAIN = [f"{a}{b}{c}" for a in ("mar", "sol", "ten", "vil") for b in ("a", "o", "i") for c in ("den", "ris", "lum")]
 MARKED = [f"{a}{b}" for a in ("zgr", "krax", "vrok") for b in ("ug", "azz", "ott")]
@@ -63,3 +64,18 @@ def test_word_likelihoods_add_up_and_share_their_backoff():
     # Worked out by hand: 4.25 of 9 texts, and 2.25 of 9 times a share of 5 in 19.
     assert likelihoods[0, 0] == pytest.approx(4.25 / 9 + 2.25 / 9 * 5 / 19)
     assert np.allclose(kneser_ney.word_likelihoods(counts * [1, 0])[:, 1], counts[:, 0] / 9)
+
+
+def test_samples_hold_long_texts_whole_and_repeated_documents_once(spark):
+    rows = [(i, "marden " * (30_000 if i == 3 else 2)) for i in range(40)] + [(7, "ablum")] * 500 + [(8, None), (None, "x")]
+    documents = spark.createDataFrame(rows, "doc_id bigint, text string")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(40)], "doc_id bigint, label int")
+    fitted = [i for i in range(40) if crc32(str(i).encode()) % 5]
+    assert {3, 7, 8} <= set(fitted)
+    whole = labelled_sample(documents, labels, 100).to_pylist()
+    assert len(whole) == len(fitted)
+    assert {"text": "marden " * 30_000, "label": 1} in whole and {"text": "ablum", "label": 1} in whole
+    short = labelled_sample(documents, labels, 100, characters=2_000).to_pylist()
+    assert len(short) == len(fitted) - 1 and max(len(r["text"]) for r in short) == 14
+    assert labelled_sample(documents, labels, 5).num_rows == 5
+    assert labelled_sample(documents, labels.limit(0), 5).num_rows == 0
