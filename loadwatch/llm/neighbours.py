@@ -4,13 +4,14 @@ Every vector is centred, scaled to length one, rotated at random and reduced to
 the signs of its components.  With two stored scalars - the length, and how well
 the code agrees with the vector - the packed bits give an unbiased estimate of
 an inner product and a bound on its error.  A search estimates all products of a
-block of vectors, keeps those whose upper bound reaches the best lower bounds,
-and ranks these by their exact products.
+block of vectors and computes the exact ones of the best estimates.  Only vectors
+whose upper bound reaches the last of these are ranked by their exact products.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -19,8 +20,15 @@ from pyspark.sql import functions as F
 
 from loadwatch.llm.common import open_table, saved
 
-BLOCK = 2_048
-"""Vectors in one block of the index, and of the queries, on average."""
+BLOCK = 1 << 19
+"""Components in one block of the index, on average: 8,192 vectors of 64.  Every
+query is sent once to each block."""
+
+ASKED = 1 << 17
+"""Components in one block of queries, on average."""
+
+LEADING = 4
+"""Times the wanted number of best estimates that are computed exactly first."""
 
 HELD = 64
 """Blocks of queries for which a task merges what it finds in several blocks of
@@ -30,6 +38,7 @@ CONFIDENCE = 3.0
 """Standard deviations covered by the error bound of an estimate."""
 
 
+@lru_cache(maxsize=4)
 def _rotation(size: int) -> np.ndarray:
     return np.linalg.qr(np.random.default_rng(size).standard_normal((size, size)))[0]
 
@@ -54,8 +63,9 @@ def _blocks(vectors: DataFrame, number: int) -> DataFrame:
     )
 
 
-def _number(vectors: DataFrame) -> int:
-    return max(1, -(-vectors.count() // BLOCK))
+def _number(vectors: DataFrame, components: int) -> int:
+    """Blocks of ``components`` each that the vectors fill."""
+    return max(1, -(-(vectors.agg(F.sum(F.size("embedding"))).first()[0] or 0) // components))
 
 
 def build_index(vectors: DataFrame) -> DataFrame:
@@ -90,7 +100,7 @@ def build_index(vectors: DataFrame) -> DataFrame:
                     }
                 )
 
-    blocks = _blocks(vectors, _number(vectors))
+    blocks = _blocks(vectors, _number(vectors, BLOCK))
     kinds = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in blocks.schema)
     return blocks.mapInArrow(
         encoded, f"{kinds}, codes binary, lengths array<double>, agreements array<double>, centre array<double>"
@@ -110,17 +120,21 @@ def _search(block: dict, queries: np.ndarray, query_ids: np.ndarray, k: int) ->
     slack = np.sqrt(np.maximum(1 - agreement**2, 0)) / agreement / np.sqrt(max(size - 1, 1)) * CONFIDENCE * length
     scale = length / agreement / np.sqrt(size)
     turned = queries @ _rotation(size)
-    for low in range(0, len(queries), 256):
-        part = slice(low, low + 256)
+    lead = min(len(ids), LEADING * k)
+    for low in range(0, len(queries), 128):
+        part = slice(low, low + 128)
         estimate = (turned[part].astype(np.float32) @ signs.T) * scale + (queries[part] @ centre)[:, None]
-        error = np.linalg.norm(queries[part], axis=1)[:, None] * slack
-        own = query_ids[part, None] == ids[None, :]
-        lower = np.where(own, -np.inf, estimate - error)
-        floor = np.partition(lower, -k, axis=1)[:, -k] if len(ids) > k else np.full(len(lower), -np.inf)
-        near = (estimate + error >= floor[:, None]) & ~own
+        estimate[query_ids[part, None] == ids[None, :]] = -np.inf
+        first = np.argpartition(-estimate, lead - 1, axis=1)[:, :lead]
+        upper = estimate + np.linalg.norm(queries[part], axis=1)[:, None] * slack
         for i, query in enumerate(queries[part]):
-            at = np.flatnonzero(near[i])
             # Summed row by row, so that equal vectors have equal scores.
+            scores = (vectors[first[i]] * query).sum(axis=1)
+            scores[ids[first[i]] == query_ids[low + i]] = -np.inf
+            floor = np.partition(scores, -k)[-k] if lead > k else -np.inf
+            near = upper[i] >= floor
+            near[first[i]] = True
+            at = np.flatnonzero(near & (ids != query_ids[low + i]))
             scores = (vectors[at] * query).sum(axis=1)
             best = _best(scores, ids[at], k)
             yield low + i, ids[at][best], scores[best]
@@ -145,7 +159,7 @@ def nearest(index: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
 
     Returns ``query_id, rank`` (from 1), ``vec_id, score``; ties go to the
     smaller ``vec_id``.  Queries meet vectors of their own length only."""
-    asked = _blocks(queries, _number(queries)).select(
+    asked = _blocks(queries, _number(queries, ASKED)).select(
         "size", F.col("block").alias("query_block"), F.col("ids").alias("query_ids"), F.col("vectors").alias("queries")
     )
     # Each block of queries goes to each block of the index, as one row.

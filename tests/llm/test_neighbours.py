@@ -14,7 +14,8 @@ def exact(vectors: dict[int, np.ndarray], queries, k):
 
 
 def test_finds_nearly_all_nearest(spark, monkeypatch):
-    monkeypatch.setattr(neighbours, "BLOCK", 150)
+    monkeypatch.setattr(neighbours, "BLOCK", 150 * 32)
+    monkeypatch.setattr(neighbours, "ASKED", 10 * 32)
     rng = np.random.default_rng(1)
     vectors = {i: rng.standard_normal(32).astype(np.float32).astype(float) for i in range(600)}
     vectors |= {i: vectors[7] for i in range(600, 700)}
