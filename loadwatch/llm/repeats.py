@@ -36,11 +36,13 @@ WINDOW = 18
 LINE = 5
 """Words of the shortest whole line that counts as a repeat."""
 
-COMMON = 1_000
-"""A passage with more than this fraction (1 / COMMON) of all repeats is dealt
-to ``PARTS`` tasks; there are never more than ``COMMON`` of them."""
+PART = 100_000
+"""Occurrences of one passage that stay together; a passage with more is dealt
+to as many parts as it fills."""
 
-PARTS = 64
+SPLIT = 1 << 20
+"""Passages that are dealt to parts, at most.  If there would be more, parts
+hold more occurrences, but never over 1 / SPLIT of all."""
 
 PROBES = 4
 FILTER_BITS = 1 << 29
@@ -203,7 +205,7 @@ def _repeated(documents: DataFrame, found) -> DataFrame:
         documents.mapInArrow(digests, f"digest bigint, doc_id {kind}")
         .groupBy("digest")
         .agg(F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("last_doc_id"), F.count("*").alias("n"))
-        .where(F.expr("first_doc_id < last_doc_id") | (F.col("n") > COMMON))
+        .where(F.expr("first_doc_id < last_doc_id") | (F.col("n") > PART))
         .select("digest", "first_doc_id", "n")
     )
 
@@ -288,14 +290,14 @@ def repeated_spans(documents: DataFrame, passage: int = PASSAGE, line: int = LIN
     first = _repeated(inputs, compared)
     located = _located(inputs, compared, share(_filter(first)))
     total = first.agg(F.sum("n")).first()[0] or 0
-    common = F.col("n") * COMMON > total
-    marked = located.join(F.broadcast(first.where(common).select("digest", F.lit(True).alias("common"))), "digest", "left")
-    part = F.when(F.col("common"), F.pmod(F.xxhash64("doc_id", "span"), F.lit(PARTS))).otherwise(0).cast("int")
-    parts = F.explode(F.sequence(F.lit(0), F.when(common, PARTS - 1).otherwise(0)))
+    parts = F.ceil(F.col("n") / max(PART, -(-total // SPLIT))).cast("int")
+    dealt = first.select("digest", parts.alias("parts")).where("parts > 1")
+    each = F.explode(F.sequence(F.lit(0), parts - 1)).alias("part")
     later = (
-        marked.withColumn("part", part)
-        .drop("common")
-        .join(first.select("digest", "first_doc_id", parts.alias("part")).hint("shuffle_hash"), ["digest", "part"], "left")
+        located.join(F.broadcast(dealt), "digest", "left")
+        .withColumn("part", F.pmod(F.xxhash64("doc_id", "span"), F.coalesce("parts", F.lit(1))).cast("int"))
+        .drop("parts")
+        .join(first.select("digest", "first_doc_id", each).hint("shuffle_hash"), ["digest", "part"], "left")
         .where("again or doc_id > first_doc_id")
     )
     kind = documents.schema["doc_id"].dataType.simpleString()

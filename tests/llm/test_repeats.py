@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 
+import pytest
+
 from loadwatch.llm import repeats
 
 
@@ -11,7 +13,9 @@ def sentence(rng: random.Random, size: int) -> str:
     return " ".join(f"w{rng.randrange(10**9)}" for _ in range(size)) + "."
 
 
-def test_later_copies_go_and_all_else_stays(spark):
+@pytest.mark.parametrize("part", [repeats.PART, 20])
+def test_later_copies_go_and_all_else_stays(spark, monkeypatch, part):
+    monkeypatch.setattr(repeats, "PART", part)
     rng = random.Random(1)
     shared = [sentence(rng, 60) for _ in range(5)]
     line = "\nAll rights are reserved here.\n"
