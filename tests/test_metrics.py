@@ -125,3 +125,22 @@ def test_out_of_range_rate_counts_values_outside_the_baseline(spark):
     prof = profile(base, ["x"])
     got = out_of_range_rows(binned_counts(prod, ["x"], prof), prof).first()
     assert got.value == pytest.approx(2 / 5) and got.n_production == 4 and got.n_baseline == 10
+
+
+def test_sites_are_sent_to_the_feature_lines_and_not_the_reverse(spark, tmp_path, capsys):
+    """Equal lines take little room in a file, however many they are."""
+    from loadwatch.plans.monitoring import drift_by_site
+
+    readings = spark.range(3_000).selectExpr(
+        "id % 5 as meter_id", "concat('S', id % 5) as site", "string(timestamp_ntz'2014-01-01' + make_dt_interval(0, int(id))) as timeStamp",
+        "rand(1) as demand", "rand(2) as precip", "rand(3) as temp",
+    )
+    readings.write.parquet(f"{tmp_path}/meter_readings.parquet")
+    columns = ["'0.5' as precip", "'0.5' as temp", *(f"'1' as {c}" for c in ("hour", "dayofmonth", "dayofweek", "dayofyear", "weekofyear", "year"))]
+    lines = spark.range(2_000).selectExpr("'features/2016/01/02/energy_features_m1.csv' as file_path", *columns)
+    lines.coalesce(1).write.parquet(f"{tmp_path}/daily_features.parquet")
+    drift = drift_by_site(spark, str(tmp_path))
+    assert {r.n_production for r in drift.collect()} == {2_000}
+    drift.explain()
+    plan = capsys.readouterr().out
+    assert "BroadcastHashJoin [meter_id" in plan and "Inner, BuildLeft" not in plan
