@@ -43,6 +43,32 @@ def test_tree_has_the_splits_of_an_exhaustive_search(depth):
     assert removed[2] == 0 and (removed.sum() > 0) == (depth > 0)
 
 
+def walked(nodes, row):
+    """The prediction of one tree for one row, node by node."""
+    splits, at = nodes["feature"] >= 0, 0
+    while splits[at]:
+        at = 1 + 2 * int(splits[:at].sum()) + int(row[nodes["feature"][at]] > nodes["number"][at])
+    return float(nodes["number"][at])
+
+
+def test_rows_that_share_features_get_what_each_gets_alone():
+    rng = np.random.default_rng(3)
+    x = np.stack([rng.integers(0, 3, 400), rng.normal(size=400).round(1), rng.integers(0, 6, 400)]).astype(np.float32)
+    trees = [grow(x, rng.normal(size=400) + x[1] * x[2], rng.poisson(1, 400), 30, 2)[0] for _ in range(3)]
+    sizes = np.array([len(t["feature"]) for t in trees])
+    nodes = {name: np.concatenate([t[name] for t in trees]) for name in trees[0]}
+    rows = np.ascontiguousarray(x.T)
+    rows[::50, 1] = np.nan
+    want = [np.mean([walked(t, row) for t in trees]) for row in rows]
+    assert predict(nodes, np.cumsum(sizes) - sizes, rows) == pytest.approx(want)
+
+
+def test_a_node_takes_five_bytes():
+    x = np.arange(40, dtype=np.float32)[None]
+    nodes, _ = grow(x, x[0] ** 2, np.ones(40), 10, 2)
+    assert sum(a.nbytes for a in nodes.values()) == 5 * len(nodes["feature"])
+
+
 def history(spark, n):
     rows = [tuple(float((i * k) % 17) for k in range(1, 9)) + (float(100 + i % 17),) for i in range(n)]
     return spark.createDataFrame(rows, SCHEMA)
