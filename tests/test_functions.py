@@ -26,6 +26,8 @@ def test_reading_time_is_strict(spark):
         ("2015-02-30 00:00:00", None),
         ("2015-1-01 00:00:00", None),
         ("2015-01-01 24:00:00", None),
+        ("2015-01-01 00:00:00\n", None),
+        (" 2015-01-01 00:00:00", None),
         ("#VALUE!", None),
         ("00/00/0000 00:00", None),
         ("", None),
