@@ -11,6 +11,7 @@ from loadwatch import FEATURES, LABEL
 from loadwatch.plans import inputs, monitoring
 from loadwatch.plans.exports import import_exports
 from loadwatch.sources.headed import csv_cells, read_headed_csv
+from loadwatch.sources.tables import write_snapshot
 
 
 def write(path: Path, *lines: str) -> None:
@@ -51,6 +52,18 @@ def test_each_file_has_its_own_header(spark):
     ]
 
 
+def test_partitions_are_written_without_sorting_the_rows(spark, tmp_path):
+    setting = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(setting)
+    rows = spark.range(90).select("id", (F.col("id") % 3).alias("kind"))
+    version = write_snapshot(rows, str(tmp_path / "table"), partition_by=["kind"])
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    plan = spark._jsparkSession.sharedState().statusStore().executionsList().last().physicalPlanDescription()
+    assert "WriteFiles" in plan and "Sort" not in plan
+    assert spark.conf.get(setting) == before
+    assert sorted(tuple(r) for r in spark.read.parquet(version).collect()) == [(i, i % 3) for i in range(90)]
+
+
 def test_monitor_of_folders_equals_monitor_of_their_lines(spark, data_dir):
     tables = f"{data_dir}/sf0.001"
     root = Path(tempfile.mkdtemp(prefix="run-"))
