@@ -135,6 +135,12 @@ def test_groups_of_trees_score_like_the_whole_forest(spark, fitted, monkeypatch)
     assert parts == pytest.approx(whole)
 
 
+def test_a_filter_on_the_prediction_applies_the_trees_once(spark, fitted):
+    model, d = fitted
+    plan = score(model, holdout_rows(spark, d)).where("prediction is not null")._jdf.queryExecution().optimizedPlan()
+    assert plan.toString().count("ArrowEvalPython") == 1
+
+
 def test_training_jobs_with_a_small_forest(spark, data_dir):
     """Every training report runs on one small forest and agrees with its rows."""
     from loadwatch.plans import online, training
