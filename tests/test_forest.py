@@ -13,6 +13,7 @@ from loadwatch import FEATURES
 from loadwatch.operators.forest import (
     ForestParams,
     fit_forest,
+    fit_trees,
     importance_table,
     load_forest,
     regression_metrics,
@@ -141,6 +142,11 @@ def test_a_filter_on_the_prediction_applies_the_trees_once(spark, fitted):
     assert plan.toString().count("ArrowEvalPython") == 1
 
 
+def test_few_rows_still_spread_their_trees_over_tasks(spark, data_dir):
+    rows = training_rows(spark, os.path.join(data_dir, "sf0.001"))
+    assert fit_trees(rows, SMALL).rdd.getNumPartitions() == SMALL.num_trees
+
+
 def test_training_jobs_with_a_small_forest(spark, data_dir):
     """Every training report runs on one small forest and agrees with its rows."""
     from loadwatch.plans import online, training
